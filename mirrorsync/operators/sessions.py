@@ -137,9 +137,28 @@ def resume_scan(
 
 
 def latest_listing_sessions(sessions: DataFrame) -> DataFrame:
-    """Per site, the latest-created listing session (mode 'listing' or unknown)."""
+    """Per site, the latest-created listing session (mode 'listing' or unknown).
+
+    Ties on created_at go to the highest session_id.
+    """
     listing = sessions.where(F.col("mode").isNull() | (F.col("mode") == "listing"))
     best = listing.groupBy("site").agg(
         F.max(F.struct("created_at", "session_id")).alias("s")
     )
     return best.select("site", F.col("s.session_id").alias("session_id"))
+
+
+def resume_requests(
+    sessions: DataFrame, outcomes: DataFrame, source_pages: DataFrame
+) -> DataFrame:
+    """Titles left for each site's latest listing session: site, title, session_id.
+
+    The resume point table has one row per site (the sessions table is small
+    and fixed per run), so it is broadcast into the range join with the
+    listing; the listing itself is never shuffled for it.
+    """
+    latest = latest_listing_sessions(sessions).select("session_id")
+    chosen = sessions.join(latest, "session_id", "left_semi")
+    points = resume_points(chosen, outcomes).withColumnRenamed("namespace", "_ns")
+    rows = pages_from(source_pages, F.broadcast(points))
+    return rows.select("site", "title", "session_id").distinct()

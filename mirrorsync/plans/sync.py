@@ -35,8 +35,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorsync.functions.aliases import empty_aliases, merge_alias_lists, normalize_aliases
+from mirrorsync.functions.aliases import (
+    empty_aliases,
+    has_new_alias,
+    merge_alias_lists,
+    normalize_aliases,
+)
 from mirrorsync.operators.redirects import MAX_HOPS, redirect_closure, redirect_nodes
+from mirrorsync.operators.sessions import session_counters as _session_counters
 from mirrorsync.sources.renders import latest_renders, parse_renders
 
 KEY = ["site", "title"]
@@ -49,6 +55,10 @@ OUTCOME_COLUMNS = [
     "stored_revid",
     "source_revid",
 ]
+OUTCOME_SCHEMA = (
+    "site STRING, title STRING, target STRING, outcome STRING, reason STRING, "
+    "stored_revid BIGINT, source_revid BIGINT"
+)
 
 
 @dataclass
@@ -228,13 +238,14 @@ def _overlay(old: Column, new: Column) -> Column:
     return F.map_concat(kept, add)
 
 
-def next_corpus(result: SyncResult, stored_at: datetime | None = None) -> DataFrame:
-    """The corpus after the sync: replaced content, inserted pages, merged aliases.
+# A key set this small is shipped to every task instead of shuffling the
+# corpus against it.  Keys are (site, title) strings of at most a few hundred
+# bytes, so the broadcast stays within a few tens of megabytes.
+BROADCAST_KEY_LIMIT = 100_000
 
-    Returns the full articles schema (site, title, revid, html, aliases,
-    payload, stored_at).  Untouched articles pass through unchanged.
-    """
-    now = F.lit(stored_at) if stored_at is not None else F.current_timestamp()
+
+def _content_changes(result: SyncResult) -> DataFrame:
+    """Per touched (site, title): new content (if rendered) and incoming aliases."""
     written = result.targets.where(~F.col("current") & F.col("has_render")).select(
         "site", F.col("target").alias("title"), "source_revid", "is_stored"
     )
@@ -248,18 +259,34 @@ def next_corpus(result: SyncResult, stored_at: datetime | None = None) -> DataFr
         ["site", "title", "source_revid"],
         "inner",
     )
-    changes = content.join(
+    return content.join(
         result.incoming_aliases.select(*KEY, F.col("aliases").alias("_incoming")),
         KEY,
         "full_outer",
     )
-    articles = result.inputs.articles
-    joined = articles.join(changes.drop("is_stored"), KEY, "left")
+
+
+def keyed_filter(
+    corpus: DataFrame, keys: DataFrame, how: str, limit: int = BROADCAST_KEY_LIMIT
+) -> DataFrame:
+    """Semi or anti join of ``corpus`` with a key table, broadcast when it is small.
+
+    The key count is measured first, so the broadcast is only chosen for a
+    key set of known, bounded size; a larger one falls back to a shuffle join.
+    """
+    keys = keys.select(*KEY).distinct()
+    if keys.count() <= limit:
+        keys = F.broadcast(keys)
+    return corpus.join(keys, KEY, how)
+
+
+def _merged_rows(touched: DataFrame, now: Column) -> DataFrame:
+    """Stored rows joined with their changes, merged; adds ``_changed``."""
     replaced = F.col("source_revid").isNotNull()
     stored_aliases = normalize_aliases(F.col("aliases"))
     incoming = F.coalesce(F.col("_incoming"), empty_aliases())
-    gets_aliases = F.col("_incoming").isNotNull()
-    updated = joined.select(
+    gets_aliases = F.col("_incoming").isNotNull() & has_new_alias(stored_aliases, incoming)
+    return touched.select(
         *KEY,
         F.when(replaced, F.col("source_revid")).otherwise(F.col("revid")).alias("revid"),
         F.when(replaced, F.col("_html")).otherwise(F.col("html")).alias("html"),
@@ -270,7 +297,22 @@ def next_corpus(result: SyncResult, stored_at: datetime | None = None) -> DataFr
         .otherwise(F.col("payload"))
         .alias("payload"),
         F.when(replaced | gets_aliases, now).otherwise(F.col("stored_at")).alias("stored_at"),
+        (replaced | gets_aliases).alias("_changed"),
     )
+
+
+def _corpus_parts(
+    result: SyncResult, stored_at: datetime | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(untouched stored rows, merged touched rows, inserted rows)."""
+    now = F.lit(stored_at) if stored_at is not None else F.current_timestamp()
+    changes = _content_changes(result)
+    articles = result.inputs.articles
+    untouched = keyed_filter(articles, changes, "left_anti")
+    touched = keyed_filter(articles, changes, "left_semi").join(
+        changes.drop("is_stored"), KEY, "inner"
+    )
+    merged = _merged_rows(touched, now)
     inserted = changes.where(F.col("source_revid").isNotNull() & ~F.col("is_stored")).select(
         *KEY,
         F.col("source_revid").alias("revid"),
@@ -279,7 +321,40 @@ def next_corpus(result: SyncResult, stored_at: datetime | None = None) -> DataFr
         F.col("_payload").alias("payload"),
         now.alias("stored_at"),
     )
-    return updated.unionByName(inserted)
+    return untouched, merged, inserted
+
+
+def next_corpus(result: SyncResult, stored_at: datetime | None = None) -> DataFrame:
+    """The corpus after the sync: replaced content, inserted pages, merged aliases.
+
+    Returns the full articles schema (site, title, revid, html, aliases,
+    payload, stored_at).  Untouched articles pass through unchanged and,
+    when the touched key set is small, without a shuffle: they are filtered
+    against broadcast keys, so their HTML never leaves the task that read it.
+    """
+    untouched, merged, inserted = _corpus_parts(result, stored_at)
+    return untouched.unionByName(merged.drop("_changed")).unionByName(inserted)
+
+
+def changed_articles(result: SyncResult, stored_at: datetime | None = None) -> DataFrame:
+    """Only the articles rows the sync changes or inserts (a corpus delta)."""
+    _untouched, merged, inserted = _corpus_parts(result, stored_at)
+    return merged.where("_changed").drop("_changed").unionByName(inserted)
+
+
+def overlay_deltas(base: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Corpus ``base`` with delta rows (articles columns plus ``batch_id``) applied.
+
+    The newest batch's row of a key wins; keys without a delta keep the base
+    row.
+    """
+    columns = base.columns
+    latest = deltas.groupBy(*KEY).agg(
+        F.max_by(F.struct(*[c for c in columns if c not in KEY]), "batch_id").alias("d")
+    )
+    latest = latest.select(*KEY, "d.*").select(*columns)
+    untouched = keyed_filter(base, latest, "left_anti")
+    return untouched.unionByName(latest)
 
 
 def upsert_articles(result: SyncResult) -> DataFrame:
@@ -287,6 +362,51 @@ def upsert_articles(result: SyncResult) -> DataFrame:
     return next_corpus(result).select(*KEY, "revid", "html", "aliases")
 
 
+def _source_files(df: DataFrame) -> list[str]:
+    return df.inputFiles()
+
+
+def write_sync(
+    result: SyncResult,
+    out: str,
+    session_id: str,
+    processed_at: datetime,
+    outcomes_path: str | None = None,
+) -> dict[str, str]:
+    """Write one sync run: next corpus, fetch manifest, outcomes and counters.
+
+    The next corpus goes to ``out/corpus`` (one folder per site), which must
+    not be where the corpus was read from.  Outcomes are appended, under
+    ``session_id``, to ``outcomes_path`` (default ``out/outcomes``) and the
+    per-session counters are recomputed from all outcomes there.  The corpus
+    is written before the outcomes, so committed progress never runs ahead
+    of the data.
+    """
+    paths = {
+        "corpus": f"{out}/corpus",
+        "manifest": f"{out}/manifest",
+        "outcomes": outcomes_path or f"{out}/outcomes",
+        "counters": f"{out}/counters",
+    }
+    corpus_dir = paths["corpus"].rstrip("/") + "/"
+    if any(f.startswith(corpus_dir) for f in _source_files(result.inputs.articles)):
+        raise ValueError(f"refusing to overwrite the corpus being read: {paths['corpus']}")
+    next_corpus(result, stored_at=processed_at).write.mode("overwrite").partitionBy(
+        "site"
+    ).parquet(paths["corpus"])
+    result.manifest.write.mode("overwrite").parquet(paths["manifest"])
+    outcomes_of(result).select(
+        F.lit(session_id).alias("session_id"),
+        *OUTCOME_COLUMNS,
+        F.lit(processed_at).alias("processed_at"),
+    ).write.mode("append").parquet(paths["outcomes"])
+    spark = result.outcomes.sparkSession
+    all_outcomes = spark.read.parquet(paths["outcomes"])
+    counters = _session_counters(all_outcomes)
+    counters.write.mode("overwrite").parquet(paths["counters"])
+    return paths
+
+
 # Request builders -----------------------------------------------------------
 
 

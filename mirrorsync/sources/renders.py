@@ -89,13 +89,13 @@ def render_rejects(render_log: DataFrame) -> DataFrame:
 def latest_renders(renders: DataFrame) -> DataFrame:
     """One render per (site, title, revid): latest fetched_at, then highest fetch_id.
 
-    ``renders`` is the output of :func:`parse_renders`.  The choice is an
-    aggregation of a max over a struct, which Spark pre-aggregates on the map
-    side, so a page fetched very often does not gather in one task.
+    ``renders`` is the output of :func:`parse_renders`.  The choice is a
+    ``max_by`` aggregation, which Spark pre-aggregates on the map side, so a
+    page fetched very often does not gather in one task.
     """
     cols = ["fetched_at", "fetch_id", "html"] + (
         ["payload"] if "payload" in renders.columns else []
     )
-    best = F.max(F.struct(*cols)).alias("best")
+    best = F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("best")
     out = renders.groupBy("site", "title", "revid").agg(best)
     return out.select("site", "title", "revid", *[F.col("best")[c].alias(c) for c in cols])
