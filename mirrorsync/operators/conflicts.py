@@ -30,7 +30,7 @@ def union_replicas(*replicas: DataFrame) -> DataFrame:
     for other in replicas[1:]:
         rows = rows.unionByName(other)
     best = rows.groupBy(*VERSION_KEY).agg(
-        F.min_by(F.struct("replica_rank", "revid", "html", "aliases"), "replica_rank").alias("v"),
+        F.min_by(F.struct("replica_rank", "revid", "html", "aliases"), _copy_order()).alias("v"),
         F.count(F.lit(1)).alias("n_replicas"),
     )
     return best.select(
@@ -43,6 +43,16 @@ def union_replicas(*replicas: DataFrame) -> DataFrame:
     )
 
 
+def _copy_order():
+    """Which row of a version to take: lowest rank; a copy with a revid first."""
+    return F.struct(
+        F.col("replica_rank"),
+        F.col("revid").isNull(),
+        -F.col("revid"),
+        F.col("html"),
+    )
+
+
 def _winner_order():
     """Sort key whose minimum is the winner."""
     return F.struct(
