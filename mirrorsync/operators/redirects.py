@@ -122,7 +122,7 @@ def redirect_closure(nodes: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
         F.when(no_edge, F.array().cast(ALIASES_TYPE))
         .otherwise(F.array(alias(F.col("title"), F.col("fragment"))))
         .alias("path"),
-    ).checkpoint(eager=True)
+    )
     for _ in range(rounds):
         done = walk.where(F.col("state") != "open")
         ahead = walk.select(
@@ -134,12 +134,15 @@ def redirect_closure(nodes: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
             F.col("path").alias("_path"),
         )
         moved = walk.where(F.col("state") == "open").join(ahead, ["site", "node"], "inner")
+        total = F.col("hops") + F.col("_hops")
+        # A chain already longer than max_hops has failed whatever lies
+        # ahead, so it leaves the frontier instead of doubling further.
         moved = moved.select(
             "site",
             "title",
-            F.col("_state").alias("state"),
+            F.when(total > max_hops, F.lit("failed")).otherwise(F.col("_state")).alias("state"),
             F.col("_node").alias("node"),
-            (F.col("hops") + F.col("_hops")).alias("hops"),
+            total.alias("hops"),
             F.concat("path", "_path").alias("path"),
         )
         walk = done.unionByName(moved).checkpoint(eager=True)

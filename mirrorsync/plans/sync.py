@@ -266,17 +266,20 @@ def _content_changes(result: SyncResult) -> DataFrame:
     )
 
 
-def keyed_filter(
-    corpus: DataFrame, keys: DataFrame, how: str, limit: int = BROADCAST_KEY_LIMIT
-) -> DataFrame:
-    """Semi or anti join of ``corpus`` with a key table, broadcast when it is small.
+def key_side(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Distinct (site, title) keys, marked for broadcast when they are few.
 
     The key count is measured first, so the broadcast is only chosen for a
-    key set of known, bounded size; a larger one falls back to a shuffle join.
+    key set of known, bounded size; a larger one is joined by shuffle.
     """
     keys = keys.select(*KEY).distinct()
     if keys.count() <= limit:
-        keys = F.broadcast(keys)
+        return F.broadcast(keys)
+    return keys
+
+
+def keyed_filter(corpus: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``corpus`` with a key table from :func:`key_side`."""
     return corpus.join(keys, KEY, how)
 
 
@@ -308,8 +311,9 @@ def _corpus_parts(
     now = F.lit(stored_at) if stored_at is not None else F.current_timestamp()
     changes = _content_changes(result)
     articles = result.inputs.articles
-    untouched = keyed_filter(articles, changes, "left_anti")
-    touched = keyed_filter(articles, changes, "left_semi").join(
+    keys = key_side(changes)
+    untouched = keyed_filter(articles, keys, "left_anti")
+    touched = keyed_filter(articles, keys, "left_semi").join(
         changes.drop("is_stored"), KEY, "inner"
     )
     merged = _merged_rows(touched, now)
@@ -353,7 +357,7 @@ def overlay_deltas(base: DataFrame, deltas: DataFrame) -> DataFrame:
         F.max_by(F.struct(*[c for c in columns if c not in KEY]), "batch_id").alias("d")
     )
     latest = latest.select(*KEY, "d.*").select(*columns)
-    untouched = keyed_filter(base, latest, "left_anti")
+    untouched = keyed_filter(base, key_side(latest), "left_anti")
     return untouched.unionByName(latest)
 
 
