@@ -43,6 +43,7 @@ from mirrorsync.functions.aliases import (
 )
 from mirrorsync.operators.redirects import MAX_HOPS, redirect_closure, redirect_nodes
 from mirrorsync.operators.sessions import session_counters as _session_counters
+from mirrorsync.session import reads_from
 from mirrorsync.sources.renders import latest_renders, parse_renders
 
 KEY = ["site", "title"]
@@ -366,25 +367,22 @@ def upsert_articles(result: SyncResult) -> DataFrame:
     return next_corpus(result).select(*KEY, "revid", "html", "aliases")
 
 
-def _source_files(df: DataFrame) -> list[str]:
-    return df.inputFiles()
-
-
 def write_sync(
     result: SyncResult,
     out: str,
-    session_id: str,
+    session: str | DataFrame,
     processed_at: datetime,
     outcomes_path: str | None = None,
 ) -> dict[str, str]:
     """Write one sync run: next corpus, fetch manifest, outcomes and counters.
 
     The next corpus goes to ``out/corpus`` (one folder per site), which must
-    not be where the corpus was read from.  Outcomes are appended, under
-    ``session_id``, to ``outcomes_path`` (default ``out/outcomes``) and the
-    per-session counters are recomputed from all outcomes there.  The corpus
-    is written before the outcomes, so committed progress never runs ahead
-    of the data.
+    not be where the corpus was read from.  Outcomes are appended to
+    ``outcomes_path`` (default ``out/outcomes``) under ``session``: one
+    session id for the run, or a table (site, title, session_id) giving each
+    request's session.  Per-session counters are then recomputed from all
+    outcomes there.  The corpus is written before the outcomes, so committed
+    progress never runs ahead of the data.
     """
     paths = {
         "corpus": f"{out}/corpus",
@@ -392,22 +390,23 @@ def write_sync(
         "outcomes": outcomes_path or f"{out}/outcomes",
         "counters": f"{out}/counters",
     }
-    corpus_dir = paths["corpus"].rstrip("/") + "/"
-    if any(f.startswith(corpus_dir) for f in _source_files(result.inputs.articles)):
+    if reads_from(result.inputs.articles, paths["corpus"]):
         raise ValueError(f"refusing to overwrite the corpus being read: {paths['corpus']}")
     next_corpus(result, stored_at=processed_at).write.mode("overwrite").partitionBy(
         "site"
     ).parquet(paths["corpus"])
     result.manifest.write.mode("overwrite").parquet(paths["manifest"])
-    outcomes_of(result).select(
-        F.lit(session_id).alias("session_id"),
-        *OUTCOME_COLUMNS,
-        F.lit(processed_at).alias("processed_at"),
+    outcomes = outcomes_of(result)
+    if isinstance(session, str):
+        outcomes = outcomes.withColumn("session_id", F.lit(session))
+    else:
+        outcomes = outcomes.join(session.select(*KEY, "session_id"), KEY, "left")
+    outcomes.select(
+        "session_id", *OUTCOME_COLUMNS, F.lit(processed_at).alias("processed_at")
     ).write.mode("append").parquet(paths["outcomes"])
     spark = result.outcomes.sparkSession
     all_outcomes = spark.read.parquet(paths["outcomes"])
-    counters = _session_counters(all_outcomes)
-    counters.write.mode("overwrite").parquet(paths["counters"])
+    _session_counters(all_outcomes).write.mode("overwrite").parquet(paths["counters"])
     return paths
 
 

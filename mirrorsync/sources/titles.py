@@ -21,13 +21,15 @@ def read_titles(title_requests: DataFrame) -> DataFrame:
 
 
 def read_title_files(spark: SparkSession, site: str, paths: list[str]) -> DataFrame:
-    """Read plain title list files (UTF-8, one title per line) for one site.
+    """Read plain title list files (one title per line) for one site.
 
+    Spark's text source always decodes UTF-8, whatever the machine's locale.
     Gives the columns of the ``title_requests`` table so the rest of the
-    pipeline is shared.  ``request_id`` is unique but not consecutive, and
-    ``line_no`` is left null: numbering lines would need one task per file.
+    pipeline is shared; :func:`read_titles` then strips and drops blank
+    lines.  ``request_id`` is unique but not consecutive, and ``line_no`` is
+    left null: numbering lines would need one task per file.
     """
-    raw = spark.read.option("encoding", "UTF-8").text(paths)
+    raw = spark.read.text(paths)
     return raw.select(
         F.monotonically_increasing_id().alias("request_id"),
         F.lit(site).alias("site"),
