@@ -43,7 +43,7 @@ from mirrorsync.functions.aliases import (
 )
 from mirrorsync.operators.redirects import MAX_HOPS, redirect_closure, redirect_nodes
 from mirrorsync.operators.sessions import session_counters as _session_counters
-from mirrorsync.session import reads_from
+from mirrorsync.session import checkpoint_dir, reads_from
 from mirrorsync.sources.renders import latest_renders, parse_renders
 
 KEY = ["site", "title"]
@@ -310,8 +310,12 @@ def _corpus_parts(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(untouched stored rows, merged touched rows, inserted rows)."""
     now = F.lit(stored_at) if stored_at is not None else F.current_timestamp()
-    changes = _content_changes(result)
     articles = result.inputs.articles
+    # The changes feed a key count and three joins; materialising them once
+    # in the cluster's checkpoint folder keeps the whole sync plan (render
+    # parsing, redirect routing, lookups) from running once per use.
+    checkpoint_dir(articles.sparkSession)
+    changes = _content_changes(result).checkpoint(eager=True)
     keys = key_side(changes)
     untouched = keyed_filter(articles, keys, "left_anti")
     touched = keyed_filter(articles, keys, "left_semi").join(

@@ -145,12 +145,24 @@ def pending_refresh(
 # Streaming sync --------------------------------------------------------------
 
 
-def current_corpus(spark: SparkSession, base: DataFrame, folder: str) -> DataFrame:
-    """The stored corpus: ``base`` overlaid with the article deltas in ``folder``."""
+def current_corpus(
+    spark: SparkSession, base: DataFrame, folder: str, before_batch: int | None = None
+) -> DataFrame:
+    """The stored corpus: ``base`` overlaid with the article deltas in ``folder``.
+
+    With ``before_batch``, only the deltas of earlier batches count.  A batch
+    that is replayed after writing its delta must see the corpus as it was
+    before its first attempt; otherwise it would take its own changes for
+    stored ones and overwrite its delta with an empty one.  The filter is on
+    the ``batch_id`` partition column, so the replayed batch's files are
+    pruned from the scan rather than read while being rewritten.
+    """
     deltas_path = f"{folder}/deltas"
     if not path_exists(spark, deltas_path):
         return base
     deltas = spark.read.parquet(deltas_path)
+    if before_batch is not None:
+        deltas = deltas.where(F.col("batch_id") < F.lit(before_batch))
     return sy.overlay_deltas(base, deltas)
 
 
@@ -176,7 +188,7 @@ def run_change_stream_sync(
         out_dir = f"{folder}/outcomes/batch_id={batch_id}"
         if _committed(spark, out_dir):
             return
-        corpus = current_corpus(spark, inputs.articles, folder)
+        corpus = current_corpus(spark, inputs.articles, folder, before_batch=batch_id)
         requests = ch.nominated_titles(batch, corpus, namespace).select("site", "title")
         step = sy.SyncInputs(
             source_pages=inputs.source_pages,
@@ -185,7 +197,7 @@ def run_change_stream_sync(
             render_log=inputs.render_log,
         )
         result = sy.plan_sync(requests, step)
-        delta = sy.changed_articles(result).withColumn("batch_id", F.lit(batch_id))
+        delta = sy.changed_articles(result)
         delta.write.mode("overwrite").parquet(f"{folder}/deltas/batch_id={batch_id}")
         sy.outcomes_of(result).write.mode("overwrite").parquet(out_dir)
 

@@ -25,9 +25,11 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # Jobs checkpoint into the folder the cluster names; a test run without
+    # one gets a fresh local folder.
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="mirrorsync-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
