@@ -183,8 +183,18 @@ def most_edited_pages(changes: DataFrame, top: int = 20) -> DataFrame:
     return ranked.select("site", "rank", "title", "n_edits")
 
 
-def approx_daily_changed_titles(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct titles changed per site and UTC day (HyperLogLog++)."""
-    return changes.groupBy("site", F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("title", rsd).cast("double").alias("n_titles")
+def approx_daily_changed_titles(changes: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct titles changed per site and UTC day.
+
+    Uses an HLL sketch with 2**14 buckets (relative standard error about
+    0.8%).  Below a few thousand distinct titles the sketch still holds the
+    hashed titles themselves, so small days come out practically exact.
+    Sketches are built per task and merged after the shuffle, so a site-day
+    with a large share of all changes is combined map-side like any other.
+    """
+    sketches = changes.groupBy("site", F.to_date("ts").alias("day")).agg(
+        F.hll_sketch_agg("title", lg_config_k).alias("sketch")
+    )
+    return sketches.select(
+        "site", "day", F.hll_sketch_estimate("sketch").cast("double").alias("n_titles")
     )
