@@ -148,6 +148,11 @@ def alias_collisions(spark: SparkSession, base: str) -> DataFrame:
     return co.alias_collisions(_t(spark, base).articles)
 
 
+def alias_drift(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return co.alias_drift(t.articles, t.source_pages, t.redirect_edges)
+
+
 def corpus_summary(spark: SparkSession, base: str) -> DataFrame:
     return co.corpus_summary(_t(spark, base).articles)
 
@@ -316,6 +321,10 @@ def rank_versions(spark: SparkSession, base: str) -> DataFrame:
     return cf.rank_versions(_t(spark, base).article_versions)
 
 
+def discarded_versions(spark: SparkSession, base: str) -> DataFrame:
+    return cf.discarded_versions(_t(spark, base).article_versions)
+
+
 def union_conflict_aliases(spark: SparkSession, base: str) -> DataFrame:
     return cf.union_conflict_aliases(_t(spark, base).article_versions)
 

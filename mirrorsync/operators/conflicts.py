@@ -103,6 +103,29 @@ def rank_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def discarded_versions(versions: DataFrame) -> DataFrame:
+    """The versions a reconciliation drops, each with the winner that replaces it.
+
+    Columns: site, title, version_id, replica_rank, revid, winner_version_id,
+    winner_revid.  Titles with a single version drop nothing.  HTML is not
+    carried: the list says what goes, and the winner's content is in the
+    clean corpus.
+    """
+    distinct = union_replicas(versions)
+    winners = distinct.groupBy(*TITLE_KEY).agg(
+        F.min_by(F.struct("version_id", "revid"), _winner_order()).alias("w")
+    )
+    joined = distinct.join(winners, TITLE_KEY)
+    return joined.where(F.col("version_id") != F.col("w.version_id")).select(
+        *TITLE_KEY,
+        "version_id",
+        "replica_rank",
+        "revid",
+        F.col("w.version_id").alias("winner_version_id"),
+        F.col("w.revid").alias("winner_revid"),
+    )
+
+
 def union_conflict_aliases(versions: DataFrame) -> DataFrame:
     """Alias union of every conflicted title (bare aliases are not pruned here)."""
     summary = title_summary(union_replicas(versions)).where("n_versions > 1")

@@ -12,7 +12,13 @@ from mirrorsync.functions.aliases import (
     normalize_aliases,
     prune_shadowed,
 )
-from mirrorsync.operators.redirects import aliases_by_target, listed_pages, resolve_all
+from mirrorsync.operators.redirects import (
+    aliases_by_target,
+    listed_pages,
+    redirect_closure,
+    redirect_nodes,
+    resolve_all,
+)
 
 KEY = ["site", "title"]
 
@@ -124,3 +130,49 @@ def corpus_summary(articles: DataFrame) -> DataFrame:
 def orphaned(articles: DataFrame, source_pages: DataFrame) -> DataFrame:
     """Stored keys absent from the listing (helper for clean-up jobs)."""
     return articles.select(*KEY).join(listed_pages(source_pages).select(*KEY), KEY, "left_anti")
+
+
+def alias_drift(
+    articles: DataFrame, source_pages: DataFrame, redirect_edges: DataFrame
+) -> DataFrame:
+    """Stored aliases whose title no longer leads to the article holding them.
+
+    A sync only ever adds aliases, so an alias stays on its old article when
+    its redirect is repointed, broken or deleted, or when the title becomes a
+    page of its own.  This lists those aliases with what the title leads to
+    now (``resolves_to``, null when it leads nowhere) and a ``status``:
+
+    * ``missing``    - the alias title is no longer listed;
+    * ``now_a_page`` - it is a listed page that is not a redirect;
+    * ``broken``     - it is a redirect that no longer resolves;
+    * ``moved``      - it resolves to a different page.
+
+    The aliases are exploded from the corpus (one row per alias, spread over
+    all tasks) and joined on (site, alias title) with the listing and the
+    redirect closure, both of which are keyed the same way.
+    """
+    held = exploded_aliases(articles).select("site", "alias", "fragment", "title").distinct()
+    nodes = redirect_nodes(source_pages, redirect_edges)
+    listed = nodes.select(
+        "site", F.col("title").alias("alias"), F.lit(True).alias("_listed"), "is_redirect"
+    )
+    walked = redirect_closure(nodes).select(
+        "site",
+        F.col("title").alias("alias"),
+        F.col("status").alias("_walk"),
+        F.col("target").alias("_target"),
+    )
+    joined = held.join(listed, ["site", "alias"], "left").join(walked, ["site", "alias"], "left")
+    is_listed = F.col("_listed").isNotNull()
+    leads_to = F.when(is_listed & ~F.col("is_redirect"), F.col("alias")).when(
+        F.col("_walk") == "resolved", F.col("_target")
+    )
+    status = (
+        F.when(~is_listed, F.lit("missing"))
+        .when(~F.col("is_redirect") & (F.col("alias") != F.col("title")), F.lit("now_a_page"))
+        .when(F.col("is_redirect") & (F.col("_walk") != "resolved"), F.lit("broken"))
+        .when(F.col("is_redirect") & (F.col("_target") != F.col("title")), F.lit("moved"))
+    )
+    return joined.select(
+        "site", "alias", "fragment", "title", leads_to.alias("resolves_to"), status.alias("status")
+    ).where(F.col("status").isNotNull())
