@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorsync.operators.redirects import listed_pages
+from mirrorsync.session import broadcast_if_small
+
+# Resume points are one row per site.  Up to this many are shipped to every
+# task, so the listing is range-filtered where it lies instead of being
+# shuffled by site (which would put a large site's pages in one task).
+MAX_BROADCAST_POINTS = 200_000
 
 OUTCOMES = ["new", "updated", "up_to_date", "not_found", "failed_redirect", "error"]
 OUTCOME_COLUMNS = [
@@ -153,12 +159,12 @@ def resume_requests(
 ) -> DataFrame:
     """Titles left for each site's latest listing session: site, title, session_id.
 
-    The resume point table has one row per site (the sessions table is small
-    and fixed per run), so it is broadcast into the range join with the
-    listing; the listing itself is never shuffled for it.
+    The resume point table has one row per site.  When its measured size is
+    within :data:`MAX_BROADCAST_POINTS` it is broadcast into the range join
+    with the listing, so the listing is never shuffled for it.
     """
     latest = latest_listing_sessions(sessions).select("session_id")
     chosen = sessions.join(latest, "session_id", "left_semi")
     points = resume_points(chosen, outcomes).withColumnRenamed("namespace", "_ns")
-    rows = pages_from(source_pages, F.broadcast(points))
+    rows = pages_from(source_pages, broadcast_if_small(points, MAX_BROADCAST_POINTS))
     return rows.select("site", "title", "session_id").distinct()

@@ -43,7 +43,7 @@ from mirrorsync.functions.aliases import (
 )
 from mirrorsync.operators.redirects import MAX_HOPS, redirect_closure, redirect_nodes
 from mirrorsync.operators.sessions import session_counters as _session_counters
-from mirrorsync.session import checkpoint_dir, reads_from
+from mirrorsync.session import broadcast_if_small, checkpoint_dir, reads_from
 from mirrorsync.sources.renders import latest_renders, parse_renders
 
 KEY = ["site", "title"]
@@ -273,10 +273,7 @@ def key_side(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     The key count is measured first, so the broadcast is only chosen for a
     key set of known, bounded size; a larger one is joined by shuffle.
     """
-    keys = keys.select(*KEY).distinct()
-    if keys.count() <= limit:
-        return F.broadcast(keys)
-    return keys
+    return broadcast_if_small(keys.select(*KEY).distinct(), limit)
 
 
 def keyed_filter(corpus: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs assume.  UTC keeps day boundaries and wiki timestamps
 # stable; AQE re-plans joins from runtime sizes (broadcasting only sides that
@@ -24,6 +25,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The rows are counted first, so a broadcast is only ever chosen for a side
+    of measured size.  A larger side is returned unmarked and joined by
+    shuffle, where adaptive execution can still split a skewed key.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
