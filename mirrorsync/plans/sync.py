@@ -125,6 +125,21 @@ def _usable_renders(render_log: DataFrame) -> DataFrame:
     return latest_renders(parse_renders(render_log, with_payload=True))
 
 
+def renders_for(render_log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The chosen render of each wanted page revision (site, title, revid).
+
+    Render rows are narrowed to the wanted revisions before the latest one is
+    chosen, so only their HTML reaches the aggregation.  The join is on the
+    aggregation's own keys, so the aggregation reuses its partitioning, and
+    adaptive execution broadcasts the wanted keys when they measure small.
+    """
+    keys = wanted.select("site", "title", "revid").distinct()
+    rows = parse_renders(render_log, with_payload=True).join(
+        keys, ["site", "title", "revid"], "left_semi"
+    )
+    return latest_renders(rows)
+
+
 def plan_sync(
     requests: DataFrame, inputs: SyncInputs, max_hops: int = MAX_HOPS
 ) -> SyncResult:
@@ -214,7 +229,7 @@ def outcomes_of(result: SyncResult) -> DataFrame:
 
 def attach_renders(result: SyncResult) -> DataFrame:
     """Manifest rows with the chosen render's HTML, or has_render false."""
-    chosen = result.renders.select(
+    chosen = renders_for(result.inputs.render_log, result.manifest).select(
         *KEY, "revid", F.lit(True).alias("_found"), "html"
     )
     joined = result.manifest.join(chosen, ["site", "title", "revid"], "left")
@@ -250,8 +265,9 @@ def _content_changes(result: SyncResult) -> DataFrame:
     written = result.targets.where(~F.col("current") & F.col("has_render")).select(
         "site", F.col("target").alias("title"), "source_revid", "is_stored"
     )
+    wanted = written.select(*KEY, F.col("source_revid").alias("revid"))
     content = written.join(
-        result.renders.select(
+        renders_for(result.inputs.render_log, wanted).select(
             *KEY,
             F.col("revid").alias("source_revid"),
             F.col("html").alias("_html"),
