@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorsync.functions.aliases import normalize_aliases
+from mirrorsync.sources.tables import write_by_site
 
 VERSION_KEY = ["site", "title", "version_id"]
 TITLE_KEY = ["site", "title"]
@@ -189,7 +190,7 @@ def write_reconciled(versions: DataFrame, out: str) -> dict[str, str]:
         "discarded": f"{out}/discarded",
         "report": f"{out}/report",
     }
-    clean.write.mode("overwrite").partitionBy("site").parquet(paths["clean"])
+    write_by_site(clean, paths["clean"])
     lost.write.mode("overwrite").parquet(paths["discarded"])
     report.write.mode("overwrite").parquet(paths["report"])
     return paths

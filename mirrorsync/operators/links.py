@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mirrorsync.functions.text import link_targets, link_title, rewrite_links
 from mirrorsync.operators.redirects import final_pages, listed_pages
+from mirrorsync.sources.tables import write_by_site
 
 
 def article_links(articles: DataFrame) -> DataFrame:
@@ -82,4 +83,4 @@ def html_view(
 
 def write_html(view: DataFrame, path: str) -> None:
     """Write exported HTML keyed by site and title, one folder per site."""
-    view.write.mode("overwrite").partitionBy("site").parquet(path)
+    write_by_site(view, path)

@@ -45,6 +45,7 @@ from mirrorsync.operators.redirects import MAX_HOPS, redirect_closure, redirect_
 from mirrorsync.operators.sessions import session_counters as _session_counters
 from mirrorsync.session import broadcast_if_small, checkpoint_dir, reads_from
 from mirrorsync.sources.renders import latest_renders, parse_renders
+from mirrorsync.sources.tables import write_by_site
 
 KEY = ["site", "title"]
 OUTCOME_COLUMNS = [
@@ -409,9 +410,7 @@ def write_sync(
     }
     if reads_from(result.inputs.articles, paths["corpus"]):
         raise ValueError(f"refusing to overwrite the corpus being read: {paths['corpus']}")
-    next_corpus(result, stored_at=processed_at).write.mode("overwrite").partitionBy(
-        "site"
-    ).parquet(paths["corpus"])
+    write_by_site(next_corpus(result, stored_at=processed_at), paths["corpus"])
     result.manifest.write.mode("overwrite").parquet(paths["manifest"])
     outcomes = outcomes_of(result)
     if isinstance(session, str):

@@ -20,6 +20,7 @@ from mirrorsync.plans import sync as sy
 from mirrorsync.sources import dump as dm
 from mirrorsync.sources import renders as rn
 from mirrorsync.sources import siteinfo as si
+from mirrorsync.sources.tables import write_by_site
 
 
 def write_delete_not_found(
@@ -28,7 +29,7 @@ def write_delete_not_found(
     """Write the reduced corpus to ``out/corpus`` and the deleted keys to ``out/deleted``."""
     kept, deleted = co.delete_not_found(articles, requests, source_pages)
     paths = {"corpus": f"{out}/corpus", "deleted": f"{out}/deleted"}
-    kept.write.mode("overwrite").partitionBy("site").parquet(paths["corpus"])
+    write_by_site(kept, paths["corpus"])
     deleted.write.mode("overwrite").parquet(paths["deleted"])
     return paths
 

@@ -53,3 +53,14 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.base, name)
+
+
+def write_by_site(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a keyed table to one folder per site, title-sorted inside each file.
+
+    The sort is local to each task (no shuffle): the writer needs rows
+    grouped by site anyway, and sorting by title as well gives every file
+    tight min/max title statistics, so a later scan from a start title or
+    for a title range skips the row groups outside it.
+    """
+    df.sortWithinPartitions("site", "title").write.mode(mode).partitionBy("site").parquet(path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +125,17 @@ def test_reject_tables_are_written(spark, sf001, scratch):
 
     html = wr.write_html_export(t.articles, f"{scratch}/export")
     assert spark.read.parquet(html).count() == t.articles.count()
+
+
+def test_written_corpus_files_are_title_sorted_and_range_scans_push_down(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    result = sy.plan_sync(sy.listing_requests(t.source_pages), _inputs(t))
+    paths = sy.write_sync(result, f"{scratch}/sorted", "s1", WHEN)
+    files = glob.glob(f"{paths['corpus']}/site=*/*.parquet")
+    assert files
+    for path in files:
+        titles = pq.read_table(path, columns=["title"]).column("title").to_pylist()
+        assert titles == sorted(titles), path
+    ranged = spark.read.parquet(paths["corpus"]).where(F.col("title") >= "M")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(title,M)" in plan
