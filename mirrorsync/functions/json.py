@@ -7,12 +7,26 @@ string from a number or an object, which plain ``get_json_object`` cannot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+def with_parsed(df: DataFrame, column: str, name: str = "_v") -> DataFrame:
+    """``df`` plus ``name``: the text in ``column`` parsed as VARIANT (null if malformed).
+
+    Parsing is the costly step, and every check and field read after it uses
+    the parsed value.  Spark pushes a filter below a plain projection by
+    inlining the projected expression, which would parse the text again for
+    each condition.  A filter on a generator's output stays above the
+    generator, so the value comes from a one-element ``explode`` and every
+    document is parsed exactly once.  Filters on the other columns still
+    reach the scan.
+    """
+    return df.select("*", F.explode(F.array(F.try_parse_json(column))).alias(name))
+
+
 def json_kind(v: Column, path: str = "$") -> Column:
     """Type name of the value at ``path`` (e.g. 'STRING', 'BIGINT', 'OBJECT<...>'), or null."""
     node = v if path == "$" else F.try_variant_get(v, path, "variant")

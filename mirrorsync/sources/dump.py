@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorsync.functions.aliases import alias, normalize_aliases
-from mirrorsync.functions.json import is_object, is_string
+from mirrorsync.functions.json import is_string, with_parsed
 
 DESIGN_PREFIX = "_design/"
 
 
 def _parsed(doc_dump: DataFrame) -> DataFrame:
-    v = F.try_parse_json("line")
+    # A string _id implies that the line is a JSON object.
     return (
-        doc_dump.withColumn("_v", v)
-        .withColumn("_valid", is_object(F.col("_v")) & is_string(F.col("_v"), "$._id"))
+        with_parsed(doc_dump, "line")
+        .withColumn("_valid", is_string(F.col("_v"), "$._id"))
         .withColumn("_id", F.try_variant_get("_v", "$._id", "string"))
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorsync.functions.json import is_integer, is_object, is_string
+from mirrorsync.functions.json import is_integer, is_object, is_string, with_parsed
 
 # Response keys promoted to columns; the other keys of ``parse`` are carried
 # in the payload map as JSON text.
@@ -20,12 +20,11 @@ PROMOTED_KEYS = ["title", "revid", "text"]
 
 
 def _checked(render_log: DataFrame) -> DataFrame:
-    v = F.try_parse_json("response")
-    return render_log.withColumn("_v", v).withColumn(
+    # The three leaf checks imply that the response and its parse member are
+    # objects, so the whole document's type is never computed.
+    return with_parsed(render_log, "response").withColumn(
         "_usable",
-        is_object(F.col("_v"))
-        & is_object(F.col("_v"), "$.parse")
-        & is_string(F.col("_v"), "$.parse.title")
+        is_string(F.col("_v"), "$.parse.title")
         & is_integer(F.col("_v"), "$.parse.revid")
         & is_string(F.col("_v"), "$.parse.text['*']"),
     )

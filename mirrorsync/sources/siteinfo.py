@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorsync.functions.json import is_object, is_string
+from mirrorsync.functions.json import is_object, is_string, with_parsed
 
 DROPPED_SECTIONS = ["userinfo"]
 
 
 def _parsed(siteinfo_log: DataFrame) -> DataFrame:
-    v = F.try_parse_json("response")
-    return siteinfo_log.withColumn("_v", v).withColumn(
-        "_usable", is_object(F.col("_v")) & is_object(F.col("_v"), "$.query")
+    return with_parsed(siteinfo_log, "response").withColumn(
+        "_usable", is_object(F.col("_v"), "$.query")
     )
 
 
