@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 # stable; AQE re-plans joins from runtime sizes (broadcasting only sides that
 # turn out small) and splits skewed shuffle partitions, which matters because
 # one site and one page can hold a large share of all rows.
+#
+# Partition sizes: file splits and post-shuffle partitions of about 256 MB
+# keep a task's rows within executor memory for the wide article rows (HTML
+# plus payload) while keeping task counts manageable at tens of terabytes.
+# Set spark.sql.shuffle.partitions high (for example a few times the total
+# core count); adaptive execution coalesces the partitions that come out
+# small.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
 }
 
