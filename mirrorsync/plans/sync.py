@@ -29,7 +29,7 @@ adaptive execution broadcasts when it is small.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -65,12 +65,27 @@ OUTCOME_SCHEMA = (
 
 @dataclass
 class SyncInputs:
-    """The tables a sync reads."""
+    """The tables a sync reads.
+
+    ``closure`` may hold the output of :func:`redirect_closure` over the same
+    listing and edges (see :func:`with_closure`).  Syncs that share one
+    listing, such as the micro-batches of a stream, then walk the redirect
+    graph once instead of once per sync.
+    """
 
     source_pages: DataFrame
     redirect_edges: DataFrame
     articles: DataFrame
     render_log: DataFrame
+    closure: DataFrame | None = None
+
+
+def with_closure(inputs: SyncInputs, max_hops: int = MAX_HOPS) -> SyncInputs:
+    """``inputs`` with the redirect walk of its listing computed once."""
+    if inputs.closure is not None:
+        return inputs
+    nodes = redirect_nodes(inputs.source_pages, inputs.redirect_edges)
+    return replace(inputs, closure=redirect_closure(nodes, max_hops))
 
 
 @dataclass
@@ -92,7 +107,8 @@ def _routes(requests: DataFrame, inputs: SyncInputs, max_hops: int) -> DataFrame
     looked = req.join(
         nodes.select(*KEY, F.lit(True).alias("_listed"), "is_redirect"), KEY, "left"
     )
-    closure = redirect_closure(nodes, max_hops).select(
+    walked = inputs.closure if inputs.closure is not None else redirect_closure(nodes, max_hops)
+    closure = walked.select(
         *KEY,
         F.col("status").alias("_status"),
         F.col("target").alias("_target"),

@@ -16,6 +16,7 @@ and no watermark is set, so late rows are always applied.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,6 +184,9 @@ def run_change_stream_sync(
     outcomes are already committed is skipped when replayed.
     """
     stream = feed_stream(spark, feed_path, max_files_per_trigger)
+    # The listing is fixed for the run, so its redirects are walked once here
+    # (checkpointed) and every batch only joins its requests to the result.
+    inputs = sy.with_closure(inputs)
 
     def sync_batch(batch: DataFrame, batch_id: int) -> None:
         out_dir = f"{folder}/outcomes/batch_id={batch_id}"
@@ -190,12 +194,7 @@ def run_change_stream_sync(
             return
         corpus = current_corpus(spark, inputs.articles, folder, before_batch=batch_id)
         requests = ch.nominated_titles(batch, corpus, namespace).select("site", "title")
-        step = sy.SyncInputs(
-            source_pages=inputs.source_pages,
-            redirect_edges=inputs.redirect_edges,
-            articles=corpus,
-            render_log=inputs.render_log,
-        )
+        step = replace(inputs, articles=corpus)
         result = sy.plan_sync(requests, step)
         delta = sy.changed_articles(result)
         delta.write.mode("overwrite").parquet(f"{folder}/deltas/batch_id={batch_id}")
