@@ -100,9 +100,10 @@ class SyncResult:
     inputs: SyncInputs
 
 
-def _routes(requests: DataFrame, inputs: SyncInputs, max_hops: int) -> DataFrame:
+def _routes(
+    requests: DataFrame, inputs: SyncInputs, nodes: DataFrame, max_hops: int
+) -> DataFrame:
     """Each distinct request with its final page (or why there is none)."""
-    nodes = redirect_nodes(inputs.source_pages, inputs.redirect_edges)
     req = requests.select(*KEY).distinct()
     looked = req.join(
         nodes.select(*KEY, F.lit(True).alias("_listed"), "is_redirect"), KEY, "left"
@@ -161,8 +162,11 @@ def plan_sync(
     requests: DataFrame, inputs: SyncInputs, max_hops: int = MAX_HOPS
 ) -> SyncResult:
     """Outcomes and derived tables for syncing ``requests`` (site, title)."""
-    routes = _routes(requests, inputs, max_hops)
-    pages = inputs.source_pages.dropDuplicates(KEY).select(
+    # One de-duplicated listing serves the request lookup, the redirect walk
+    # and the revision lookup, so the listing is aggregated once.
+    nodes = redirect_nodes(inputs.source_pages, inputs.redirect_edges)
+    routes = _routes(requests, inputs, nodes, max_hops)
+    pages = nodes.select(
         "site", F.col("title").alias("target"), F.col("revid").alias("source_revid")
     )
     stored = inputs.articles.select(
