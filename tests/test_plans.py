@@ -55,3 +55,12 @@ def test_full_sync_outcomes_read_no_html_from_the_corpus(spark, smallest):
     scans = [line for line in plan.splitlines() if "articles.parquet" in line]
     assert scans
     assert all("html" not in line for line in scans), scans
+
+
+def test_corpus_rewrite_keeps_untouched_html_in_place(spark, smallest):
+    # The changed keys are few here, so untouched articles must be filtered
+    # against broadcast keys rather than shuffled with their HTML.
+    plan = _plan(jobs.upsert_articles(spark, smallest))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan, plan
+    anti = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert all("BroadcastHashJoin" in line for line in anti), anti
