@@ -260,6 +260,11 @@ def render_revision_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return rr.render_revision_mismatch(t.render_log, t.source_pages)
 
 
+def render_coverage(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rr.render_coverage(t.render_log, t.source_pages)
+
+
 def approx_html_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return rr.approx_html_size_quantiles(_t(spark, base).render_log)
 
@@ -284,6 +289,10 @@ def siteinfo_refresh(spark: SparkSession, base: str) -> DataFrame:
     return si.siteinfo_refresh(_t(spark, base).siteinfo_log)
 
 
+def siteinfo_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return si.siteinfo_rejects(_t(spark, base).siteinfo_log)
+
+
 def siteinfo_history(spark: SparkSession, base: str) -> DataFrame:
     return si.siteinfo_history(_t(spark, base).siteinfo_log)
 
@@ -358,6 +367,10 @@ def resume_scan(spark: SparkSession, base: str) -> DataFrame:
     return ss.resume_scan(t.sync_sessions, t.sync_outcomes, t.source_pages)
 
 
+def sync_throughput(spark: SparkSession, base: str) -> DataFrame:
+    return ss.sync_throughput(_t(spark, base).sync_outcomes)
+
+
 def dedupe_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return ss.dedupe_outcomes(_t(spark, base).sync_outcomes)
 

@@ -50,6 +50,40 @@ def session_counters(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def sync_throughput(outcomes: DataFrame) -> DataFrame:
+    """Per session: pages processed, time span, pace and error share.
+
+    Replayed outcome rows count once.  ``pages_per_minute`` is null when all
+    of a session's outcomes carry one timestamp.  One grouped aggregation,
+    combined map-side, so a session with a large share of all outcomes is
+    not gathered in one task.
+    """
+    rows = distinct_outcomes(outcomes)
+    per_session = rows.groupBy("session_id").agg(
+        F.min("site").alias("site"),
+        F.count(F.lit(1)).alias("n_processed"),
+        F.count_if(F.col("outcome") == "error").alias("_errors"),
+        F.min("processed_at").alias("first_processed_at"),
+        F.max("processed_at").alias("last_processed_at"),
+    )
+    span = F.unix_micros("last_processed_at") - F.unix_micros("first_processed_at")
+    return per_session.select(
+        "session_id",
+        "site",
+        "n_processed",
+        "first_processed_at",
+        "last_processed_at",
+        F.floor(span / F.lit(1_000_000)).cast("long").alias("span_seconds"),
+        F.when(
+            span > 0,
+            F.col("n_processed").cast("double") * F.lit(60_000_000.0) / span.cast("double"),
+        ).alias("pages_per_minute"),
+        (F.col("_errors").cast("double") / F.col("n_processed").cast("double")).alias(
+            "error_share"
+        ),
+    )
+
+
 def _current_id(sessions: DataFrame) -> DataFrame:
     """One row: the id of the latest-created session (ties: highest id)."""
     return sessions.agg(

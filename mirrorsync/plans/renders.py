@@ -1,4 +1,4 @@
-"""Reports on landed renders: revision mismatches and size quantiles."""
+"""Reports on landed renders: revision mismatches, coverage and size quantiles."""
 
 from __future__ import annotations
 
@@ -52,3 +52,36 @@ def approx_html_size_quantiles(render_log: DataFrame) -> DataFrame:
         F.col("q")[1].cast("double").alias("p90"),
         F.col("q")[2].cast("double").alias("p99"),
     )
+
+
+def render_coverage(
+    render_log: DataFrame, source_pages: DataFrame, namespace: int = 0
+) -> DataFrame:
+    """Per site, how far the landed renders cover the listed article pages.
+
+    Article pages are the distinct listed pages of ``namespace`` that are not
+    redirects.  Each is counted once as having a usable render of its
+    current revision (``n_current``), only of other revisions
+    (``n_other_revision``) or none at all (``n_missing``).  A full sync would
+    end in 'missing render' for the stale or new pages among the last two.
+    Only render keys are read, never their HTML; the per-page step runs on the
+    join's own partitioning.
+    """
+    pages = listed_pages(source_pages).where(
+        (F.col("namespace") == namespace) & ~F.col("is_redirect")
+    ).select("site", "title", "revid")
+    keys = parse_renders(render_log).select(
+        "site", "title", F.col("revid").alias("_rendered")
+    ).distinct()
+    per_page = pages.join(keys, ["site", "title"], "left").groupBy("site", "title").agg(
+        F.bool_or(F.coalesce(F.col("_rendered") == F.col("revid"), F.lit(False))).alias(
+            "current"
+        ),
+        F.bool_or(F.col("_rendered").isNotNull()).alias("any"),
+    )
+    return per_page.groupBy("site").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.count_if("current").alias("n_current"),
+        F.count_if(F.col("any") & ~F.col("current")).alias("n_other_revision"),
+        F.count_if(~F.col("any")).alias("n_missing"),
+    )

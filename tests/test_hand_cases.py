@@ -123,6 +123,23 @@ def test_incoming_site_info_sections_replace_stored_ones_whole(spark):
     assert row.sections == {"general": '{"b":2}', "note": "{}"}
 
 
+def test_unusable_site_info_responses_are_rejected_with_a_reason(spark):
+    # Made-up responses: one usable, one truncated, one not an object, one
+    # without a query object.
+    log = spark.createDataFrame(
+        [
+            (1, SITE, T0, '{"query": {"general": {"server": "//w.org"}}}'),
+            (2, SITE, T0, '{"query": {"general": '),
+            (3, SITE, T0, '["query"]'),
+            (4, SITE, T0, '{"error": {"code": "x"}}'),
+        ],
+        "fetch_id BIGINT, site STRING, fetched_at TIMESTAMP, response STRING",
+    )
+    got = {r.fetch_id: r.reason for r in si.siteinfo_rejects(log).collect()}
+    assert got == {2: "malformed", 3: "malformed", 4: "no_query"}
+    assert [r.fetch_id for r in si.read_siteinfo(log).collect()] == [1]
+
+
 # Change feed ------------------------------------------------------------------
 
 
