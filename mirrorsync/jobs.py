@@ -1,8 +1,11 @@
 """Named jobs over a folder of input tables.
 
 Each job takes a SparkSession and the folder holding the tables
-(``<folder>/<table>.parquet``) and returns a lazy DataFrame; nothing is
-collected to the driver.  The jobs fix the parameters a routine run uses
+(``<folder>/<table>.parquet``) and returns a DataFrame; nothing is collected
+to the driver.  Most jobs are lazy.  Jobs that walk redirects or rewrite the
+corpus run their checkpointed steps (the walk's rounds, the changed rows and
+their key count) while the DataFrame is built, and the stream jobs run their
+stream to the end of the feed.  The jobs fix the parameters a routine run uses
 (namespace 0, the standard look-back windows) and otherwise delegate to the
 operators, so the same logic is available with other parameters by calling
 the operators directly.
