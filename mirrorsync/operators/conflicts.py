@@ -191,6 +191,6 @@ def write_reconciled(versions: DataFrame, out: str) -> dict[str, str]:
         "report": f"{out}/report",
     }
     write_by_site(clean, paths["clean"])
-    lost.write.mode("overwrite").parquet(paths["discarded"])
-    report.write.mode("overwrite").parquet(paths["report"])
+    lost.write.mode("errorifexists").parquet(paths["discarded"])
+    report.write.mode("errorifexists").parquet(paths["report"])
     return paths

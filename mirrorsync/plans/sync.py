@@ -414,8 +414,9 @@ def write_sync(
 ) -> dict[str, str]:
     """Write one sync run: next corpus, fetch manifest, outcomes and counters.
 
-    The next corpus goes to ``out/corpus`` (one folder per site), which must
-    not be where the corpus was read from.  Outcomes are appended to
+    ``out`` must be a new folder: nothing already there is replaced.  The
+    next corpus goes to ``out/corpus`` (one folder per site), which must not
+    be where the corpus was read from.  Outcomes are appended to
     ``outcomes_path`` (default ``out/outcomes``) under ``session``: one
     session id for the run, or a table (site, title, session_id) giving each
     request's session.  Per-session counters are then recomputed from all
@@ -431,7 +432,7 @@ def write_sync(
     if reads_from(result.inputs.articles, paths["corpus"]):
         raise ValueError(f"refusing to overwrite the corpus being read: {paths['corpus']}")
     write_by_site(next_corpus(result, stored_at=processed_at), paths["corpus"])
-    result.manifest.write.mode("overwrite").parquet(paths["manifest"])
+    result.manifest.write.mode("errorifexists").parquet(paths["manifest"])
     outcomes = outcomes_of(result)
     if isinstance(session, str):
         outcomes = outcomes.withColumn("session_id", F.lit(session))
@@ -442,7 +443,7 @@ def write_sync(
     ).write.mode("append").parquet(paths["outcomes"])
     spark = result.outcomes.sparkSession
     all_outcomes = spark.read.parquet(paths["outcomes"])
-    _session_counters(all_outcomes).write.mode("overwrite").parquet(paths["counters"])
+    _session_counters(all_outcomes).write.mode("errorifexists").parquet(paths["counters"])
     return paths
 
 

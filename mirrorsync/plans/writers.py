@@ -30,17 +30,17 @@ def write_delete_not_found(
     kept, deleted = co.delete_not_found(articles, requests, source_pages)
     paths = {"corpus": f"{out}/corpus", "deleted": f"{out}/deleted"}
     write_by_site(kept, paths["corpus"])
-    deleted.write.mode("overwrite").parquet(paths["deleted"])
+    deleted.write.mode("errorifexists").parquet(paths["deleted"])
     return paths
 
 
 def write_render_ingest(render_log: DataFrame, out: str) -> dict[str, str]:
     """Write usable renders to ``out/renders`` and the others to ``out/rejects``."""
     paths = {"renders": f"{out}/renders", "rejects": f"{out}/rejects"}
-    rn.parse_renders(render_log, with_payload=True).write.mode("overwrite").partitionBy(
+    rn.parse_renders(render_log, with_payload=True).write.mode("errorifexists").partitionBy(
         "site"
     ).parquet(paths["renders"])
-    rn.render_rejects(render_log).write.mode("overwrite").parquet(paths["rejects"])
+    rn.render_rejects(render_log).write.mode("errorifexists").parquet(paths["rejects"])
     return paths
 
 
@@ -50,8 +50,8 @@ def write_import_dump(doc_dump: DataFrame, out: str) -> dict[str, str]:
     Design documents are skipped, not rejected.
     """
     paths = {"versions": f"{out}/versions", "rejects": f"{out}/rejects"}
-    dm.import_dump(doc_dump).write.mode("overwrite").parquet(paths["versions"])
-    dm.dump_rejects(doc_dump).write.mode("overwrite").parquet(paths["rejects"])
+    dm.import_dump(doc_dump).write.mode("errorifexists").parquet(paths["versions"])
+    dm.dump_rejects(doc_dump).write.mode("errorifexists").parquet(paths["rejects"])
     return paths
 
 
@@ -65,9 +65,9 @@ def write_siteinfo(siteinfo_log: DataFrame, out: str) -> dict[str, object]:
         "siteinfo": f"{out}/siteinfo",
         "rejects": f"{out}/rejects",
     }
-    si.siteinfo_refresh(siteinfo_log).write.mode("overwrite").parquet(paths["siteinfo"])
+    si.siteinfo_refresh(siteinfo_log).write.mode("errorifexists").parquet(paths["siteinfo"])
     rejects = si.siteinfo_rejects(siteinfo_log)
-    rejects.write.mode("overwrite").parquet(paths["rejects"])
+    rejects.write.mode("errorifexists").parquet(paths["rejects"])
     spark = siteinfo_log.sparkSession
     paths["skipped"] = spark.read.parquet(str(paths["rejects"])).count()
     return paths
@@ -104,5 +104,5 @@ def write_resumed_sync(
         F.when(F.col("_resumed"), F.lit(processed_at)).otherwise(F.col("resumed_at")),
     )
     paths["sessions"] = f"{out}/sessions"
-    updated.select(*sessions.columns).write.mode("overwrite").parquet(paths["sessions"])
+    updated.select(*sessions.columns).write.mode("errorifexists").parquet(paths["sessions"])
     return paths

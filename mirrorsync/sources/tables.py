@@ -55,9 +55,12 @@ class Tables:
         return table_path(self.base, name)
 
 
-def write_by_site(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_site(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a keyed table to one folder per site, title-sorted inside each file.
 
+    By default ``path`` must not exist yet: writers never replace data they
+    did not make in the same run.
+
     The sort is local to each task (no shuffle): the writer needs rows
     grouped by site anyway, and sorting by title as well gives every file
     tight min/max title statistics, so a later scan from a start title or

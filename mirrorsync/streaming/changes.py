@@ -2,10 +2,12 @@
 
 Both jobs read the feed with Structured Streaming's file source, keep their
 progress in a checkpoint folder, and can be stopped and started again with
-the same folders: the file source replays nothing it has committed, and each
-micro-batch writes its output to a folder named by its batch id, so a batch
-that runs twice (after a failure between its write and its commit) rewrites
-the same rows instead of adding new ones.
+the same folders: the file source replays nothing it has committed.  Each
+micro-batch writes its output to a fresh attempt folder under a folder named
+by its batch id, and readers take one committed attempt per batch.  A batch
+that runs again after a failure between its write and the query's commit
+either finds its output committed and skips it, or writes a new attempt;
+nothing is ever deleted or overwritten.
 
 A change only nominates a title; content always comes from the page's
 current state.  Late and repeated changes are therefore harmless: the newest
@@ -81,6 +83,76 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
+def _batch_dir(parent: str, batch_id: int) -> str:
+    return f"{parent}/batch_id={batch_id}"
+
+
+def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
+    """The first committed attempt folder of one batch, if any."""
+    p, fs = _hadoop_path(spark, batch_dir)
+    if not fs.exists(p):
+        return None
+    names = sorted(
+        str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()
+    )
+    for name in names:
+        if name.startswith("attempt=") and _committed(spark, f"{batch_dir}/{name}"):
+            return f"{batch_dir}/{name}"
+    return None
+
+
+def write_batch_output(spark: SparkSession, df: DataFrame, parent: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``parent`` unless they are committed already.
+
+    Each attempt goes to its own new folder, so a replayed batch never
+    removes or overwrites what an earlier attempt wrote.
+    """
+    batch_dir = _batch_dir(parent, batch_id)
+    if _committed_attempt(spark, batch_dir) is not None:
+        return
+    df.write.parquet(f"{batch_dir}/attempt=a{uuid.uuid4().hex}")
+
+
+def committed_batches(spark: SparkSession, parent: str) -> dict[int, str]:
+    """Batch id -> folder of its committed attempt, for every batch under ``parent``.
+
+    Only folder names are listed on the driver (one entry per batch), never
+    rows.
+    """
+    p, fs = _hadoop_path(spark, parent)
+    if not fs.exists(p):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(p):
+        name = str(status.getPath().getName())
+        if status.isDirectory() and name.startswith("batch_id="):
+            batch_id = int(name.split("=", 1)[1])
+            attempt = _committed_attempt(spark, _batch_dir(parent, batch_id))
+            if attempt is not None:
+                found[batch_id] = attempt
+    return found
+
+
+def read_batches(
+    spark: SparkSession, parent: str, before_batch: int | None = None
+) -> DataFrame | None:
+    """The committed rows of every batch under ``parent`` with a ``batch_id`` column.
+
+    With ``before_batch``, only earlier batches are read.  Returns None when
+    there is nothing committed yet.
+    """
+    chosen = committed_batches(spark, parent)
+    paths = [
+        path
+        for batch_id, path in sorted(chosen.items())
+        if before_batch is None or batch_id < before_batch
+    ]
+    if not paths:
+        return None
+    rows = spark.read.option("basePath", parent).parquet(*paths)
+    return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
 # Pending refreshes -----------------------------------------------------------
 
 
@@ -94,16 +166,13 @@ def run_pending_refresh(
 
     State is the newest change per page, kept by Spark's streaming
     aggregation (one state row per page, not per change).  Each micro-batch
-    writes the pages it moved to ``folder/updates/batch_id=N``.
+    writes the pages it moved under ``folder/updates/batch_id=N``.
     """
     stream = feed_stream(spark, feed_path, max_files_per_trigger)
     newest = _newest_per_page(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{folder}/updates/batch_id={batch_id}"
-        if _committed(spark, target):
-            return
-        batch.write.mode("overwrite").parquet(target)
+        write_batch_output(spark, batch, f"{folder}/updates", batch_id)
 
     query = (
         newest.writeStream.outputMode("update")
@@ -119,7 +188,9 @@ def pending_from_updates(
     spark: SparkSession, folder: str, articles: DataFrame, namespace: int = 0
 ) -> DataFrame:
     """Pending titles: newest change qualifies and its revid is not stored yet."""
-    updates = spark.read.parquet(f"{folder}/updates")
+    updates = read_batches(spark, f"{folder}/updates")
+    if updates is None:
+        return spark.createDataFrame([], "site STRING, title STRING, rcid BIGINT, ts TIMESTAMP")
     newest = updates.groupBy("site", "title").agg(F.max("c").alias("c"))
     flat = newest.select("site", "title", *[F.col("c")[f].alias(f) for f in NEWEST_FIELDS])
     unseen = ch.unseen_changes(ch.filter_changes(flat, namespace), articles)
@@ -136,10 +207,6 @@ def pending_refresh(
     """Run the pending-refresh stream to the end of the feed and return its result."""
     folder = folder or new_stream_folder(spark, "pending-refresh")
     run_pending_refresh(spark, feed_path, folder, max_files_per_trigger)
-    if not path_exists(spark, f"{folder}/updates"):
-        return spark.createDataFrame(
-            [], "site STRING, title STRING, rcid BIGINT, ts TIMESTAMP"
-        )
     return pending_from_updates(spark, folder, articles)
 
 
@@ -154,16 +221,11 @@ def current_corpus(
     With ``before_batch``, only the deltas of earlier batches count.  A batch
     that is replayed after writing its delta must see the corpus as it was
     before its first attempt; otherwise it would take its own changes for
-    stored ones and overwrite its delta with an empty one.  The filter is on
-    the ``batch_id`` partition column, so the replayed batch's files are
-    pruned from the scan rather than read while being rewritten.
+    stored ones and record outcomes that say nothing changed.
     """
-    deltas_path = f"{folder}/deltas"
-    if not path_exists(spark, deltas_path):
+    deltas = read_batches(spark, f"{folder}/deltas", before_batch)
+    if deltas is None:
         return base
-    deltas = spark.read.parquet(deltas_path)
-    if before_batch is not None:
-        deltas = deltas.where(F.col("batch_id") < F.lit(before_batch))
     return sy.overlay_deltas(base, deltas)
 
 
@@ -179,9 +241,9 @@ def run_change_stream_sync(
 
     Each batch nominates the titles whose newest qualifying change is not
     stored yet, syncs them against the corpus as the previous batches left
-    it, and writes the changed articles to ``folder/deltas/batch_id=N``
-    before its outcomes to ``folder/outcomes/batch_id=N``.  A batch whose
-    outcomes are already committed is skipped when replayed.
+    it, and writes the changed articles under ``folder/deltas/batch_id=N``
+    before its outcomes under ``folder/outcomes/batch_id=N``.  A replayed
+    batch skips whatever it already committed.
     """
     stream = feed_stream(spark, feed_path, max_files_per_trigger)
     # The listing is fixed for the run, so its redirects are walked once here
@@ -189,16 +251,14 @@ def run_change_stream_sync(
     inputs = sy.with_closure(inputs)
 
     def sync_batch(batch: DataFrame, batch_id: int) -> None:
-        out_dir = f"{folder}/outcomes/batch_id={batch_id}"
-        if _committed(spark, out_dir):
+        if _committed_attempt(spark, _batch_dir(f"{folder}/outcomes", batch_id)):
             return
         corpus = current_corpus(spark, inputs.articles, folder, before_batch=batch_id)
         requests = ch.nominated_titles(batch, corpus, namespace).select("site", "title")
         step = replace(inputs, articles=corpus)
         result = sy.plan_sync(requests, step)
-        delta = sy.changed_articles(result)
-        delta.write.mode("overwrite").parquet(f"{folder}/deltas/batch_id={batch_id}")
-        sy.outcomes_of(result).write.mode("overwrite").parquet(out_dir)
+        write_batch_output(spark, sy.changed_articles(result), f"{folder}/deltas", batch_id)
+        write_batch_output(spark, sy.outcomes_of(result), f"{folder}/outcomes", batch_id)
 
     query = (
         stream.writeStream.foreachBatch(sync_batch)
@@ -211,7 +271,9 @@ def run_change_stream_sync(
 
 def stream_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes of a streaming sync: per (site, title), those of its latest batch."""
-    rows = spark.read.parquet(f"{folder}/outcomes")
+    rows = read_batches(spark, f"{folder}/outcomes")
+    if rows is None:
+        return spark.createDataFrame([], sy.OUTCOME_SCHEMA)
     latest = rows.groupBy("site", "title").agg(
         F.max_by(F.struct(*sy.OUTCOME_COLUMNS), "batch_id").alias("o")
     )
@@ -230,6 +292,4 @@ def change_stream_sync(
     run_change_stream_sync(
         spark, feed_path, inputs, folder, max_files_per_trigger=max_files_per_trigger
     )
-    if not path_exists(spark, f"{folder}/outcomes"):
-        return spark.createDataFrame([], sy.OUTCOME_SCHEMA)
     return stream_outcomes(spark, folder)

@@ -83,8 +83,8 @@ def test_pending_refresh_does_not_depend_on_batch_sizes(spark, sf001):
 
 
 def _snapshot(spark, folder: str) -> tuple[Counter, Counter]:
-    outcomes = spark.read.parquet(f"{folder}/outcomes")
-    deltas = spark.read.parquet(f"{folder}/deltas").drop("stored_at")
+    outcomes = sc.read_batches(spark, f"{folder}/outcomes")
+    deltas = sc.read_batches(spark, f"{folder}/deltas").drop("stored_at")
     deltas = deltas.withColumn("payload", F.to_json("payload")).withColumn(
         "aliases", F.to_json("aliases")
     )
@@ -102,22 +102,22 @@ def test_replayed_sync_batch_leaves_corpus_and_outcomes_unchanged(spark, sf001):
     before = _snapshot(spark, folder)
     assert sum(before[1].values()) > 0
 
-    # Simulate a failure of the last batch after its corpus delta was written
-    # but before its outcomes and its commit were: the restarted query must
-    # run that batch again.
+    # Simulate a failure of the last batch after its corpus delta was
+    # committed but before its outcomes and the query's commit were: the
+    # outcome files lack their success marker and the commit log lacks the
+    # batch (with the checksum the local file system keeps beside it).
     local = folder.removeprefix("file:")
-    last = max(int(n.split("=")[1]) for n in os.listdir(f"{local}/outcomes"))
-    outcome_dir = f"{local}/outcomes/batch_id={last}"
-    for name in os.listdir(outcome_dir):
-        os.remove(os.path.join(outcome_dir, name))
-    os.rmdir(outcome_dir)
-    # A commit that was never written leaves neither the file nor the
-    # checksum that the local file system keeps beside it.
+    committed = sc.committed_batches(spark, f"{folder}/outcomes")
+    last = max(committed)
+    os.remove(committed[last].removeprefix("file:") + "/_SUCCESS")
     os.remove(f"{local}/_checkpoint/commits/{last}")
     crc = f"{local}/_checkpoint/commits/.{last}.crc"
     if os.path.exists(crc):
         os.remove(crc)
+    assert last not in sc.committed_batches(spark, f"{folder}/outcomes")
 
     sc.run_change_stream_sync(spark, feed_folder, inputs, folder, max_files_per_trigger=1)
     assert os.path.exists(f"{local}/_checkpoint/commits/{last}")
+    attempts = os.listdir(f"{local}/outcomes/batch_id={last}")
+    assert len([a for a in attempts if a.startswith("attempt=")]) == 2
     assert _snapshot(spark, folder) == before
