@@ -28,7 +28,7 @@ held AS (
   SELECT DISTINCT a.site, u.x.title AS alias, nullif(u.x.fragment, '') AS fragment, a.title
   FROM articles a, unnest(coalesce(a.aliases, [])) AS u(x)
   WHERE u.x IS NOT NULL AND u.x.title IS NOT NULL),
-judged AS (
+classified AS (
   SELECT h.site, h.alias, h.fragment, h.title,
          CASE WHEN p.title IS NOT NULL AND NOT p.is_redirect THEN h.alias
               ELSE v.target END AS resolves_to,
@@ -39,4 +39,4 @@ judged AS (
   FROM held h
   LEFT JOIN pages p ON p.site = h.site AND p.title = h.alias
   LEFT JOIN resolved v ON v.site = h.site AND v.title = h.alias)
-SELECT * FROM judged WHERE status IS NOT NULL
+SELECT * FROM classified WHERE status IS NOT NULL
