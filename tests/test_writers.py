@@ -139,3 +139,13 @@ def test_written_corpus_files_are_title_sorted_and_range_scans_push_down(spark,
     ranged = spark.read.parquet(paths["corpus"]).where(F.col("title") >= "M")
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(title,M)" in plan
+
+
+def test_a_sync_never_replaces_an_existing_output(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    result = sy.plan_sync(sy.listing_requests(t.source_pages), _inputs(t))
+    paths = sy.write_sync(result, f"{scratch}/once", "s1", WHEN)
+    before = spark.read.parquet(paths["corpus"]).count()
+    with pytest.raises(Exception, match="already exists"):
+        sy.write_sync(result, f"{scratch}/once", "s2", WHEN)
+    assert spark.read.parquet(paths["corpus"]).count() == before
