@@ -52,7 +52,7 @@ def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> Data
 
 
 def slices(
-    batch: pa.RecordBatch, most: int = 1 << 20
+    batch: pa.RecordBatch, most: int = 1 << 19
 ) -> Iterator[tuple[pa.Array, list[memoryview]]]:
     """Cut a batch of (id, binary text) rows so that a slice holds about ``most`` bytes.
 
