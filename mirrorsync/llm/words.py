@@ -1,14 +1,15 @@
 """Tokenising word by word, for tokenizers that never merge across white space.
 
-Such a tokenizer gives a text the tokens of its white-space-separated words, one
-after the other.  Only ASCII white space separates words here, which every split
-pattern of this kind treats as white space; any other stays inside a word, where
-the tokenizer itself handles it, as it handles special strings.
+Such a tokenizer gives a text the tokens of its words, one after the other, and
+parts letters from punctuation.  A word here ends at ASCII white space, and where a letter of
+``A-Za-z`` meets one of ``.,;:!?$%&*#``.  These are boundaries for every split pattern of this kind;
+all else stays inside a word, where the tokenizer itself handles it, special strings too.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 from mirrorsync.llm.common import map_batches, text_of
 
+LETTER_END = r"(?<=[A-Za-z])(?=[.,;:!?$%&*#])"
+_LETTER_END = re.compile(LETTER_END.encode())
+
 #: Words whose tokens a Python worker remembers; about 200 bytes each.
 REMEMBERED = 500_000
 
@@ -37,7 +41,13 @@ def tokenizer(path: str):
 
 def words(text_col: str = "text") -> Column:
     """The text's words, as an array."""
-    return F.filter(F.split(text_of(text_col), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    parts = F.split(text_of(text_col), r"[\x20\x09-\x0D]+|" + LETTER_END)
+    return F.filter(parts, lambda w: w != "")
+
+
+def split_words(text: bytes) -> list[bytes]:
+    """The same words in Python."""
+    return _LETTER_END.sub(b" ", text).split()
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -58,7 +68,7 @@ class WordTokens:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        split = [bytes(t).split() for t in texts]
+        split = [split_words(t) for t in texts]
         new = list(set().union(*split).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
