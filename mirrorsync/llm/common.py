@@ -89,3 +89,14 @@ def map_batches(
     """``df.mapInArrow`` with this package at hand in the workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
+
+
+def sampled(rows: DataFrame, most: int, key: str) -> DataFrame:
+    """About ``most`` rows, never more, and the same ones on every run: those with the smallest hashed ``key``.
+
+    Rows are counted first and thinned where they are read, so that no task
+    sends more than its share to the final choice.
+    """
+    share = min(1.0, 1.1 * most / max(1, rows.count()))
+    order = F.pmod(F.xxhash64(key), F.lit(1 << 40))
+    return rows.where(order < int(share * (1 << 40))).orderBy(order, key).limit(most)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorsync.llm.common import BROADCAST_ROWS, map_batches, slices, stored, text_of, without
+from mirrorsync.llm.common import BROADCAST_ROWS, map_batches, sampled, slices, stored, text_of, without
 from mirrorsync.session import broadcast_if_small
 
 UNKNOWN = "und"
@@ -91,14 +91,10 @@ def fit(
 
     The same rows are taken on every run.  Both bounds hold for training only.
     """
-    sample = (
-        docs.select(text.alias("text"), F.lower(declared).alias("language"))
-        .where(F.col("language").isNotNull() & F.length("text").between(1, longest))
-        .select("language", "text", F.xxhash64("text").alias("order"))
+    known = docs.select(text.alias("text"), F.lower(declared).alias("language")).where(
+        F.col("language").isNotNull() & F.length("text").between(1, longest)
     )
-    # The hashes alone are ordered first, so that no texts are held for the ranking.
-    last = sample.select("order").orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
-    rows = sample.where(F.col("order") <= F.lit(last)).orderBy("order", "language").limit(sample_rows).toPandas()
+    rows = sampled(known, sample_rows, "text").toPandas()
     return train([t.encode() for t in rows["text"]], rows["language"].tolist())
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorsync.llm.common import map_batches, slices, text_of
+from mirrorsync.llm.common import map_batches, sampled, slices, text_of
 
 CELL, SPAN = 16, 4
 #: Classes of bytes; what is in none of them (control characters) has no channel.
@@ -172,11 +172,9 @@ def fit(
     the same on every run: the rows with the smallest hashed ids.  Both bounds
     hold for training only, and keep what reaches Spark's driver under 150 MB.
     """
-    chosen = (
-        labels.where(usable & F.col(label_col).isin(0, 1) & F.col("doc_id").isNotNull())
-        .select("doc_id", F.col(label_col).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(sample_rows)
+    chosen = labels.where(usable & F.col(label_col).isin(0, 1) & F.col("doc_id").isNotNull())
+    chosen = sampled(
+        chosen.select("doc_id", F.col(label_col).cast("int").alias("label")), sample_rows, "doc_id"
     )
     found = (
         docs.select("doc_id", text_of().alias("text"))
