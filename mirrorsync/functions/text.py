@@ -38,7 +38,7 @@ def link_title(raw_target: Column) -> Column:
 
     No percent-decoding is done, so an encoded title stays encoded.
     """
-    return F.translate(F.regexp_replace(raw_target, "#.*$", ""), "_", " ")
+    return F.translate(F.substring_index(raw_target, "#", 1), "_", " ")
 
 
 def rewrite_links(html: Column) -> Column:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _DIGITS = re.compile(r"[0-9]{8,14}")
 
 
@@ -37,3 +40,9 @@ def wiki_cutoff(
     except ValueError as exc:
         raise ValueError(f"not a valid time: {since!r}") from exc
     return parsed.replace(tzinfo=timezone.utc)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(ts) / 86_400_000_000)
+    return F.date_from_unix_date(days.cast("int"))

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorsync.functions.timestamps import wiki_cutoff
+from mirrorsync.functions.timestamps import utc_date, wiki_cutoff
 
 PAGE_CHANGE_TYPES = ["edit", "new"]
 _CHANGE_FIELDS = [
@@ -158,7 +158,7 @@ def daily_change_activity(changes: DataFrame) -> DataFrame:
     feed = dedupe_feed(
         changes, ["site", "ts", "change_type", "title", "is_minor", "is_bot", "is_anon"]
     )
-    return feed.groupBy("site", F.to_date("ts").alias("day"), "change_type").agg(
+    return feed.groupBy("site", utc_date(F.col("ts")).alias("day"), "change_type").agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.count_distinct("title").alias("n_titles"),
         F.count_if("is_minor").alias("n_minor"),
@@ -192,7 +192,7 @@ def approx_daily_changed_titles(changes: DataFrame, lg_config_k: int = 14) -> Da
     Sketches are built per task and merged after the shuffle, so a site-day
     with a large share of all changes is combined map-side like any other.
     """
-    sketches = changes.groupBy("site", F.to_date("ts").alias("day")).agg(
+    sketches = changes.groupBy("site", utc_date(F.col("ts")).alias("day")).agg(
         F.hll_sketch_agg("title", lg_config_k).alias("sketch")
     )
     return sketches.select(

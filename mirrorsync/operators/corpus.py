@@ -127,11 +127,6 @@ def corpus_summary(articles: DataFrame) -> DataFrame:
     )
 
 
-def orphaned(articles: DataFrame, source_pages: DataFrame) -> DataFrame:
-    """Stored keys absent from the listing (helper for clean-up jobs)."""
-    return articles.select(*KEY).join(listed_pages(source_pages).select(*KEY), KEY, "left_anti")
-
-
 def alias_drift(
     articles: DataFrame, source_pages: DataFrame, redirect_edges: DataFrame
 ) -> DataFrame:

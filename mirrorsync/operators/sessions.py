@@ -147,19 +147,16 @@ def pages_from(source_pages: DataFrame, points: DataFrame) -> DataFrame:
     """Listing pages at or after each point's last title (at or before if descending).
 
     ``points`` has one row per site (site, namespace, descending, last_title,
-    session_id).  The join is on site; the title bound is a range predicate.
+    session_id).  The listing is cut to the titles that are left before its
+    repeated rows are removed, so finished titles are not shuffled.
     """
-    pages = listed_pages(source_pages)
-    joined = pages.join(points, "site", "inner").where(
-        (F.col("namespace") == F.col("_ns"))
-        & (
-            F.col("last_title").isNull()
-            | F.when(
-                F.col("descending"), F.col("title") <= F.col("last_title")
-            ).otherwise(F.col("title") >= F.col("last_title"))
-        )
-    )
-    return joined
+    left = F.col("last_title").isNull() | F.when(
+        F.col("descending"), F.col("title") <= F.col("last_title")
+    ).otherwise(F.col("title") >= F.col("last_title"))
+    bounds = points.select(F.col("site").alias("_site"), "last_title", "descending")
+    ahead = source_pages.join(bounds, (F.col("site") == F.col("_site")) & left, "left_semi")
+    joined = listed_pages(ahead).join(points, "site")
+    return joined.where(F.col("namespace") == F.col("_ns"))
 
 
 def resume_scan(

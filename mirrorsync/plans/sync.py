@@ -43,7 +43,7 @@ from mirrorsync.functions.aliases import (
 )
 from mirrorsync.operators.redirects import MAX_HOPS, redirect_closure, redirect_nodes
 from mirrorsync.operators.sessions import session_counters as _session_counters
-from mirrorsync.session import broadcast_if_small, checkpoint_dir, reads_from
+from mirrorsync.session import broadcast_if_small, checkpoint_dir
 from mirrorsync.sources.renders import latest_renders, parse_renders
 from mirrorsync.sources.tables import write_by_site
 
@@ -415,8 +415,7 @@ def write_sync(
     """Write one sync run: next corpus, fetch manifest, outcomes and counters.
 
     ``out`` must be a new folder: nothing already there is replaced.  The
-    next corpus goes to ``out/corpus`` (one folder per site), which must not
-    be where the corpus was read from.  Outcomes are appended to
+    next corpus goes to ``out/corpus`` (one folder per site).  Outcomes are appended to
     ``outcomes_path`` (default ``out/outcomes``) under ``session``: one
     session id for the run, or a table (site, title, session_id) giving each
     request's session.  Per-session counters are then recomputed from all
@@ -429,8 +428,6 @@ def write_sync(
         "outcomes": outcomes_path or f"{out}/outcomes",
         "counters": f"{out}/counters",
     }
-    if reads_from(result.inputs.articles, paths["corpus"]):
-        raise ValueError(f"refusing to overwrite the corpus being read: {paths['corpus']}")
     write_by_site(next_corpus(result, stored_at=processed_at), paths["corpus"])
     result.manifest.write.mode("errorifexists").parquet(paths["manifest"])
     outcomes = outcomes_of(result)

@@ -82,20 +82,24 @@ def write_html_export(articles: DataFrame, out: str) -> str:
 
 def write_resumed_sync(
     sessions: DataFrame,
-    outcomes: DataFrame,
+    outcomes_path: str,
     inputs: sy.SyncInputs,
     out: str,
     processed_at: datetime,
 ) -> dict[str, str]:
     """Resume each site's latest listing session and write its results.
 
-    Outcomes are appended under the resumed session ids, the next corpus and
+    ``outcomes_path`` is the outcome log that earlier runs wrote: it says where
+    each session stopped, and this run's outcomes are appended to it under the
+    resumed session ids, so that the next resume starts where this one ended and
+    the counters cover all runs of a session.  The next corpus and
     fetch manifest are written, and the sessions table is rewritten to
     ``out/sessions`` with ``resumed_at`` set for the resumed sessions.
     """
+    outcomes = sessions.sparkSession.read.parquet(outcomes_path)
     requests = ss.resume_requests(sessions, outcomes, inputs.source_pages)
     result = sy.plan_sync(requests.select("site", "title"), inputs)
-    paths = sy.write_sync(result, out, requests, processed_at)
+    paths = sy.write_sync(result, out, requests, processed_at, outcomes_path)
     resumed = ss.latest_listing_sessions(sessions).select(
         "session_id", F.lit(True).alias("_resumed")
     )

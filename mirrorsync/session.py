@@ -65,18 +65,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
-
-
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """``path`` as a fully qualified URI of its file system (scheme included)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hadoop_path).toUri().toString())
-
-
-def reads_from(df, folder: str) -> bool:
-    """True when any file ``df`` reads lies inside ``folder``."""
-    spark = df.sparkSession
-    prefix = qualified_path(spark, folder).rstrip("/") + "/"
-    return any(qualified_path(spark, f).startswith(prefix) for f in df.inputFiles())

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mirrorsync.operators import sessions as ss
@@ -64,7 +65,7 @@ def test_sync_refuses_to_overwrite_the_corpus_it_reads(spark, sf001, scratch):
     paths = sy.write_sync(first, f"{scratch}/run", "s1", WHEN)
     corpus = spark.read.parquet(paths["corpus"])
     again = sy.plan_sync(sy.listing_requests(t.source_pages), _inputs(t, corpus))
-    with pytest.raises(ValueError):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         sy.write_sync(again, f"{scratch}/run", "s2", WHEN)
 
 
@@ -82,18 +83,31 @@ def test_outcomes_are_appended_and_counted_across_runs(spark, sf001, scratch):
     assert sum(row[f"n_{o}"] for o in ss.OUTCOMES) == n
 
 
-def test_resumed_sync_marks_sessions_and_tags_outcomes(spark, sf001, scratch):
+def test_two_resumes_in_a_row_grow_one_log(spark, sf001, scratch):
     t = Tables(spark, sf001)
-    paths = wr.write_resumed_sync(
-        t.sync_sessions, t.sync_outcomes, _inputs(t), f"{scratch}/resume", WHEN
-    )
-    sessions = spark.read.parquet(paths["sessions"])
-    assert sessions.count() == t.sync_sessions.count()
-    resumed = {r["session_id"] for r in sessions.where(F.col("resumed_at") == F.lit(WHEN)).collect()}
+    log = f"{scratch}/log"
+    t.sync_outcomes.write.parquet(log)
     latest = {r["session_id"] for r in ss.latest_listing_sessions(t.sync_sessions).collect()}
-    assert resumed == latest
-    written = spark.read.parquet(paths["outcomes"])
-    assert {r["session_id"] for r in written.select("session_id").distinct().collect()} <= latest
+    sessions, size = t.sync_sessions, t.sync_outcomes.count()
+    ends = {r["session_id"]: r for r in ss.resume_points(sessions, t.sync_outcomes).collect()}
+    for run in (1, 2):
+        left = ss.resume_requests(sessions, spark.read.parquet(log), t.source_pages).count()
+        paths = wr.write_resumed_sync(sessions, log, _inputs(t), f"{scratch}/resume{run}", WHEN)
+        assert paths["outcomes"] == log
+        written = spark.read.parquet(log)
+        assert written.count() == size + left
+        size += left
+        sessions = spark.read.parquet(paths["sessions"])
+        marked = sessions.where(F.col("resumed_at") == F.lit(WHEN)).select("session_id").collect()
+        assert {r["session_id"] for r in marked} == latest
+        if run == 1:
+            for r in ss.resume_points(sessions, written).collect():
+                before = ends[r["session_id"]]["last_title"]
+                if before is not None and r["session_id"] in latest:
+                    ahead = r["last_title"] <= before if r["descending"] else r["last_title"] >= before
+                    assert ahead
+    # All that is left for a second resume is each session's last title.
+    assert left <= len(latest)
 
 
 def test_delete_not_found_writes_corpus_and_deleted_keys(spark, sf001, scratch):
@@ -117,7 +131,7 @@ def test_reject_tables_are_written(spark, sf001, scratch):
     n_docs = spark.read.parquet(dump["versions"]).count()
     n_rejects = spark.read.parquet(dump["rejects"]).count()
     n_design = t.doc_dump.where(F.col("line").contains('"_design/')).count()
-    assert n_docs + n_rejects + n_design >= t.doc_dump.count() - n_design
+    assert n_docs + n_rejects + n_design == t.doc_dump.count()
 
     info = wr.write_siteinfo(t.siteinfo_log, f"{scratch}/siteinfo")
     assert os.path.isdir(info["siteinfo"])
