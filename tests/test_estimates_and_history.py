@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from mirrorsync.functions.timestamps import utc_date
 from mirrorsync import jobs
 from mirrorsync.operators import links as ln
 
@@ -162,3 +163,17 @@ def test_html_view_keeps_an_installed_transform_unless_forced(spark, sf001):
     want = articles.where(key).select(ln.rewrite_links(F.col("html")).alias("h")).first().h
     assert replaced.where(key).first().html == want
     assert spark.table(name).where(key).first().html == want
+
+
+def test_days_are_utc_in_any_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql(
+        "SELECT explode(array(timestamp'2024-01-02 00:00:00Z', timestamp'2024-01-02 23:59:59.999999Z',"
+        " timestamp'1969-12-31 23:00:00Z')) AS ts"
+    )
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        days = [str(r[0]) for r in times.select(utc_date(times["ts"])).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == ["2024-01-02", "2024-01-02", "1969-12-31"]
