@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mirrorsync.llm.common import map_batches, slices, text_of
-from mirrorsync.llm.words import ids_of_words, word_counts, word_tokens
+from mirrorsync.llm.common import map_batches, slices, stored, text_of
+from mirrorsync.llm.words import id_limit, word_tokens
 
 #: Byte lengths of the four numbers that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
@@ -53,20 +53,37 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return numbers
 
 
-def token_frequencies(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """How often each token id occurs in all texts (``token``, ``n``), from distinct words."""
+def encode_once(docs: DataFrame, tokenizer_file: str, end_token: int, width: str) -> DataFrame:
+    """Every text's token ids, and how often each task met each token.
+
+    A row holds a document's ``doc_id`` and ``ids`` (little-endian integers of numpy type
+    ``width``), or a task's ``counts``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(max(id_limit(tokenizer_file), end_token + 1), np.int64)
+        end = np.array([end_token], np.uint32)
+        counts_type = pa.map_(pa.int64(), pa.int64())
+        id_type = None
         for batch in batches:
-            ids = ids_of_words(tokenizer_file, batch["word"].to_pylist())
-            times = np.repeat(batch["n"].to_numpy(), [len(i) for i in ids])
-            token, at = np.unique(np.concatenate([*ids, np.empty(0, np.uint32)]), return_inverse=True)
-            n = np.zeros(len(token), np.int64)
-            np.add.at(n, at, times)
-            yield pa.RecordBatch.from_arrays([pa.array(token, pa.int64()), pa.array(n)], ["token", "n"])
+            id_type = batch.schema.field("doc_id").type
+            for doc_ids, texts in slices(batch):
+                rows = [np.r_[t, end] for t in word_tokens(tokenizer_file).encode(texts)]
+                met += np.bincount(np.concatenate(rows), minlength=len(met))
+                ids = pa.array([r.astype(width).tobytes() for r in rows], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids, ids, pa.nulls(len(rows), counts_type)], ["doc_id", "ids", "counts"]
+                )
+        if id_type is not None:
+            tokens = np.flatnonzero(met)
+            counts = pa.MapArray.from_arrays([0, len(tokens)], pa.array(tokens), pa.array(met[tokens]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(1, id_type), pa.nulls(1, pa.binary()), counts], ["doc_id", "ids", "counts"]
+            )
 
-    found = map_batches(word_counts(docs), run, "token long, n long")
-    return found.groupBy("token").agg(F.sum("n").alias("n"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.encode(text_of(), "utf-8").alias("text"))
+    return map_batches(texts, run, f"doc_id {kind}, ids binary, counts map<long, long>")
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_token: int) -> None:
@@ -74,27 +91,31 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_token: int
 
     Texts are encoded without added special tokens and end with ``end_token``.
     Null counts as empty: such a document holds the end token only.  Rows with one
-    id stand next to each other in the order of their texts; null ids come first.
+    id stand next to each other in the order of their tokens; null ids come first.
+
+    Texts are encoded where they are read, once; only their ids are sorted.
     """
     spark = docs.sparkSession
-    counts = token_frequencies(docs, tokenizer_file).orderBy(F.desc("n"), "token")
+    width = "<u2" if max(id_limit(tokenizer_file), end_token + 1) <= 1 << 16 else "<u4"
+    encoded = stored(encode_once(docs, tokenizer_file, end_token, width))
+    met = encoded.where("counts IS NOT NULL").select(F.explode("counts").alias("token", "n"))
+    counts = met.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token")
     by_rank = [r["token"] for r in counts.collect()]  # at most one row for each vocabulary entry
-    by_rank = list(dict.fromkeys([end_token, *by_rank]))
+    by_rank = by_rank or [end_token]
     book = list(enumerate(by_rank))
     spark.createDataFrame(book, "rank long, token long").coalesce(1).write.parquet(f"{path}/ranks")
     ranks = np.zeros(max(by_rank) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_token], np.uint32)
         for batch in batches:
-            for ids, texts in slices(batch):
-                rows = [np.r_[t, end] for t in word_tokens(tokenizer_file).encode(texts)]
-                packed = [pack(ranks[r]) for r in rows]
+            for doc_ids, rows in slices(batch):
+                numbers = [ranks[np.frombuffer(r, width)] for r in rows]
+                packed = [pack(n) for n in numbers]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids,
-                        pa.array([len(r) for r in rows], pa.int64()),
+                        doc_ids,
+                        pa.array([len(n) for n in numbers], pa.int64()),
                         pa.array([c for c, _ in packed], pa.binary()),
                         pa.array([d for _, d in packed], pa.binary()),
                     ],
@@ -102,8 +123,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_token: int
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.encode(text_of(), "utf-8").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    rows = encoded.where("ids IS NOT NULL").select("doc_id", "ids")
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     coded = map_batches(
         ordered, run, f"doc_id {kind}, n_tokens long, control binary, data binary"
     )

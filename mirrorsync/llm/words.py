@@ -55,6 +55,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(words()).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
+@lru_cache(maxsize=2)
+def id_limit(path: str) -> int:
+    """One more than the highest token id."""
+    return 1 + max(tokenizer(path).get_vocab().values())
+
+
 def ids_of_words(path: str, batch: Sequence[str]) -> list[np.ndarray]:
     found = tokenizer(path).encode_batch_fast(list(batch), add_special_tokens=False)
     return [np.array(e.ids, np.uint32) for e in found]
