@@ -6,11 +6,14 @@ of a title has the highest revid (null last), then the lowest replica_rank,
 then the lowest version_id.  The default version is the one at the lowest
 replica_rank (then lowest version_id).  A title has one version per replica
 at most, so per-title groups are small and bounded.
+
+Decisions are made on keys, revids and aliases; HTML is read only for the
+versions whose content is returned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorsync.functions.aliases import normalize_aliases
@@ -20,6 +23,32 @@ VERSION_KEY = ["site", "title", "version_id"]
 TITLE_KEY = ["site", "title"]
 
 
+def _lowest_copy(*content: str) -> Column:
+    """The copy of a version to take: lowest rank, then highest revid (null last).
+
+    Copies that tie there are equal in practice; smaller aliases, then ``content``,
+    settle the rest, so that the choice never depends on row order.
+    """
+    revid = F.col("revid")
+    return F.min(
+        F.struct("replica_rank", revid.isNull().alias("no_revid"), (-revid).alias("neg_revid"), "aliases", *content)
+    )
+
+
+def _versions(rows: DataFrame, *content: str) -> DataFrame:
+    found = rows.groupBy(*VERSION_KEY).agg(
+        _lowest_copy(*content).alias("v"), F.count(F.lit(1)).alias("n_replicas")
+    )
+    return found.select(
+        *VERSION_KEY,
+        "v.replica_rank",
+        (-F.col("v.neg_revid")).alias("revid"),
+        *[f"v.{c}" for c in content],
+        "v.aliases",
+        "n_replicas",
+    )
+
+
 def union_replicas(*replicas: DataFrame) -> DataFrame:
     """One row per distinct version, taken from its lowest-ranked replica.
 
@@ -30,28 +59,12 @@ def union_replicas(*replicas: DataFrame) -> DataFrame:
     rows = replicas[0]
     for other in replicas[1:]:
         rows = rows.unionByName(other)
-    best = rows.groupBy(*VERSION_KEY).agg(
-        F.min_by(F.struct("replica_rank", "revid", "html", "aliases"), _copy_order()).alias("v"),
-        F.count(F.lit(1)).alias("n_replicas"),
-    )
-    return best.select(
-        *VERSION_KEY,
-        F.col("v.replica_rank").alias("replica_rank"),
-        F.col("v.revid").alias("revid"),
-        F.col("v.html").alias("html"),
-        F.col("v.aliases").alias("aliases"),
-        "n_replicas",
-    )
+    return _versions(rows, "html")
 
 
-def _copy_order():
-    """Which row of a version to take: lowest rank; a copy with a revid first."""
-    return F.struct(
-        F.col("replica_rank"),
-        F.col("revid").isNull(),
-        -F.col("revid"),
-        F.col("html"),
-    )
+def distinct_versions(versions: DataFrame) -> DataFrame:
+    """:func:`union_replicas` without the HTML, which is then never read."""
+    return _versions(versions)
 
 
 def _winner_order():
@@ -74,9 +87,7 @@ def title_summary(versions: DataFrame) -> DataFrame:
     return norm.groupBy(*TITLE_KEY).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.count_distinct("revid").alias("n_revids"),
-        F.min_by(F.struct("version_id", "revid", "html", "replica_rank"), _winner_order()).alias(
-            "winner"
-        ),
+        F.min_by(F.struct("version_id", "revid"), _winner_order()).alias("winner"),
         F.min_by(F.struct("version_id", "aliases"), _default_order()).alias("default"),
         F.array_distinct(F.flatten(F.collect_list("aliases"))).alias("all_aliases"),
     ).withColumn("all_aliases", F.array_sort("all_aliases"))
@@ -84,7 +95,7 @@ def title_summary(versions: DataFrame) -> DataFrame:
 
 def find_conflicts(versions: DataFrame) -> DataFrame:
     """Titles with two or more distinct versions, even with equal revids."""
-    distinct = union_replicas(versions)
+    distinct = distinct_versions(versions)
     counts = distinct.groupBy(*TITLE_KEY).agg(
         F.count(F.lit(1)).alias("n_versions"), F.count_distinct("revid").alias("n_revids")
     )
@@ -93,7 +104,7 @@ def find_conflicts(versions: DataFrame) -> DataFrame:
 
 def rank_versions(versions: DataFrame) -> DataFrame:
     """Every distinct version marked 'keep' (the winner) or 'discard'."""
-    distinct = union_replicas(versions)
+    distinct = distinct_versions(versions)
     winners = distinct.groupBy(*TITLE_KEY).agg(
         F.min_by("version_id", _winner_order()).alias("winner_id")
     )
@@ -112,7 +123,7 @@ def discarded_versions(versions: DataFrame) -> DataFrame:
     carried: the list says what goes, and the winner's content is in the
     clean corpus.
     """
-    distinct = union_replicas(versions)
+    distinct = distinct_versions(versions)
     winners = distinct.groupBy(*TITLE_KEY).agg(
         F.min_by(F.struct("version_id", "revid"), _winner_order()).alias("w")
     )
@@ -129,14 +140,17 @@ def discarded_versions(versions: DataFrame) -> DataFrame:
 
 def union_conflict_aliases(versions: DataFrame) -> DataFrame:
     """Alias union of every conflicted title (bare aliases are not pruned here)."""
-    summary = title_summary(union_replicas(versions)).where("n_versions > 1")
+    summary = title_summary(distinct_versions(versions)).where("n_versions > 1")
     return summary.select(*TITLE_KEY, F.col("all_aliases").alias("aliases"))
 
 
 def conflict_report(versions: DataFrame) -> DataFrame:
     """Per conflicted title: extra versions and revids, aliases gained, default win."""
-    summary = title_summary(union_replicas(versions)).where("n_versions > 1")
-    return summary.select(
+    return _report(title_summary(distinct_versions(versions)))
+
+
+def _report(summary: DataFrame) -> DataFrame:
+    return summary.where("n_versions > 1").select(
         *TITLE_KEY,
         (F.col("n_versions") - 1).alias("extra_versions"),
         F.greatest(F.col("n_revids") - 1, F.lit(0)).cast("long").alias("extra_revids"),
@@ -145,36 +159,40 @@ def conflict_report(versions: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(versions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Resolve replica conflicts.
+def reconcile(
+    versions: DataFrame, start: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Resolve replica conflicts, of titles from ``start`` on if it is given.
 
     Returns (clean, discarded, report): one clean row per title with the
     winner's content and the union of all versions' aliases; the versions that
     lost; and the per-title conflict report.  Unconflicted titles pass through
     with ``discarded`` 0.
     """
-    distinct = union_replicas(versions)
+    if start is not None:
+        versions = versions.where(F.col("title") >= start)
+    distinct = distinct_versions(versions)
     summary = title_summary(distinct)
-    clean = summary.select(
+    winners = summary.select(
         *TITLE_KEY,
         F.col("winner.version_id").alias("version_id"),
-        F.col("winner.revid").alias("revid"),
-        F.col("winner.html").alias("html"),
-        F.col("all_aliases").alias("aliases"),
-        "n_versions",
-        (F.col("n_versions") - 1).alias("discarded"),
+        F.struct("winner.revid", "all_aliases", "n_versions").alias("title_facts"),
     )
-    lost = distinct.join(
-        summary.select(*TITLE_KEY, F.col("winner.version_id").alias("_winner")), TITLE_KEY
-    ).where(F.col("version_id") != F.col("_winner")).drop("_winner")
-    report = summary.where("n_versions > 1").select(
-        *TITLE_KEY,
-        (F.col("n_versions") - 1).alias("extra_versions"),
-        F.greatest(F.col("n_revids") - 1, F.lit(0)).cast("long").alias("extra_revids"),
-        (F.size("all_aliases") - F.size("default.aliases")).cast("long").alias("aliases_gained"),
-        (F.col("winner.version_id") == F.col("default.version_id")).alias("won_by_default"),
+    # Grouping by the join's keys keeps the winners' HTML where the join put it.
+    copies = versions.join(winners, VERSION_KEY)
+    clean = copies.groupBy(*VERSION_KEY).agg(
+        _lowest_copy("html").alias("v"), F.any_value("title_facts").alias("t")
+    ).select(
+        *VERSION_KEY,
+        "t.revid",
+        "v.html",
+        F.col("t.all_aliases").alias("aliases"),
+        "t.n_versions",
+        (F.col("t.n_versions") - 1).alias("discarded"),
     )
-    return clean, lost, report
+    losers = distinct.select(*VERSION_KEY).join(winners, VERSION_KEY, "left_anti")
+    lost = union_replicas(versions.join(losers, VERSION_KEY, "left_semi"))
+    return clean, lost, _report(summary)
 
 
 def reconcile_replicas(versions: DataFrame) -> DataFrame:
@@ -182,9 +200,12 @@ def reconcile_replicas(versions: DataFrame) -> DataFrame:
     return reconcile(versions)[0]
 
 
-def write_reconciled(versions: DataFrame, out: str) -> dict[str, str]:
-    """Write the clean corpus, the discarded versions and the report under ``out``."""
-    clean, lost, report = reconcile(versions)
+def write_reconciled(versions: DataFrame, out: str, start: str | None = None) -> dict[str, str]:
+    """Write the clean corpus, the discarded versions and the report under ``out``.
+
+    ``start`` is the first title to reconcile, to go on after an earlier run.
+    """
+    clean, lost, report = reconcile(versions, start)
     paths = {
         "clean": f"{out}/clean",
         "discarded": f"{out}/discarded",
