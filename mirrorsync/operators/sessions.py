@@ -185,17 +185,36 @@ def latest_listing_sessions(sessions: DataFrame) -> DataFrame:
     return best.select("site", F.col("s.session_id").alias("session_id"))
 
 
+def resumed_sessions(sessions: DataFrame, session_id: str | None = None) -> DataFrame:
+    """The sessions to resume: the named one, or each site's latest listing session."""
+    if session_id is not None:
+        return sessions.where(F.col("session_id") == session_id)
+    latest = latest_listing_sessions(sessions).select("session_id")
+    return sessions.join(latest, "session_id", "left_semi")
+
+
 def resume_requests(
-    sessions: DataFrame, outcomes: DataFrame, source_pages: DataFrame
+    sessions: DataFrame,
+    outcomes: DataFrame,
+    source_pages: DataFrame,
+    session_id: str | None = None,
+    start: str | None = None,
+    descending: bool | None = None,
 ) -> DataFrame:
-    """Titles left for each site's latest listing session: site, title, session_id.
+    """Titles left for the :func:`resumed_sessions`: site, title, session_id.
+
+    They go on from the last committed title, or from ``start``, in the
+    session's direction unless ``descending`` says otherwise.
 
     The resume point table has one row per site.  When its measured size is
     within :data:`MAX_BROADCAST_POINTS` it is broadcast into the range join
     with the listing, so the listing is never shuffled for it.
     """
-    latest = latest_listing_sessions(sessions).select("session_id")
-    chosen = sessions.join(latest, "session_id", "left_semi")
+    chosen = resumed_sessions(sessions, session_id)
     points = resume_points(chosen, outcomes).withColumnRenamed("namespace", "_ns")
+    if start is not None:
+        points = points.withColumn("last_title", F.lit(start))
+    if descending is not None:
+        points = points.withColumn("descending", F.lit(descending))
     rows = pages_from(source_pages, broadcast_if_small(points, MAX_BROADCAST_POINTS))
     return rows.select("site", "title", "session_id").distinct()

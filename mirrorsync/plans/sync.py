@@ -29,6 +29,7 @@ adaptive execution broadcasts when it is small.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -48,6 +49,7 @@ from mirrorsync.sources.renders import latest_renders, parse_renders
 from mirrorsync.sources.tables import write_by_site
 
 KEY = ["site", "title"]
+REVISION = [*KEY, "revid"]
 OUTCOME_COLUMNS = [
     "site",
     "title",
@@ -71,13 +73,25 @@ class SyncInputs:
     listing and edges (see :func:`with_closure`).  Syncs that share one
     listing, such as the micro-batches of a stream, then walk the redirect
     graph once instead of once per sync.
+
+    ``renders`` may hold the landed renders with their fields as columns, as
+    :func:`~mirrorsync.plans.writers.write_render_ingest` stores them.  A sync then
+    reads three narrow columns to learn which revisions have a render;
+    without them it parses every response of ``render_log``.
     """
 
     source_pages: DataFrame
     redirect_edges: DataFrame
     articles: DataFrame
-    render_log: DataFrame
+    render_log: DataFrame | None = None
     closure: DataFrame | None = None
+    renders: DataFrame | None = None
+
+    def typed_renders(self) -> DataFrame:
+        """The landed renders with their fields as columns."""
+        if self.renders is not None:
+            return self.renders
+        return parse_renders(self.render_log, with_payload=True)
 
 
 def with_closure(inputs: SyncInputs, max_hops: int = MAX_HOPS) -> SyncInputs:
@@ -88,17 +102,55 @@ def with_closure(inputs: SyncInputs, max_hops: int = MAX_HOPS) -> SyncInputs:
     return replace(inputs, closure=redirect_closure(nodes, max_hops))
 
 
+def with_renders(inputs: SyncInputs) -> SyncInputs:
+    """``inputs`` with its render log parsed once, into a table in the checkpoint folder."""
+    if inputs.renders is not None:
+        return inputs
+    spark = inputs.render_log.sparkSession
+    path = f"{checkpoint_dir(spark)}/renders/{uuid.uuid4().hex}"
+    inputs.typed_renders().write.parquet(path)
+    return replace(inputs, renders=spark.read.parquet(path))
+
+
 @dataclass
 class SyncResult:
-    """Lazy outputs of one sync run."""
+    """Outputs of one sync run, lazy until :func:`settled`."""
 
-    outcomes: DataFrame  # one row per request, OUTCOME_COLUMNS
+    outcomes: DataFrame  # one row per request, OUTCOME_COLUMNS and the redirect path
     targets: DataFrame  # one row per distinct final page reached
-    manifest: DataFrame  # page revisions to render: site, title, revid
-    renders: DataFrame  # chosen render per (site, title, revid)
-    incoming_aliases: DataFrame  # site, title, aliases
     inputs: SyncInputs
 
+    @property
+    def manifest(self) -> DataFrame:
+        """Page revisions to render: site, title, revid."""
+        return self.targets.where(~F.col("current")).select(
+            "site", F.col("target").alias("title"), F.col("source_revid").alias("revid")
+        )
+
+    @property
+    def incoming_aliases(self) -> DataFrame:
+        """Aliases that the resolved redirects bring: site, title, aliases."""
+        flat = self.outcomes.where(F.col("path").isNotNull()).select(
+            "site", "target", F.explode("path").alias("a")
+        )
+        found = flat.groupBy("site", "target").agg(F.collect_set("a").alias("aliases"))
+        return found.select(
+            "site",
+            F.col("target").alias("title"),
+            normalize_aliases(F.col("aliases")).alias("aliases"),
+        )
+
+
+def settled(result: SyncResult) -> SyncResult:
+    """``result`` with its decisions made once, for runs that write several outputs.
+
+    Only keys and revids are checkpointed; content is still read where it is used.
+    """
+    checkpoint_dir(result.outcomes.sparkSession)
+    return replace(
+        result, targets=result.targets.checkpoint(), outcomes=result.outcomes.checkpoint()
+    )
+
 
 def _routes(
     requests: DataFrame, inputs: SyncInputs, nodes: DataFrame, max_hops: int
@@ -139,23 +191,15 @@ def _routes(
     )
 
 
-def _usable_renders(render_log: DataFrame) -> DataFrame:
-    return latest_renders(parse_renders(render_log, with_payload=True))
-
-
-def renders_for(render_log: DataFrame, wanted: DataFrame) -> DataFrame:
+def renders_for(renders: DataFrame, wanted: DataFrame) -> DataFrame:
     """The chosen render of each wanted page revision (site, title, revid).
 
     Render rows are narrowed to the wanted revisions before the latest one is
-    chosen, so only their HTML reaches the aggregation.  The join is on the
-    aggregation's own keys, so the aggregation reuses its partitioning, and
-    adaptive execution broadcasts the wanted keys when they measure small.
+    chosen.  If ``wanted`` is marked for broadcast, other renders' HTML
+    stays in the tasks that read it; otherwise the join shuffles it, on the
+    aggregation's own keys.
     """
-    keys = wanted.select("site", "title", "revid").distinct()
-    rows = parse_renders(render_log, with_payload=True).join(
-        keys, ["site", "title", "revid"], "left_semi"
-    )
-    return latest_renders(rows)
+    return latest_renders(renders.join(wanted, REVISION, "left_semi"))
 
 
 def plan_sync(
@@ -175,13 +219,13 @@ def plan_sync(
         F.col("revid").alias("stored_revid"),
         F.lit(True).alias("is_stored"),
     )
-    renders = _usable_renders(inputs.render_log)
-    have_render = renders.select(
+    # Only keys: with typed renders no JSON is parsed and no HTML is read here.
+    have_render = inputs.typed_renders().select(
         "site",
         F.col("title").alias("target"),
         F.col("revid").alias("source_revid"),
         F.lit(True).alias("has_render"),
-    )
+    ).distinct()
     # One row per final page: lookups happen once per page, however many
     # requests (e.g. redirects to a hot page) lead to it.
     targets = (
@@ -225,23 +269,7 @@ def plan_sync(
         "source_revid",
         "path",
     )
-    manifest = targets.where(~F.col("current")).select(
-        "site", F.col("target").alias("title"), F.col("source_revid").alias("revid")
-    )
-    flat = outcomes.where(F.col("path").isNotNull()).select(
-        "site", "target", F.explode("path").alias("a")
-    )
-    incoming = flat.groupBy("site", "target").agg(F.collect_set("a").alias("aliases")).select(
-        "site", F.col("target").alias("title"), normalize_aliases(F.col("aliases")).alias("aliases")
-    )
-    return SyncResult(
-        outcomes=outcomes,
-        targets=targets,
-        manifest=manifest,
-        renders=renders,
-        incoming_aliases=incoming,
-        inputs=inputs,
-    )
+    return SyncResult(outcomes=outcomes, targets=targets, inputs=inputs)
 
 
 def outcomes_of(result: SyncResult) -> DataFrame:
@@ -250,7 +278,7 @@ def outcomes_of(result: SyncResult) -> DataFrame:
 
 def attach_renders(result: SyncResult) -> DataFrame:
     """Manifest rows with the chosen render's HTML, or has_render false."""
-    chosen = renders_for(result.inputs.render_log, result.manifest).select(
+    chosen = renders_for(result.inputs.typed_renders(), result.manifest).select(
         *KEY, "revid", F.lit(True).alias("_found"), "html"
     )
     joined = result.manifest.join(chosen, ["site", "title", "revid"], "left")
@@ -286,9 +314,11 @@ def _content_changes(result: SyncResult) -> DataFrame:
     written = result.targets.where(~F.col("current") & F.col("has_render")).select(
         "site", F.col("target").alias("title"), "source_revid", "is_stored"
     )
-    wanted = written.select(*KEY, F.col("source_revid").alias("revid"))
+    wanted = broadcast_if_small(
+        written.select(*KEY, F.col("source_revid").alias("revid")), BROADCAST_KEY_LIMIT
+    )
     content = written.join(
-        renders_for(result.inputs.render_log, wanted).select(
+        renders_for(result.inputs.typed_renders(), wanted).select(
             *KEY,
             F.col("revid").alias("source_revid"),
             F.col("html").alias("_html"),
@@ -402,7 +432,7 @@ def overlay_deltas(base: DataFrame, deltas: DataFrame) -> DataFrame:
 
 def upsert_articles(result: SyncResult) -> DataFrame:
     """The next corpus as (site, title, revid, html, aliases)."""
-    return next_corpus(result).select(*KEY, "revid", "html", "aliases")
+    return next_corpus(settled(result)).select(*KEY, "revid", "html", "aliases")
 
 
 def write_sync(
@@ -411,6 +441,7 @@ def write_sync(
     session: str | DataFrame,
     processed_at: datetime,
     outcomes_path: str | None = None,
+    delete_not_found: bool = False,
 ) -> dict[str, str]:
     """Write one sync run: next corpus, fetch manifest, outcomes and counters.
 
@@ -421,6 +452,9 @@ def write_sync(
     request's session.  Per-session counters are then recomputed from all
     outcomes there.  The corpus is written before the outcomes, so committed
     progress never runs ahead of the data.
+
+    With ``delete_not_found``, stored articles that were requested but are gone
+    from the listing leave the corpus, and their keys go to ``out/deleted``.
     """
     paths = {
         "corpus": f"{out}/corpus",
@@ -428,7 +462,15 @@ def write_sync(
         "outcomes": outcomes_path or f"{out}/outcomes",
         "counters": f"{out}/counters",
     }
-    write_by_site(next_corpus(result, stored_at=processed_at), paths["corpus"])
+    result = settled(result)
+    corpus = next_corpus(result, stored_at=processed_at)
+    if delete_not_found:
+        paths["deleted"] = f"{out}/deleted"
+        gone = key_side(result.outcomes.where("outcome = 'not_found'"))
+        corpus = keyed_filter(corpus, gone, "left_anti")
+        deleted = keyed_filter(result.inputs.articles.select(*KEY, "revid"), gone, "left_semi")
+        deleted.write.mode("errorifexists").parquet(paths["deleted"])
+    write_by_site(corpus, paths["corpus"])
     result.manifest.write.mode("errorifexists").parquet(paths["manifest"])
     outcomes = outcomes_of(result)
     if isinstance(session, str):
@@ -447,6 +489,17 @@ def write_sync(
 # Request builders -----------------------------------------------------------
 
 
-def listing_requests(source_pages: DataFrame, namespace: int = 0) -> DataFrame:
-    """Every distinct title of one namespace of the listing."""
-    return source_pages.where(F.col("namespace") == namespace).select(*KEY).distinct()
+def listing_requests(
+    source_pages: DataFrame,
+    namespace: int = 0,
+    start: str | None = None,
+    descending: bool = False,
+) -> DataFrame:
+    """Every distinct title of one namespace of the listing.
+
+    With ``start``, only titles from there on: up to it if ``descending``.
+    """
+    pages = source_pages.where(F.col("namespace") == namespace)
+    if start is not None:
+        pages = pages.where(F.col("title") <= start if descending else F.col("title") >= start)
+    return pages.select(*KEY).distinct()

@@ -8,6 +8,7 @@ marker and can simply be run again.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -55,9 +56,13 @@ def write_import_dump(doc_dump: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
-def write_siteinfo(siteinfo_log: DataFrame, out: str) -> dict[str, object]:
+def write_siteinfo(
+    siteinfo_log: DataFrame, out: str, stored: DataFrame | None = None
+) -> dict[str, object]:
     """Write the folded site-info table and the skipped responses.
 
+    ``stored`` is the table that an earlier run wrote: its sections stay unless
+    the log holds newer ones, so responses already applied may be archived.
     Returns the paths and the number of responses skipped because they did
     not parse or held no ``query`` object.
     """
@@ -65,7 +70,10 @@ def write_siteinfo(siteinfo_log: DataFrame, out: str) -> dict[str, object]:
         "siteinfo": f"{out}/siteinfo",
         "rejects": f"{out}/rejects",
     }
-    si.siteinfo_refresh(siteinfo_log).write.mode("errorifexists").parquet(paths["siteinfo"])
+    current = si.siteinfo_refresh(siteinfo_log)
+    if stored is not None:
+        current = si.upsert_siteinfo(stored, current)
+    current.write.mode("errorifexists").parquet(paths["siteinfo"])
     rejects = si.siteinfo_rejects(siteinfo_log)
     rejects.write.mode("errorifexists").parquet(paths["rejects"])
     spark = siteinfo_log.sparkSession
@@ -80,14 +88,56 @@ def write_html_export(articles: DataFrame, out: str) -> str:
     return path
 
 
+def write_listing_sync(
+    sessions: DataFrame,
+    site: str,
+    address: str,
+    inputs: sy.SyncInputs,
+    out: str,
+    outcomes_path: str,
+    processed_at: datetime,
+    namespace: int = 0,
+    start: str | None = None,
+    descending: bool = False,
+) -> dict[str, str]:
+    """Sync one site's listing in a new session that :func:`write_resumed_sync` can resume.
+
+    ``start`` is the first title to sync, in the given direction.  Outcomes are
+    appended to the log at ``outcomes_path``, and the sessions table is
+    written to ``out/sessions`` with the new session in it.
+    """
+    spark = sessions.sparkSession
+    session = {
+        "session_id": uuid.uuid4().hex,
+        "site": site,
+        "address": address,
+        "descending": descending,
+        "namespace": namespace,
+        "mode": "listing",
+        "created_at": processed_at,
+        "resumed_at": None,
+    }
+    pages = inputs.source_pages.where(F.col("site") == site)
+    requests = sy.listing_requests(pages, namespace, start, descending)
+    result = sy.plan_sync(requests, inputs)
+    paths = sy.write_sync(result, out, session["session_id"], processed_at, outcomes_path)
+    paths["sessions"] = f"{out}/sessions"
+    added = spark.createDataFrame([session], sessions.schema)
+    sessions.unionByName(added).write.mode("errorifexists").parquet(paths["sessions"])
+    return paths
+
+
 def write_resumed_sync(
     sessions: DataFrame,
     outcomes_path: str,
     inputs: sy.SyncInputs,
     out: str,
     processed_at: datetime,
+    session_id: str | None = None,
+    start: str | None = None,
+    descending: bool | None = None,
 ) -> dict[str, str]:
-    """Resume each site's latest listing session and write its results.
+    """Resume each site's latest listing session, or the named one, and write its results.
 
     ``outcomes_path`` is the outcome log that earlier runs wrote: it says where
     each session stopped, and this run's outcomes are appended to it under the
@@ -95,12 +145,15 @@ def write_resumed_sync(
     the counters cover all runs of a session.  The next corpus and
     fetch manifest are written, and the sessions table is rewritten to
     ``out/sessions`` with ``resumed_at`` set for the resumed sessions.
+    ``start`` and ``descending`` override where and in which direction they go on.
     """
     outcomes = sessions.sparkSession.read.parquet(outcomes_path)
-    requests = ss.resume_requests(sessions, outcomes, inputs.source_pages)
+    requests = ss.resume_requests(
+        sessions, outcomes, inputs.source_pages, session_id, start, descending
+    )
     result = sy.plan_sync(requests.select("site", "title"), inputs)
     paths = sy.write_sync(result, out, requests, processed_at, outcomes_path)
-    resumed = ss.latest_listing_sessions(sessions).select(
+    resumed = ss.resumed_sessions(sessions, session_id).select(
         "session_id", F.lit(True).alias("_resumed")
     )
     updated = sessions.join(resumed, "session_id", "left").withColumn(

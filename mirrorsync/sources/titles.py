@@ -20,25 +20,37 @@ def read_titles(title_requests: DataFrame) -> DataFrame:
     )
 
 
-def read_title_files(spark: SparkSession, site: str, paths: list[str]) -> DataFrame:
-    """Read plain title list files (one title per line) for one site.
+def read_title_items(spark: SparkSession, site: str, items: list[str]) -> DataFrame:
+    """Titles given one by one, and title list files given as ``@path``, for one site.
 
-    Spark's text source always decodes UTF-8, whatever the machine's locale.
-    Gives the columns of the ``title_requests`` table so the rest of the
-    pipeline is shared; :func:`read_titles` then strips and drops blank
-    lines.  ``request_id`` is unique but not consecutive, and ``line_no`` is
-    left null: numbering lines would need one task per file.
+    A file holds one title per line; Spark's text source always decodes UTF-8,
+    whatever the machine's locale.  Gives the columns of the ``title_requests``
+    table so the rest of the pipeline is shared; :func:`read_titles` then
+    strips and drops blank lines.  ``request_id`` is unique but not consecutive,
+    and ``line_no`` is left null: numbering lines would need one task per file.
+    ``list_name`` is null for titles given one by one.
     """
-    raw = spark.read.text(paths)
-    return raw.select(
+    titles = [(item, None) for item in items if not item.startswith("@")]
+    lines = spark.createDataFrame(titles, "line string, list_name string")
+    files = [item[1:] for item in items if item.startswith("@")]
+    if files:
+        name = F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1)
+        read = spark.read.text(files).select(F.col("value").alias("line"), name.alias("list_name"))
+        lines = lines.unionByName(read)
+    return lines.select(
         F.monotonically_increasing_id().alias("request_id"),
         F.lit(site).alias("site"),
-        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("list_name"),
+        "list_name",
         F.lit(None).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
+        "line",
     )
 
 
+def read_title_files(spark: SparkSession, site: str, paths: list[str]) -> DataFrame:
+    """The lines of plain title list files; see :func:`read_title_items`."""
+    return read_title_items(spark, site, [f"@{path}" for path in paths])
+
+
 def requested_titles(title_requests: DataFrame) -> DataFrame:
     """Distinct (site, title) requested by the title lists."""
     return read_titles(title_requests).select("site", "title").distinct()

@@ -246,9 +246,9 @@ def run_change_stream_sync(
     batch skips whatever it already committed.
     """
     stream = feed_stream(spark, feed_path, max_files_per_trigger)
-    # The listing is fixed for the run, so its redirects are walked once here
-    # (checkpointed) and every batch only joins its requests to the result.
-    inputs = sy.with_closure(inputs)
+    # The listing and the renders are fixed for the run, so redirects are
+    # walked and responses parsed once here, and every batch joins its requests to the results.
+    inputs = sy.with_renders(sy.with_closure(inputs))
 
     def sync_batch(batch: DataFrame, batch_id: int) -> None:
         if _committed_attempt(spark, _batch_dir(f"{folder}/outcomes", batch_id)):
@@ -256,7 +256,7 @@ def run_change_stream_sync(
         corpus = current_corpus(spark, inputs.articles, folder, before_batch=batch_id)
         requests = ch.nominated_titles(batch, corpus, namespace).select("site", "title")
         step = replace(inputs, articles=corpus)
-        result = sy.plan_sync(requests, step)
+        result = sy.settled(sy.plan_sync(requests, step))
         write_batch_output(spark, sy.changed_articles(result), f"{folder}/deltas", batch_id)
         write_batch_output(spark, sy.outcomes_of(result), f"{folder}/outcomes", batch_id)
 

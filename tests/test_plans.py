@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import inspect
 import os
+from dataclasses import replace
 
 import pytest
 
 from mirrorsync import jobs
+from mirrorsync.plans import sync as sy
+from mirrorsync.plans.writers import write_render_ingest
+from mirrorsync.sources.tables import Tables
 
 JOBS = sorted(
     name
@@ -57,6 +61,30 @@ def test_full_sync_outcomes_read_no_html_from_the_corpus(spark, smallest):
     assert all("html" not in line for line in scans), scans
 
 
+def test_sync_with_typed_renders_parses_no_json_and_reads_no_html(spark, smallest, scratch):
+    t = Tables(spark, smallest)
+    paths = write_render_ingest(t.render_log, f"{scratch}/ingest")
+    inputs = sy.SyncInputs(t.source_pages, t.redirect_edges, t.articles, t.render_log)
+    typed = replace(inputs, renders=spark.read.parquet(paths["renders"]))
+    requests = sy.listing_requests(t.source_pages)
+    outcomes = sy.outcomes_of(sy.plan_sync(requests, typed))
+    plan = _plan(outcomes)
+    assert "parse_json" not in plan.lower() and "html" not in plan, plan
+    want = sy.outcomes_of(sy.plan_sync(requests, inputs))
+    assert sorted(map(repr, outcomes.collect())) == sorted(map(repr, want.collect()))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["find_conflicts", "rank_versions", "discarded_versions", "conflict_report", "union_conflict_aliases"],
+)
+def test_replica_decisions_read_no_html(spark, smallest, name):
+    plan = _plan(getattr(jobs, name)(spark, smallest))
+    scans = [line for line in plan.splitlines() if "article_versions.parquet" in line]
+    assert scans
+    assert all("html" not in line for line in scans), scans
+
+
 def test_corpus_rewrite_keeps_untouched_html_in_place(spark, smallest):
     # The changed keys are few here, so untouched articles must be filtered
     # against broadcast keys rather than shuffled with their HTML.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from mirrorsync.operators import sessions as ss
 from mirrorsync.plans import sync as sy
 from mirrorsync.plans import writers as wr
 from mirrorsync.sources.tables import Tables
-from mirrorsync.sources.titles import requested_titles
+from mirrorsync.sources.titles import read_title_items, read_titles, requested_titles
 
 WHEN = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
@@ -110,6 +111,48 @@ def test_two_resumes_in_a_row_grow_one_log(spark, sf001, scratch):
     assert left <= len(latest)
 
 
+def test_a_new_session_is_recorded_and_resumed_by_name(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    site = t.source_pages.groupBy("site").count().orderBy(F.desc("count"), "site").first()["site"]
+    titles = sorted(
+        r["title"] for r in sy.listing_requests(t.source_pages.where(F.col("site") == site)).collect()
+    )
+    middle = titles[len(titles) // 2]
+    log = f"{scratch}/log"
+    first = wr.write_listing_sync(
+        t.sync_sessions, site, "http://wiki.test", _inputs(t), f"{scratch}/new", log, WHEN, start=middle, descending=True
+    )
+    done = spark.read.parquet(log)
+    assert sorted(r["title"] for r in done.collect()) == [x for x in titles if x <= middle]
+    sessions = spark.read.parquet(first["sessions"])
+    (session,) = sessions.join(t.sync_sessions, "session_id", "left_anti").collect()
+    assert (session["site"], session["mode"], session["descending"]) == (site, "listing", True)
+    assert [r["session_id"] for r in done.select("session_id").distinct().collect()] == [session["session_id"]]
+
+    wr.write_resumed_sync(
+        sessions, log, _inputs(t), f"{scratch}/rest", WHEN, session["session_id"], start=middle, descending=False
+    )
+    counted = spark.read.parquet(f"{scratch}/rest/counters").collect()
+    assert [r["session_id"] for r in counted] == [session["session_id"]]
+    assert {r["title"] for r in spark.read.parquet(log).collect()} == set(titles)
+
+
+def test_a_sync_deletes_requested_titles_that_are_gone(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    stored = t.articles.select("site", "title").orderBy("site", "title").limit(3).collect()
+    gone, unasked = stored[0], stored[1]
+    missing = F.struct("site", "title").isin([F.struct(F.lit(r["site"]), F.lit(r["title"])) for r in (gone, unasked)])
+    inputs = replace(_inputs(t), source_pages=t.source_pages.where(~missing))
+    requests = spark.createDataFrame([tuple(gone), tuple(stored[2])], "site string, title string")
+    paths = sy.write_sync(
+        sy.plan_sync(requests, inputs), f"{scratch}/gone", "s1", WHEN, delete_not_found=True
+    )
+    keys = {(r["site"], r["title"]) for r in spark.read.parquet(paths["corpus"]).collect()}
+    assert tuple(gone) not in keys and tuple(unasked) in keys
+    deleted = spark.read.parquet(paths["deleted"]).collect()
+    assert [(r["site"], r["title"]) for r in deleted] == [tuple(gone)]
+
+
 def test_delete_not_found_writes_corpus_and_deleted_keys(spark, sf001, scratch):
     t = Tables(spark, sf001)
     requests = requested_titles(t.title_requests)
@@ -120,6 +163,31 @@ def test_delete_not_found_writes_corpus_and_deleted_keys(spark, sf001, scratch):
     assert deleted.join(t.source_pages, ["site", "title"], "left_semi").count() == 0
 
 
+def test_site_info_is_merged_into_the_stored_table(spark, scratch):
+    def log(*responses):
+        rows = [(i, "w", datetime(2024, 1, 1 + i), r) for i, r in enumerate(responses)]
+        return spark.createDataFrame(rows, "fetch_id long, site string, fetched_at timestamp, response string")
+
+    first = wr.write_siteinfo(log('{"query": {"general": {"server": "//w.test"}, "skins": [1]}}'), f"{scratch}/1")
+    stored = spark.read.parquet(first["siteinfo"])
+    second = wr.write_siteinfo(log('{"query": {"skins": [2]}}', "[]"), f"{scratch}/2", stored)
+    (row,) = spark.read.parquet(second["siteinfo"]).collect()
+    assert (row["site"], row["server"], second["skipped"]) == ("w", "http://w.test", 1)
+    assert row["sections"] == {"general": '{"server":"//w.test"}', "skins": "[2]"}
+
+
+def test_titles_and_title_files_are_read_together(spark, scratch):
+    with open(f"{scratch}/list.txt", "w", encoding="utf-8") as out:
+        out.write(" Ärger \n\nZoo\n")
+    items = read_title_items(spark, "w", ["One", f"@{scratch}/list.txt", "Zoo"])
+    rows = read_titles(items).collect()
+    assert sorted((r["title"], r["list_name"] or "") for r in rows) == [
+        ("One", ""), ("Zoo", ""), ("Zoo", "list.txt"), ("Ärger", "list.txt")
+    ]
+    assert len({r["request_id"] for r in rows}) == 4
+    assert read_title_items(spark, "w", []).count() == 0
+
+
 def test_reject_tables_are_written(spark, sf001, scratch):
     t = Tables(spark, sf001)
     renders = wr.write_render_ingest(t.render_log, f"{scratch}/renders")
