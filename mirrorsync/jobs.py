@@ -273,10 +273,15 @@ def approx_daily_changed_titles(spark: SparkSession, base: str) -> DataFrame:
     return ch.approx_daily_changed_titles(_t(spark, base).recent_changes)
 
 
-def pending_refresh_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Titles awaiting refresh, maintained by a stream over the change feed."""
+def pending_refresh_stream(
+    spark: SparkSession, base: str, folder: str | None = None
+) -> DataFrame:
+    """Titles awaiting refresh, maintained by a stream over the change feed.
+
+    With the ``folder`` of an earlier run, only new feed files are read.
+    """
     t = _t(spark, base)
-    return sc.pending_refresh(spark, t.path("recent_changes"), t.articles)
+    return sc.pending_refresh(spark, t.path("recent_changes"), t.articles, folder)
 
 
 # Renders, dumps, site info, sites -----------------------------------------------
@@ -510,7 +515,10 @@ def resumed_sync(spark: SparkSession, base: str) -> DataFrame:
     return outcomes.join(session, ["site", "title"], "left")
 
 
-def change_stream_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Outcomes of applying the change feed to the corpus as a restartable stream."""
+def change_stream_sync(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Outcomes of applying the change feed to the corpus as a restartable stream.
+
+    With the ``folder`` of an earlier run, only new feed files are read.
+    """
     t = _t(spark, base)
-    return sc.change_stream_sync(spark, t.path("recent_changes"), _inputs(t))
+    return sc.change_stream_sync(spark, t.path("recent_changes"), _inputs(t), folder)

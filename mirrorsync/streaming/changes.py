@@ -105,12 +105,19 @@ def write_batch_output(spark: SparkSession, df: DataFrame, parent: str, batch_id
     """Write one micro-batch's rows under ``parent`` unless they are committed already.
 
     Each attempt goes to its own new folder, so a replayed batch never
-    removes or overwrites what an earlier attempt wrote.
+    removes or overwrites what an earlier attempt wrote.  Readers know a
+    committed attempt by its ``_SUCCESS`` marker, so a committer that writes none is an error.
     """
     batch_dir = _batch_dir(parent, batch_id)
     if _committed_attempt(spark, batch_dir) is not None:
         return
-    df.write.parquet(f"{batch_dir}/attempt=a{uuid.uuid4().hex}")
+    attempt = f"{batch_dir}/attempt=a{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    if not _committed(spark, attempt):
+        raise RuntimeError(
+            f"no _SUCCESS marker in {attempt}; set "
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs to true"
+        )
 
 
 def committed_batches(spark: SparkSession, parent: str) -> dict[int, str]:

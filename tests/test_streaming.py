@@ -15,8 +15,10 @@ from collections import Counter
 import duckdb
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from mirrorsync import jobs
 from mirrorsync.plans import sync as sy
 from mirrorsync.reference_sql import reference_sql
 from mirrorsync.sources.tables import Tables
@@ -121,3 +123,22 @@ def test_replayed_sync_batch_leaves_corpus_and_outcomes_unchanged(spark, sf001):
     attempts = os.listdir(f"{local}/outcomes/batch_id={last}")
     assert len([a for a in attempts if a.startswith("attempt=")]) == 2
     assert _snapshot(spark, folder) == before
+
+
+def test_a_job_goes_on_from_its_folder(spark, sf001):
+    folder = sc.new_stream_folder(spark, "pending-refresh-job")
+    first = jobs.pending_refresh_stream(spark, sf001, folder).collect()
+    batches = sc.committed_batches(spark, f"{folder}/updates")
+    again = jobs.pending_refresh_stream(spark, sf001, folder).collect()
+    assert first and sorted(first) == sorted(again)
+    assert sc.committed_batches(spark, f"{folder}/updates") == batches
+
+
+def test_a_batch_without_commit_marker_is_an_error(spark, scratch):
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(setting, "false")
+    try:
+        with pytest.raises(RuntimeError, match="_SUCCESS"):
+            sc.write_batch_output(spark, spark.range(3), f"{scratch}/out", 0)
+    finally:
+        spark.conf.unset(setting)
