@@ -16,17 +16,26 @@ text of no known language, such as noise, fits it best.
 
 from __future__ import annotations
 
+import html
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorsync.llm.common import BROADCAST_ROWS, map_batches, sampled, slices, stored, text_of, without
+from mirrorsync.llm.common import BROADCAST_ROWS, map_batches, sampled, ship_package, slices, stored, text_of, without
 from mirrorsync.session import broadcast_if_small
 
+#: Comments, scripts and styles, up to the end of the page if they are not closed.
+HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*+>|\z)"
+#: A tag; a quoted value may hold a ``>``.
+TAG = r"""(?s)<[a-zA-Z/!?](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
+HTML_LANGUAGE = r"""(?is)<html(?=\s)[^>]*?[\s"':]lang\s*+=\s*+["']?+\s*+([a-z]{2,3})(?![a-z])"""
+HOST = r"^[^:/?#]*+://(?:[^/?#@]*+@)?+([^/?#:]*+)"
+
 UNKNOWN = "und"
 TEMPER = 1 / 3
 BUCKETS = 1 << 16
@@ -168,7 +177,7 @@ def identify(
     totals = corpus.first().asDict() if own else {}
     everything = sum(v or 0.0 for v in totals.values())
 
-    counts = hosts.join(suffixes, "suffix")
+    counts = hosts.join(broadcast_if_small(suffixes, BROADCAST_ROWS), "suffix")
     joined = first.join(broadcast_if_small(counts, BROADCAST_ROWS), ["suffix", "host"])
     host_size = sum((F.col(f"h{p}") for p in own), F.lit(0.0))
     suffix_size = sum((F.col(f"s{p}") for p in own), F.lit(0.0))
@@ -205,6 +214,40 @@ def identify_documents(docs: DataFrame) -> DataFrame:
     return identify(docs, model, declared=F.col("lang"), host=F.col("source"))
 
 
+def page_evidence(pages: DataFrame) -> DataFrame:
+    """``page_id`` with what a web page says about its language; null where it says nothing.
+
+    ``text`` is the HTML without tags, comments, scripts and styles, ``declared`` the main part
+    of ``<html lang>`` ("pt" for "pt-BR"), ``host`` the lower-case host of the URL and
+    ``suffix`` its last label, such as "de".
+    """
+
+    @F.pandas_udf("string")
+    def decoded(texts: pd.Series) -> pd.Series:
+        return texts.map(html.unescape, na_action="ignore")
+
+    ship_package(pages.sparkSession)
+    shown = F.regexp_replace("html", HIDDEN, " ")
+    host = F.lower(F.regexp_extract("url", HOST, 1))
+    return pages.select(
+        "page_id",
+        decoded(F.regexp_replace(shown, TAG, " ")).alias("text"),
+        F.nullif(F.lower(F.regexp_extract(shown, HTML_LANGUAGE, 1)), F.lit("")).alias("declared"),
+        F.nullif(host, F.lit("")).alias("host"),
+        F.nullif(F.regexp_extract(host, r"\.([^.\d][^.]*)\.?$", 1), F.lit("")).alias("suffix"),
+    )
+
+
+def identify_pages(pages: DataFrame) -> DataFrame:
+    """``identify`` for a table of web pages (``page_id``, ``url``, ``html``), by all evidence they give."""
+    found = page_evidence(pages)
+    declared = F.col("declared")
+    model = fit(found, F.col("text"), declared)
+    return identify(
+        found, model, "page_id", F.col("text"), declared, suffix=F.col("suffix"), host=F.col("host")
+    )
+
+
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``identify_documents`` does not accept, all columns unchanged."""
     marked = docs.select("*", F.struct("doc_id", F.xxhash64(text_of())).alias("_row"))

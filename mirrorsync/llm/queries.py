@@ -85,8 +85,14 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, from its text, its declared language and its source."""
-    return language_id.identify_documents(read_table(spark, folder, "documents"))
+    """The language of every document and of every web page.
+
+    A document is judged by its text, its declared language and its source, a page by its
+    text, its ``<html lang>`` and its address.  Each row has a ``doc_id`` or a ``page_id``.
+    """
+    docs = language_id.identify_documents(read_table(spark, folder, "documents"))
+    pages = language_id.identify_pages(read_table(spark, folder, "pages"))
+    return docs.unionByName(pages, allowMissingColumns=True)
 
 
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

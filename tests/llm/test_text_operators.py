@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import html
 import os
 import re
 import zlib
@@ -22,6 +23,7 @@ from mirrorsync.llm import (
     mixing,
     near_dedup,
     quality,
+    queries,
     sentencepieces,
     token_counts,
     token_files,
@@ -217,6 +219,31 @@ def test_languages_are_told_apart_and_noise_is_not_accepted(spark, none):
     assert language_id.identify(none, model, declared=F.col("lang")).count() == 0
 
 
+def test_pages_are_judged_by_text_markup_and_address(spark):
+    english = "the quick brown fox jumps over the lazy dog and then it sleeps in the warm sun "
+    german = "der schnelle braune fuchs springt &uuml;ber den faulen hund und schl&auml;ft dann in der sonne "
+    page = "<!-- <html lang='fr'> --><HTML class='a' LANG=\"{}\"><script>var t = '</p>';</script><p title='a>b'>{}</p>"
+    rows = [(i, f"https://www.h{i}.example.org/", page.format("en-GB", english)) for i in range(10)]
+    rows += [(10 + i, f"http://me@H{i}.example.DE:80?x=1", page.format("de", german)) for i in range(10)]
+    rows += [(20, "https://new.example.de/a", "<p>in"), (21, "https://new.example.org/a", "<p>in"), (22, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    told = {r["page_id"]: r for r in language_id.page_evidence(pages).collect()}
+    assert [told[0][c] for c in ("declared", "host", "suffix")] == ["en", "www.h0.example.org", "org"]
+    assert [told[10][c] for c in ("declared", "host", "suffix")] == ["de", "h0.example.de", "de"]
+    assert told[10]["text"].split() == html.unescape(german).split()
+    found = {r["page_id"]: r for r in language_id.identify_pages(pages).collect()}
+    assert [found[i]["language"] for i in range(22)] == ["en"] * 10 + ["de"] * 10 + ["de", "en"]
+    assert len(found) == 23 and not found[22]["accepted"]
+
+
+def test_every_document_and_every_page_gets_a_language(spark, odd):
+    found = queries.document_languages(spark, odd).select("doc_id", "page_id").collect()
+    docs, pages = (spark.read.parquet(f"{odd}/{t}.parquet").collect() for t in ("documents", "pages"))
+    assert len(found) == len(docs) + len(pages)
+    for key, rows in (("doc_id", docs), ("page_id", pages)):
+        assert sorted(r[key] for r in rows if r[key] is not None) == sorted(r[key] for r in found if r[key] is not None)
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     row = spark.range(1).select(
         *(fingerprints.fingerprint(F.lit(t)).alias(n) for n, t in {"ab": "a\nb\n", "ba": "b\na\n", "a": "a\n", "b": "b\n", "none": ""}.items())
