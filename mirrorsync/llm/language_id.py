@@ -17,8 +17,10 @@ text of no known language, such as noise, fits it best.
 from __future__ import annotations
 
 import html
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import tee
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorsync.llm.common import BROADCAST_ROWS, map_batches, sampled, ship_package, slices, stored, text_of, without
+from mirrorsync.llm.common import BROADCAST_ROWS, map_batches, ship_package, slices, stored, text_of, without
 from mirrorsync.session import broadcast_if_small
 
 #: Comments, scripts and styles, up to the end of the page if they are not closed.
@@ -69,42 +71,58 @@ class TextModel:
         symbols = _SYMBOL[spaced]
         sizes = np.array([len(t) + 4 for t in texts])
         starts = np.cumsum(sizes) - sizes
-        inner = symbols[1:-1] != 0  # trigrams with a letter in the middle
-        each = np.empty((len(symbols), len(self.languages) + 1), np.float32)
-        each[:-2, :-1] = self.trigrams[_trigrams(symbols)]
-        single = self.singles[symbols]
-        each[:-2, -1] = single[:-2] + single[1:-1] + single[2:]
-        each[:-2] *= inner[:, None]
-        each[-2:] = 0
-        return np.add.reduceat(each, starts, axis=0, dtype=np.float64) * TEMPER
-
-
-def train(texts: Sequence[bytes], languages: Sequence[str]) -> TextModel:
-    """Count trigrams and symbols of texts in known languages."""
-    names = sorted(set(languages))
-    counts = np.full((BUCKETS, len(names)), 0.02)
+        inner = symbols[1:-1, None] != 0  # trigrams with a letter in the middle
+        buckets, single = _trigrams(symbols), self.singles[symbols, None]
+        found = np.empty((len(texts), len(self.languages) + 1))
+        for k in range(0, len(self.languages), 8):  # memory does not grow with the number of languages
+            part = self.trigrams[:, k : k + 8]
+            found[:, k : k + part.shape[1]] = _sums(part[buckets] * inner, starts)
+        found[:, -1:] = _sums((single[:-2] + single[1:-1] + single[2:]) * inner, starts)
+        return found * TEMPER
+
+
+def _sums(each: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sum the rows from each start up to the next."""
+    return np.add.reduceat(each, starts, axis=0, dtype=np.float64)
+
+
+def train(texts: Iterable[bytes], languages: Iterable[str]) -> TextModel:
+    """Count trigrams and symbols of texts in known languages.
+
+    Counts are scaled to the same total, so a trigram that a language lacks costs it the same
+    as any other.  Otherwise a language with few texts would win all that is new to every one.
+    """
+    seen: defaultdict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS))
     singles = np.ones(155)
     for text, language in zip(texts, languages, strict=True):
         symbols = _SYMBOL[np.frombuffer(b"  " + text + b"  ", np.uint8)]
         found = _trigrams(symbols)[symbols[1:-1] != 0]
-        counts[:, names.index(language)] += np.bincount(found, minlength=BUCKETS)
+        seen[language] += np.bincount(found, minlength=BUCKETS)
         singles += np.bincount(symbols, minlength=155)
-    trigrams = np.log(counts / counts.sum(0)).astype(np.float32)
+    names = sorted(seen)
+    total = max((c.sum() for c in seen.values()), default=0.0)
+    trigrams = np.empty((BUCKETS, len(names)), np.float32)
+    for i, name in enumerate(names):
+        scaled = seen[name] * (total / max(1.0, seen[name].sum()))
+        trigrams[:, i] = np.log((scaled + 0.02) / (total + 0.02 * BUCKETS))
     return TextModel(names, trigrams, np.log(singles / singles.sum()).astype(np.float32))
 
 
 def fit(
-    docs: DataFrame, text: Column, declared: Column, sample_rows: int = 4000, longest: int = 20_000
+    docs: DataFrame, text: Column, declared: Column, texts: int = 1000, longest: int = 20_000
 ) -> TextModel:
-    """Learn from at most ``sample_rows`` texts of at most ``longest`` characters that declare a language.
+    """Learn every declared language from about ``texts`` different texts, or from all if it has fewer.
 
-    The same rows are taken on every run.  Both bounds hold for training only.
+    Of each text the first ``longest`` characters are read.  The same texts are taken on every
+    run, and copies change nothing.  Both bounds hold for training only.
     """
-    known = docs.select(text.alias("text"), F.lower(declared).alias("language")).where(
-        F.col("language").isNotNull() & F.length("text").between(1, longest)
-    )
-    rows = sampled(known, sample_rows, "text").toPandas()
-    return train([t.encode() for t in rows["text"]], rows["language"].tolist())
+    known = docs.select(F.substring(text, 1, longest).alias("text"), F.lower(declared).alias("language"))
+    known = known.where((F.col("language") != UNKNOWN) & (F.length("text") > 0))
+    known = known.withColumn("place", F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40))  # from 0 to 1
+    sizes = known.groupBy("language").agg(F.approx_count_distinct("place").alias("size"))
+    chosen = known.join(F.broadcast(sizes), "language").where(F.col("place") * F.col("size") < texts)
+    one, other = tee(chosen.select("text", "language").distinct().toLocalIterator())
+    return train((r["text"].encode() for r in one), (r["language"] for r in other))
 
 
 def identify(
@@ -128,18 +146,27 @@ def identify(
     """
     none = F.lit(None).cast("string")
     names = [*model.languages, UNKNOWN]
-    logs = [f"l{i}" for i in range(len(names))]
+    places = {n: i for i, n in enumerate(model.languages)}
+    right, wrong = np.log(trust), np.log((1 - trust) / max(1, len(places)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for ids, texts in slices(batch):
-                rest = [c.slice(at, len(ids)) for c in batch.columns[2:]]
+                codes, suffixes, hosts = (c.slice(at, len(ids)) for c in batch.columns[2:])
                 at += len(ids)
                 found = model.likelihoods(texts)
+                best = [names[k] if any_letter else None for k, any_letter in zip(found.argmax(1), found.any(1), strict=True)]
+                for row, code in zip(found, codes.to_pylist(), strict=True):
+                    if code in places:
+                        row += wrong
+                        row[places[code]] += right - wrong
+                found -= np.logaddexp.reduce(found, axis=1, keepdims=True)
+                offsets = np.arange(0, found.size + 1, len(names), dtype=np.int32)
+                logs = pa.ListArray.from_arrays(offsets, found.ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *rest, *(pa.array(c) for c in found.T)],
-                    ["id", "declared", "suffix", "host", *logs],
+                    [ids, suffixes, hosts, pa.array(best, pa.string()), logs],
+                    ["id", "suffix", "host", "text_language", "logs"],
                 )
 
     kind = records.schema[id_col].dataType.simpleString()
@@ -150,64 +177,41 @@ def identify(
         F.coalesce(none if suffix is None else suffix, F.lit("")).alias("suffix"),
         F.coalesce(none if host is None else host, F.lit("")).alias("host"),
     )
-    doubles = ", ".join(f"{c} double" for c in logs)
-    read = map_batches(source, run, f"id {kind}, declared string, suffix string, host string, {doubles}")
-
-    wrong = (1 - trust) / max(1, len(names) - 1)
-    known = F.col("declared").isin(names)
-    evidence = [
-        F.col(c) + F.when(known, F.when(F.col("declared") == n, np.log(trust)).otherwise(np.log(wrong))).otherwise(0.0)
-        for c, n in zip(logs, names, strict=True)
-    ]
-    own = [f"p{i}" for i in range(len(names))]
-    texts = F.array(*logs)
+    # ``logs`` are the log probabilities of all names before the host is considered.
     first = stored(
-        read.select(
-            "id",
-            "suffix",
-            "host",
-            F.when(F.exists(texts, lambda x: x != 0), _best(logs, names)).alias("text_language"),
-            *(e.alias(c) for e, c in zip(evidence, logs, strict=True)),
-        ).select("*", *_softmax(logs, own))
+        map_batches(source, run, f"id {kind}, suffix string, host string, text_language string, logs array<double>")
     )
 
-    hosts = stored(first.groupBy("suffix", "host").agg(*(F.sum(p).alias(f"h{p}") for p in own)))
-    suffixes = hosts.groupBy("suffix").agg(*(F.sum(f"h{p}").alias(f"s{p}") for p in own))
-    corpus = hosts.agg(*(F.sum(f"h{p}").alias(f"c{p}") for p in own))
-    totals = corpus.first().asDict() if own else {}
-    everything = sum(v or 0.0 for v in totals.values())
+    def summed(each: Callable[[int], Column]) -> Column:
+        return F.array(*(F.sum(each(i)) for i in range(len(names))))
+
+    of_host = summed(lambda i: F.exp(F.col("logs")[i])).alias("of_host")
+    hosts = stored(first.groupBy("suffix", "host").agg(F.count("*").alias("host_size"), of_host))
+    of_all = summed(lambda i: F.col("of_host")[i])
+    suffixes = hosts.groupBy("suffix").agg(F.sum("host_size").alias("suffix_size"), of_all.alias("of_suffix"))
+    totals = [t or 0.0 for t in hosts.agg(of_all).first()[0]]
+    overall = F.array(*(F.lit((t + 1) / (sum(totals) + len(names))) for t in totals))
+
+    def score(log: Column, i: Column) -> Column:
+        own = F.exp(log)
+        by_suffix = (F.col("of_suffix")[i] - own + weight * overall[i]) / (F.col("suffix_size") - 1 + weight)
+        by_host = (F.col("of_host")[i] - own + weight * by_suffix) / (F.col("host_size") - 1 + weight)
+        return log + F.log(F.greatest(by_host, F.lit(1e-9)))
 
     counts = hosts.join(broadcast_if_small(suffixes, BROADCAST_ROWS), "suffix")
     joined = first.join(broadcast_if_small(counts, BROADCAST_ROWS), ["suffix", "host"])
-    host_size = sum((F.col(f"h{p}") for p in own), F.lit(0.0))
-    suffix_size = sum((F.col(f"s{p}") for p in own), F.lit(0.0))
-    scores = []
-    for c, p in zip(logs, own, strict=True):
-        overall = ((totals[f"c{p}"] or 0.0) + 1) / (everything + len(own))
-        by_suffix = (F.col(f"s{p}") - F.col(p) + weight * overall) / (suffix_size - 1 + weight)
-        by_host = (F.col(f"h{p}") - F.col(p) + weight * by_suffix) / (host_size - 1 + weight)
-        scores.append((F.col(c) + F.log(F.greatest(by_host, F.lit(1e-9)))).alias(c))
-    final = joined.select("id", "text_language", *scores).select("*", *_softmax(logs, own))
-    language = _best(logs, names)
+    final = joined.select("id", "text_language", F.transform("logs", score).alias("scores"))
+    final = final.select("*", F.array_max("scores").alias("most"))
+    language = F.array(*map(F.lit, names))[F.array_position("scores", F.col("most")).cast("int") - 1]
     return final.select(
         F.col("id").alias(id_col),
         language.alias("language"),
-        F.greatest(*own).alias("probability"),
+        (1 / F.aggregate("scores", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("most")))).alias("probability"),
         "text_language",
         (F.col("text_language").isNotNull() & (language != UNKNOWN)).alias("accepted"),
     )
 
 
-def _best(columns: list[str], names: list[str]) -> Column:
-    most = F.greatest(*columns)
-    return F.coalesce(*(F.when(F.col(c) == most, n) for c, n in zip(columns, names, strict=True)))
-
-
-def _softmax(logs: list[str], names: list[str]) -> list[Column]:
-    shifted = [F.exp(F.col(c) - F.greatest(*logs)) for c in logs]
-    return [(s / sum(shifted[1:], shifted[0])).alias(n) for s, n in zip(shifted, names, strict=True)]
-
-
 def identify_documents(docs: DataFrame) -> DataFrame:
     """``identify`` for a table of documents, with ``lang`` as declared and ``source`` as host."""
     model = fit(docs, text_of(), F.col("lang"))
@@ -240,7 +244,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def identify_pages(pages: DataFrame) -> DataFrame:
     """``identify`` for a table of web pages (``page_id``, ``url``, ``html``), by all evidence they give."""
-    found = page_evidence(pages)
+    found = stored(page_evidence(pages))  # read three times
     declared = F.col("declared")
     model = fit(found, F.col("text"), declared)
     return identify(

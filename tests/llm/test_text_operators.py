@@ -219,6 +219,19 @@ def test_languages_are_told_apart_and_noise_is_not_accepted(spark, none):
     assert language_id.identify(none, model, declared=F.col("lang")).count() == 0
 
 
+def test_every_declared_language_is_learned_whatever_the_copies(spark):
+    rare = [(i, prose(i, 9) + f" {chr(97 + i) * 4}" * 9, "x" + chr(97 + i), "h", 0, 0, "") for i in range(20)]
+    rows = [(i, prose(i, 9), "en", "h", 0, 0, "") for i in range(20, 9000)]
+    docs = spark.createDataFrame(rare + rows, SCHEMA)
+    model = language_id.fit(docs, F.col("text"), F.col("lang"))
+    assert model.languages == ["en", *(r[2] for r in rare)]
+    found = by_id(language_id.identify(docs, model, declared=F.col("lang"), host=F.col("source")))
+    assert [found[i]["language"] for i in range(20)] == model.languages[1:]
+    copies = docs.where("doc_id < 300").crossJoin(spark.range(30).toDF("copy")).select(docs.columns)
+    again = language_id.fit(docs.unionByName(copies), F.col("text"), F.col("lang"))
+    np.testing.assert_array_equal(model.trigrams, again.trigrams)
+
+
 def test_pages_are_judged_by_text_markup_and_address(spark):
     english = "the quick brown fox jumps over the lazy dog and then it sleeps in the warm sun "
     german = "der schnelle braune fuchs springt &uuml;ber den faulen hund und schl&auml;ft dann in der sonne "
