@@ -126,7 +126,8 @@ def judge(
 
     The longest fitting rule wins, the first of equally long ones.  Where none
     fits, ``rule`` is null and the verdict is ``block`` for a URL that matches an
-    ``unwanted`` pattern, else ``allow``.  A null URL, or one without ``://``, has
+    ``unwanted`` pattern, else ``allow``; for these patterns, a host without a path may
+    also end in ``/``.  A null URL, or one without ``://``, has
     an empty host and path.
     """
     ship_package(pages.sparkSession)
@@ -138,6 +139,10 @@ def judge(
     @F.pandas_udf("rule string, verdict string")
     def decide(urls: pd.Series) -> pd.DataFrame:
         found = automaton.match([u.encode() for u in urls])
+        bare = [i for i, u in enumerate(urls) if u and "/" not in u]
+        if bare:
+            roots = automaton.match([f"{urls.iloc[i]}/".encode() for i in bare])
+            found[bare, 2 * len(ranked) :] |= roots[:, 2 * len(ranked) :]
         by_rule = found[:, : 2 * len(ranked)].reshape(len(urls), len(ranked), 2).any(2)
         blocked = found[:, 2 * len(ranked) :].any(1)
         first = np.where(by_rule.any(1), by_rule.argmax(1) if len(ranked) else 0, len(ranked))

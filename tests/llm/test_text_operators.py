@@ -219,6 +219,14 @@ def test_languages_are_told_apart_and_noise_is_not_accepted(spark, none):
     assert language_id.identify(none, model, declared=F.col("lang")).count() == 0
 
 
+def test_hosts_without_a_path_are_judged_like_their_root(spark):
+    urls = ["http://casino-win.example.com", "http://casino-win.example.com?ref=x", "http://casino-win.example.com/", "http://tea.example.com", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = sorted(url_filter.judge(pages, []).collect())
+    assert [r["verdict"] for r in found] == ["block", "block", "block", "allow", "allow"]
+    assert [r["path"] for r in found] == ["", "", "/", "", ""]
+
+
 def test_every_declared_language_is_learned_whatever_the_copies(spark):
     rare = [(i, prose(i, 9) + f" {chr(97 + i) * 4}" * 9, "x" + chr(97 + i), "h", 0, 0, "") for i in range(20)]
     rows = [(i, prose(i, 9), "en", "h", 0, 0, "") for i in range(20, 9000)]
