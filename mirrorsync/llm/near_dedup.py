@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorsync.llm.common import BROADCAST_ROWS, map_batches, slices, stored, text_of
+from mirrorsync.llm.common import BROADCAST_ROWS, map_batches, row_key, slices, stored, text_of, without
 from mirrorsync.llm.components import components
 from mirrorsync.llm.shingles import digest, shingle_sets
 from mirrorsync.session import broadcast_if_small
@@ -246,9 +246,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns unchanged.
 
-    The one with the smallest ``doc_id`` stays.  Its text decides nothing else: documents
-    without words all stay.
+    The one with the smallest ``doc_id`` stays, one without an id only if none has any.  Its text
+    decides nothing else: documents without words all stay.
     """
-    gone = stored(group_near_copies(docs).where("not kept").select("doc_id"))
-    dropped = broadcast_if_small(gone.distinct(), BROADCAST_ROWS)
-    return docs.join(dropped, "doc_id", "left_anti")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), *row_key())
+    found = group_near_copies(docs.select(row.alias("doc_id"), "text"))
+    return without(docs, stored(found.where("not kept").select("doc_id._id", "doc_id._hash").distinct()))

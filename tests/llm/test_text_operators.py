@@ -227,6 +227,13 @@ def test_hosts_without_a_path_are_judged_like_their_root(spark):
     assert [r["path"] for r in found] == ["", "", "/", "", ""]
 
 
+def test_near_copies_are_dropped_by_id_and_text(spark):
+    a, b, c = (prose(i, 200) for i in (31, 32, 33))
+    rows = [(1, a), (2, a + " end"), (2, b), (None, a + " more"), (None, c), (None, c + " end")]
+    left = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:200]) for r in left) == sorted([(1, a[:200]), (2, b[:200]), (0, c[:200])])
+
+
 def test_every_declared_language_is_learned_whatever_the_copies(spark):
     rare = [(i, prose(i, 9) + f" {chr(97 + i) * 4}" * 9, "x" + chr(97 + i), "h", 0, 0, "") for i in range(20)]
     rows = [(i, prose(i, 9), "en", "h", 0, 0, "") for i in range(20, 9000)]
