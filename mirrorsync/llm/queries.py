@@ -24,6 +24,7 @@ from mirrorsync.llm import (
     token_counts,
     token_files,
     url_filter,
+    vectors,
 )
 from mirrorsync.session import checkpoint_dir
 from mirrorsync.sources.tables import read_table
@@ -124,3 +125,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_dedup.group_near_copies(read_table(spark, folder, "documents"))
+
+
+def alike_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The links and the group of near duplicates of every vector."""
+    return vectors.link_alike(read_table(spark, folder, "embeddings"))
