@@ -9,8 +9,8 @@ are found by walking a trie of all words, as a table, for all words at once:
 * One edit leaves the first or the second half of a word as it is.  Each word is therefore in the
   trie twice, forwards and backwards, and starts at the node of its first half, deep
   enough that few edges leave it.
-* An edge names the letters that may follow it.  States that would end at the next node are
-  never made.
+* An edge carries a sketch of all endings below it.  Most states whose word cannot be completed
+  there are never made.
 * A state that has read its whole word at the end of another has found a near word.  Deleted
   letters need no states: the shorter word finds the longer one.
 
@@ -29,9 +29,10 @@ SHORTEST = 7
 LEAST_USES = 2
 #: How many times more often than a word its form must occur.
 MORE_COMMON = 10
-LONGEST = 64
-#: Before a word read forwards or backwards, and after the last letter.
-FORWARDS, BACKWARDS, END = ">", "<", "."
+LONGEST = 32
+SKETCHES = 3
+#: Before a word read forwards or backwards.
+FORWARDS, BACKWARDS = ">", "<"
 
 
 def runs(docs: DataFrame) -> DataFrame:
@@ -59,46 +60,63 @@ def _spelled(word: Column) -> Column:
     return F.inline(F.array(*ways))
 
 
-def _letter(spelled: Column, position: Column) -> Column:
-    """The letter after the first ``position`` ones, or the end."""
-    return F.coalesce(F.nullif(F.substring(spelled, position + 1, F.lit(1)), F.lit("")), F.lit(END))
+def _rest(spelled: Column, position: Column) -> Column:
+    """A number for the letters after the first ``position`` ones."""
+    return F.xxhash64(F.substring(spelled, position + 1, F.length(spelled)))
+
+
+def _bits(rest: Column) -> dict[str, Column]:
+    """The bit that stands for these letters in each of ``SKETCHES`` sets of 64."""
+    one = F.lit(1).cast("long")
+    return {f"s{k}": F.call_function("shiftleft", one, F.shiftright(rest, 6 * k).bitwiseAND(63).cast("int")) for k in range(SKETCHES)}
 
 
 def _edges(spelled: DataFrame) -> DataFrame:
-    """The trie: ``depth``, ``node`` (the letters that lead to it) and its ``edges``.
+    """The trie, one row for each edge: ``depth`` and ``node`` (the letters that lead to it) and the ``letter`` it adds.
 
-    An edge has a ``letter`` and ``onward``, the letters that may follow it.  Nodes
-    above every word's start are left out.  There are as many edges at most as letters in the alphabet.
+    ``s0``, ``s1``, ... hold a bit for what follows the edge in each word, and ``ends`` says whether a word ends there.
+    Edges above every word's start are left out.
     """
-    lowest = 1 + SHORTEST // 2
+    lowest = 2 + SHORTEST // 2
     depths = F.explode(F.sequence(F.lit(lowest), F.length("spelled"))).alias("depth")
-    nodes = (
-        spelled.select("spelled", depths)
-        .select("depth", F.left("spelled", "depth").alias("node"), _letter(F.col("spelled"), F.col("depth")).alias("next"))
-        .groupBy("depth", "node")
-        .agg(F.array_join(F.collect_set("next"), "").alias("onward"))
-    )
-    parent = F.left("node", F.col("depth") - 1)
-    edge = F.struct(F.right("node", F.lit(1)).alias("letter"), "onward")
-    edges = nodes.where(F.col("depth") > lowest).groupBy((F.col("depth") - 1).alias("depth"), parent.alias("node")).agg(
-        F.collect_list(edge).alias("edges")
+    steps = spelled.select("spelled", depths).select(
+        "depth",
+        F.left("spelled", "depth").alias("node"),
+        (F.col("depth") == F.length("spelled")).alias("ends"),
+        _rest(F.col("spelled"), F.col("depth")).alias("rest"),
     )
+    sets = (F.bit_or(bit).alias(name) for name, bit in _bits(F.col("rest")).items())
+    edges = steps.groupBy("depth", "node").agg(F.max("ends").alias("ends"), *sets)
+    above = F.col("depth") - 1
+    edges = edges.withColumns({"letter": F.right("node", F.lit(1)), "node": F.left("node", above), "depth": above})
     return edges.repartitionByRange("depth", "node")  # a level then lies in few files
 
 
-def _moves() -> Column:
-    """Where a state joined with its node's ``edges`` goes: ``position`` and ``node``."""
+def _moved(states: DataFrame, edges: DataFrame) -> DataFrame:
+    """Where the edges lead the states of one level: ``spelled``, ``position`` and ``node``, after one edit."""
     spelled, position = F.col("spelled"), F.col("position")
-    here, after = _letter(spelled, position), _letter(spelled, position + 1)
+    states = states.withColumns(
+        {
+            "here": F.substring(spelled, position + 1, F.lit(1)),
+            "from_here": _rest(spelled, position),
+            "from_next": _rest(spelled, position + 1),
+            "left": F.length(spelled) - position,
+        }
+    )
 
-    def to(fits, moved: Column) -> Column:
-        kept = F.filter("edges", fits)
-        return F.transform(kept, lambda e: F.struct(moved.alias("position"), F.concat("node", e["letter"]).alias("node")))
+    def leads_to(rest: str, left: Column) -> Column:
+        """Whether a word below the edge may have these letters left; surely, if none are."""
+        may = F.col("ends") | (left > 0)
+        for name, bit in _bits(F.col(rest)).items():
+            may = may & (F.col(name).bitwiseAND(bit) != 0)
+        return may
 
-    follow = to(lambda e: (e["letter"] == here) & F.contains(e["onward"], after), position + 1)
-    replace = to(lambda e: (e["letter"] != here) & (here != END) & F.contains(e["onward"], after), position + 1)
-    insert = to(lambda e: (e["letter"] != here) & F.contains(e["onward"], here), position)
-    return F.when(F.col("edits") == 1, follow).otherwise(F.concat(replace, insert))
+    onward = (F.col("left") > 0) & leads_to("from_next", F.col("left") - 1)
+    other, fresh = F.col("letter") != F.col("here"), F.col("edits") == 0
+    step = onward & (fresh == other)  # replace a letter, or follow the word after the edit
+    insert = fresh & other & leads_to("from_here", F.col("left"))
+    to = F.explode(F.array_compact(F.array(F.when(step, position + 1), F.when(insert, position))))
+    return states.join(edges, "node").where(step | insert).select("spelled", to.alias("position"), F.concat("node", "letter").alias("node"))
 
 
 def _walked(words: DataFrame) -> DataFrame:
@@ -113,9 +131,8 @@ def _walked(words: DataFrame) -> DataFrame:
             "spelled", here.alias("position"), F.left("spelled", here).alias("node"), F.lit(0).alias("edits")
         )
         if edited is not None:
-            states = states.unionByName(edited.where(F.col("position") < F.length("spelled")))
-        joined = states.join(edges.where(F.col("depth") == here).select("node", "edges"), "node")
-        edited = stored(joined.select("spelled", F.inline(_moves())).withColumn("edits", F.lit(1)))
+            states = states.unionByName(edited.where(F.col("position") < F.length("spelled")).withColumn("edits", F.lit(1)))
+        edited = stored(_moved(states, edges.where(F.col("depth") == here).drop("depth")))
         found.append(edited.where(F.col("position") == F.length("spelled")).select("spelled", "node"))
     if not found:
         return words.select(F.col("word").alias("a"), F.col("word").alias("b")).limit(0)

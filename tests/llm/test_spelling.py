@@ -40,7 +40,7 @@ def texts():
     rng = np.random.default_rng(3)
     words = ["".join(rng.choice(list("abcé"), n)) for n in rng.integers(5, 10, 300)]
     base = ["Straßenbahn", "gardens", "mountains", "ÉCOLIERS", "aaaaaaaaaa"]
-    for size in (63, 64, 65, 66, 200):
+    for size in (31, 32, 33, 34, 200):
         base.append("".join(rng.choice(list("xyz"), size)))
     for word in base:
         for place in range(len(word) + 1) if len(word) < 20 else (0, 1, len(word) // 2, len(word) - 1, len(word)):
