@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -100,3 +100,27 @@ def sampled(rows: DataFrame, most: int, key: str) -> DataFrame:
     share = min(1.0, 1.1 * most / max(1, rows.count()))
     order = F.pmod(F.xxhash64(key), F.lit(1 << 40))
     return rows.where(order < int(share * (1 << 40))).orderBy(order, key).limit(most)
+
+
+class Remembered:
+    """What ``compute`` gave for the words met so far, as bytes, within a bound of memory.
+
+    When half the bound is reached, a new generation begins and the one before the last is
+    forgotten.  A word that is still in use moves along, so common words are computed once.
+    """
+
+    def __init__(self, compute: Callable[[list], list[bytes]], most: int = 96 << 20):
+        self.compute, self.most = compute, most
+        self.now, self.before, self.size = {}, {}, 0
+
+    def __call__(self, texts: Sequence[list]) -> Iterator[bytes]:
+        """For each text, a list of words, its words' bytes joined."""
+        if self.size > self.most // 2:
+            self.now, self.before, self.size = {}, self.now, 0
+        missing = set().union(*texts).difference(self.now)
+        found = {w: self.before[w] for w in missing if w in self.before}
+        new = [w for w in missing if w not in found]
+        found.update(zip(new, self.compute(new), strict=True))
+        self.now.update(found)
+        self.size += sum(map(len, found)) + sum(map(len, found.values())) + 180 * len(found)  # 180: the objects
+        return (b"".join(map(self.now.__getitem__, words)) for words in texts)

@@ -107,8 +107,7 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     ``ends_crc32`` is the checksum of the pieces' byte offsets in the text.
     """
     path = tokenizer_file(PIECE_TOKENIZER)
-    encoded = sentencepieces.encode(read_table(spark, folder, "documents"), path)
-    return sentencepieces.decode(encoded, path).select(
+    return sentencepieces.encode(read_table(spark, folder, "documents"), path, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

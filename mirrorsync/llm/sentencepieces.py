@@ -12,6 +12,7 @@ what stands before it, and the map is empty, words are encoded once and remember
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -20,10 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorsync.llm.common import map_batches, slices, text_of
+from mirrorsync.llm.common import Remembered, map_batches, slices, text_of
 
 SPACE = "▁"  # stands for a space in pieces
-REMEMBERED = 400_000
 
 
 def character_map(blob: bytes) -> dict[bytes, bytes]:
@@ -130,21 +130,13 @@ class Encoder:
         crossing = re.compile(f"[^{SPACE}]{SPACE}")
         plain = self.normalise.prefix and not self.normalise.squeeze and not self.normalise.entries
         self.by_word = plain and not any(crossing.search(p.piece) for p in proto.pieces)
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(lambda words: [array("i", ids).tobytes() for ids in self.model.encode(words, num_threads=1)])
 
     def ids(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The library's ids of each text."""
         if not self.by_word:
             return [np.array(i, np.int32) for i in self.model.encode(list(texts), num_threads=1)]
-        split = [_words(t) for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*split))
-        for word, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
-            self.known[word] = np.array(ids, np.int32).tobytes()
-        joined = (b"".join(map(self.known.__getitem__, words)) for words in split)
-        return [np.frombuffer(j, np.int32) for j in joined]
+        return [np.frombuffer(ids, np.int32) for ids in self.known([_words(t) for t in texts])]
 
     def ends(self, text: bytes, ids: np.ndarray) -> np.ndarray:
         """Where each piece ends in ``text``, in bytes; a piece begins where the last one ended."""
@@ -171,13 +163,16 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, decoded: bool = False) -> DataFrame:
     """``doc_id``, ``ids`` and ``ends`` for every row and its whole text.
 
     ``ids`` are the library's, without begin and end ids.  ``ends`` holds the byte
     offset in the UTF-8 text at which each piece ends; pieces tile the text, and one
     that only completes a replaced character has its bytes.  Null counts as empty,
     with no ids.
+
+    With ``decoded``, a column of this name holds the text that the library makes of the ids.  That
+    takes one worker and one model, where :func:`decode` after this takes two.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,26 +181,35 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
             for keys, texts in slices(batch):
                 ids = model.ids([str(t, "utf-8") for t in texts])
                 ends = [model.ends(bytes(t), i) for t, i in zip(texts, ids, strict=True)]
-                yield pa.RecordBatch.from_arrays([keys, _lists(ids), _lists(ends)], ["doc_id", "ids", "ends"])
+                columns = {"doc_id": keys, "ids": _lists(ids), "ends": _lists(ends)}
+                if decoded:
+                    columns["decoded"] = _decoded(model.model, ids)
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.encode(text_of(), "utf-8").alias("text"))
-    return map_batches(rows, run, f"doc_id {kind}, ids array<int>, ends array<int>")
+    return map_batches(rows, run, f"doc_id {kind}, ids array<int>, ends array<int>" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text that the library makes of ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = encoder(model_file).model
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         for batch in batches:
-            texts = [model.decode(i.values.to_pylist()) if len(i) else "" for i in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            texts = _decoded(model, [i.values.to_numpy() for i in batch["ids"]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return map_batches(encoded, run, f"{fields}, decoded string")
 
 
+def _decoded(model, rows: list[np.ndarray]) -> pa.Array:
+    return pa.array([model.decode(ids.tolist()) if len(ids) else "" for ids in rows], pa.string())
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(rows).astype(np.int32))

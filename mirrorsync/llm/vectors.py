@@ -296,7 +296,8 @@ def link_alike(vectors: DataFrame) -> DataFrame:
         named = named.withColumns({"rows": F.lit(None).cast("long"), "root": F.col("digest")})
     else:
         named = named.join(totals, "digest", "left").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    groups = named.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = stored(named)
+    groups = stored(named.groupBy("root").agg(F.min("least").alias("component_id")))
     # A class counts its own rows too, so one is taken off.
     named = named.join(groups, "root").select("digest", (F.coalesce("rows", "n") - 1).alias("n_links"), "component_id")
     found = units.select("vec_id", "digest").join(stored(named), "digest", "left")
@@ -333,7 +334,7 @@ def _linked(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     sure = stored(sure.groupBy("ball", "ring").agg(F.sum("rows").alias("sure_rows"), F.max("whole").alias("whole")))
-    first = members.groupBy("ball", "ring").agg(F.min("digest").alias("first"))
+    first = stored(members.groupBy("ball", "ring").agg(F.min("digest").alias("first")))
     members = members.join(sure, ["ball", "ring"], "left").join(first, ["ball", "ring"])
     members = stored(members.withColumn("node", F.when(F.col("whole"), F.col("first")).otherwise(F.col("digest"))).drop("first", "whole"))
 

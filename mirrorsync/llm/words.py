@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -18,14 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorsync.llm.common import map_batches, text_of
+from mirrorsync.llm.common import Remembered, map_batches, text_of
 
 LETTER_END = r"(?<=[A-Za-z])(?=[.,;:!?$%&*#])"
 _LETTER_END = re.compile(LETTER_END.encode())
 
-#: Words whose tokens a Python worker remembers; about 200 bytes each.
-REMEMBERED = 500_000
-
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str):
@@ -61,28 +59,21 @@ def id_limit(path: str) -> int:
     return 1 + max(tokenizer(path).get_vocab().values())
 
 
-def ids_of_words(path: str, batch: Sequence[str]) -> list[np.ndarray]:
-    found = tokenizer(path).encode_batch_fast(list(batch), add_special_tokens=False)
-    return [np.array(e.ids, np.uint32) for e in found]
-
-
 class WordTokens:
     """Token ids of whole texts, encoding a word only when it is new to this worker."""
 
     def __init__(self, path: str):
-        self.path = path
-        self.known: dict[bytes, bytes] = {}
+        library = tokenizer(path)
+
+        def ids(words: list[bytes]) -> list[bytes]:
+            found = library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            return [array("I", e.ids).tobytes() for e in found]
+
+        self.known = Remembered(ids)
 
     def encode(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        split = [split_words(t) for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*split))
-        ids = ids_of_words(self.path, [w.decode() for w in new])
-        self.known.update(zip(new, (i.tobytes() for i in ids), strict=True))
-        for text in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.uint32)
+        for ids in self.known([split_words(t) for t in texts]):
+            yield np.frombuffer(ids, np.uint32)
 
 
 @lru_cache(maxsize=2)

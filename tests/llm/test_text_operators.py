@@ -29,6 +29,7 @@ from mirrorsync.llm import (
     token_files,
     url_filter,
 )
+from mirrorsync.llm.common import Remembered
 from mirrorsync.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, id string"
@@ -200,6 +201,19 @@ def test_token_counts_and_files_match_the_library(docs, none, spark, tmp_path):
     token_files.write_tokens(none, path, f"{tmp_path}/empty", end_token=1)
 
 
+def test_common_words_are_computed_once_within_a_bound_of_memory():
+    seen = []
+
+    def upper(words: list[str]) -> list[bytes]:
+        seen.extend(words)
+        return [w.upper().encode() for w in words]
+
+    known = Remembered(upper, most=20_000)
+    for i in range(300):
+        assert list(known([["the", f"w{i}"], [], [f"w{i}", "the"]])) == [f"THEW{i}".encode(), b"", f"W{i}THE".encode()]
+    assert seen.count("the") == 1 and len(known.now) + len(known.before) < 120
+
+
 def test_packed_numbers_come_back():
     for numbers in ([], [0], [255, 256, 65535, 65536, 2**24, 2**32 - 1, 7], list(range(1000))):
         packed = token_files.pack(np.array(numbers, np.uint32))
@@ -320,6 +334,7 @@ def test_pieces_match_the_library_and_tile_the_text(docs, none):
     path = tokenizer("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     found = by_id(sentencepieces.decode(sentencepieces.encode(docs, path), path))
+    assert found == by_id(sentencepieces.encode(docs, path, decoded=True))
     for i, text in enumerate(TEXTS):
         ids = library.encode(text or "")
         assert found[i]["ids"] == ids and found[i]["decoded"] == (library.decode(ids) if ids else "")
