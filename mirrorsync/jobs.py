@@ -463,7 +463,7 @@ def _inputs(t: Tables) -> sy.SyncInputs:
 
 def _full(spark: SparkSession, base: str) -> sy.SyncResult:
     t = _t(spark, base)
-    return sy.plan_sync(sy.listing_requests(t.source_pages), _inputs(t))
+    return sy.plan_sync(sy.listing_requests(t.source_pages), _inputs(t), whole_listing=True)
 
 
 def full_sync(spark: SparkSession, base: str) -> DataFrame:

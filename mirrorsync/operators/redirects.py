@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorsync.functions.aliases import ALIASES_TYPE, alias, normalize_aliases
-from mirrorsync.session import checkpoint_dir
+from mirrorsync.session import broadcast_if_small, checkpoint_dir
 
 MAX_HOPS = 10
 
@@ -73,6 +73,42 @@ def redirect_nodes(source_pages: DataFrame, redirect_edges: DataFrame) -> DataFr
     )
 
 
+# Titles sent to every task instead of shuffling the listing against them: (site,
+# title) strings of a few hundred bytes at most.
+FRONTIER_LIMIT = 100_000
+
+
+def requested_nodes(
+    requests: DataFrame,
+    source_pages: DataFrame,
+    redirect_edges: DataFrame,
+    max_hops: int = MAX_HOPS,
+) -> DataFrame:
+    """The rows of :func:`redirect_nodes` that ``requests`` (site, title) lead to, and no others.
+
+    Chains are followed from the requested titles.  Each round looks up the titles
+    that the last one's redirects point to, so it costs a scan of the listing's key
+    columns, and a shuffle only of rows that were asked for while those are few.
+    Rounds end with the longest chain, after ``max_hops`` at the latest.
+    """
+    checkpoint_dir(source_pages.sparkSession)
+    key = ["site", "title"]
+    edges = redirect_edges.withColumnRenamed("from_title", "title")
+    frontier, found = requests.select(*key).distinct().checkpoint(), None
+    for _ in range(max_hops + 1):
+        asked = broadcast_if_small(frontier, FRONTIER_LIMIT)
+        nodes = redirect_nodes(
+            source_pages.join(asked, key, "left_semi"),
+            edges.join(asked, key, "left_semi").withColumnRenamed("title", "from_title"),
+        ).checkpoint()
+        found = nodes if found is None else found.unionByName(nodes)
+        ahead = nodes.where("to_title IS NOT NULL").select("site", F.col("to_title").alias("title"))
+        frontier = ahead.distinct().join(found.select(*key), key, "left_anti").checkpoint()
+        if frontier.isEmpty():
+            break
+    return found
+
+
 def redirect_targets(source_pages: DataFrame, redirect_edges: DataFrame) -> DataFrame:
     """Each listed redirect with its one-hop target and fragment (null if no edge)."""
     nodes = redirect_nodes(source_pages, redirect_edges)

@@ -42,7 +42,12 @@ from mirrorsync.functions.aliases import (
     merge_alias_lists,
     normalize_aliases,
 )
-from mirrorsync.operators.redirects import MAX_HOPS, redirect_closure, redirect_nodes
+from mirrorsync.operators.redirects import (
+    MAX_HOPS,
+    redirect_closure,
+    redirect_nodes,
+    requested_nodes,
+)
 from mirrorsync.operators.sessions import session_counters as _session_counters
 from mirrorsync.session import broadcast_if_small, checkpoint_dir
 from mirrorsync.sources.renders import latest_renders, parse_renders
@@ -69,11 +74,6 @@ OUTCOME_SCHEMA = (
 class SyncInputs:
     """The tables a sync reads.
 
-    ``closure`` may hold the output of :func:`redirect_closure` over the same
-    listing and edges (see :func:`with_closure`).  Syncs that share one
-    listing, such as the micro-batches of a stream, then walk the redirect
-    graph once instead of once per sync.
-
     ``renders`` may hold the landed renders with their fields as columns, as
     :func:`~mirrorsync.plans.writers.write_render_ingest` stores them.  A sync then
     reads three narrow columns to learn which revisions have a render;
@@ -84,7 +84,6 @@ class SyncInputs:
     redirect_edges: DataFrame
     articles: DataFrame
     render_log: DataFrame | None = None
-    closure: DataFrame | None = None
     renders: DataFrame | None = None
 
     def typed_renders(self) -> DataFrame:
@@ -94,14 +93,6 @@ class SyncInputs:
         return parse_renders(self.render_log, with_payload=True)
 
 
-def with_closure(inputs: SyncInputs, max_hops: int = MAX_HOPS) -> SyncInputs:
-    """``inputs`` with the redirect walk of its listing computed once."""
-    if inputs.closure is not None:
-        return inputs
-    nodes = redirect_nodes(inputs.source_pages, inputs.redirect_edges)
-    return replace(inputs, closure=redirect_closure(nodes, max_hops))
-
-
 def with_renders(inputs: SyncInputs) -> SyncInputs:
     """``inputs`` with its render log parsed once, into a table in the checkpoint folder."""
     if inputs.renders is not None:
@@ -152,16 +143,13 @@ def settled(result: SyncResult) -> SyncResult:
     )
 
 
-def _routes(
-    requests: DataFrame, inputs: SyncInputs, nodes: DataFrame, max_hops: int
-) -> DataFrame:
+def _routes(requests: DataFrame, nodes: DataFrame, max_hops: int) -> DataFrame:
     """Each distinct request with its final page (or why there is none)."""
     req = requests.select(*KEY).distinct()
     looked = req.join(
         nodes.select(*KEY, F.lit(True).alias("_listed"), "is_redirect"), KEY, "left"
     )
-    walked = inputs.closure if inputs.closure is not None else redirect_closure(nodes, max_hops)
-    closure = walked.select(
+    closure = redirect_closure(nodes, max_hops).select(
         *KEY,
         F.col("status").alias("_status"),
         F.col("target").alias("_target"),
@@ -203,13 +191,25 @@ def renders_for(renders: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def plan_sync(
-    requests: DataFrame, inputs: SyncInputs, max_hops: int = MAX_HOPS
+    requests: DataFrame,
+    inputs: SyncInputs,
+    max_hops: int = MAX_HOPS,
+    whole_listing: bool = False,
 ) -> SyncResult:
-    """Outcomes and derived tables for syncing ``requests`` (site, title)."""
-    # One de-duplicated listing serves the request lookup, the redirect walk
-    # and the revision lookup, so the listing is aggregated once.
-    nodes = redirect_nodes(inputs.source_pages, inputs.redirect_edges)
-    routes = _routes(requests, inputs, nodes, max_hops)
+    """Outcomes and derived tables for syncing ``requests`` (site, title).
+
+    Redirects are followed from the requests, so the cost follows their number.
+    ``whole_listing`` says that they are most of the listing: all redirects are then
+    resolved at once.  The results are the same.
+    """
+    # One de-duplicated set of pages serves the request lookup, the redirect walk
+    # and the revision lookup.
+    pages_and_edges = inputs.source_pages, inputs.redirect_edges
+    if whole_listing:
+        nodes = redirect_nodes(*pages_and_edges)
+    else:
+        nodes = requested_nodes(requests, *pages_and_edges, max_hops)
+    routes = _routes(requests, nodes, max_hops)
     pages = nodes.select(
         "site", F.col("title").alias("target"), F.col("revid").alias("source_revid")
     )
@@ -415,19 +415,10 @@ def changed_articles(result: SyncResult, stored_at: datetime | None = None) -> D
     return merged.where("_changed").drop("_changed").unionByName(inserted)
 
 
-def overlay_deltas(base: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Corpus ``base`` with delta rows (articles columns plus ``batch_id``) applied.
-
-    The newest batch's row of a key wins; keys without a delta keep the base
-    row.
-    """
-    columns = base.columns
-    latest = deltas.groupBy(*KEY).agg(
-        F.max_by(F.struct(*[c for c in columns if c not in KEY]), "batch_id").alias("d")
-    )
-    latest = latest.select(*KEY, "d.*").select(*columns)
-    untouched = keyed_filter(base, key_side(latest), "left_anti")
-    return untouched.unionByName(latest)
+def overlay_delta(base: DataFrame, delta: DataFrame) -> DataFrame:
+    """Corpus ``base`` with the rows of ``delta`` (the same columns) in place of its own."""
+    untouched = keyed_filter(base, key_side(delta), "left_anti")
+    return untouched.unionByName(delta)
 
 
 def upsert_articles(result: SyncResult) -> DataFrame:

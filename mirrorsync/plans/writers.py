@@ -119,7 +119,7 @@ def write_listing_sync(
     }
     pages = inputs.source_pages.where(F.col("site") == site)
     requests = sy.listing_requests(pages, namespace, start, descending)
-    result = sy.plan_sync(requests, inputs)
+    result = sy.plan_sync(requests, inputs, whole_listing=True)
     paths = sy.write_sync(result, out, session["session_id"], processed_at, outcomes_path)
     paths["sessions"] = f"{out}/sessions"
     added = spark.createDataFrame([session], sessions.schema)
@@ -151,7 +151,7 @@ def write_resumed_sync(
     requests = ss.resume_requests(
         sessions, outcomes, inputs.source_pages, session_id, start, descending
     )
-    result = sy.plan_sync(requests.select("site", "title"), inputs)
+    result = sy.plan_sync(requests.select("site", "title"), inputs, whole_listing=True)
     paths = sy.write_sync(result, out, requests, processed_at, outcomes_path)
     resumed = ss.resumed_sessions(sessions, session_id).select(
         "session_id", F.lit(True).alias("_resumed")

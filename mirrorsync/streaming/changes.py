@@ -18,7 +18,6 @@ and no watermark is set, so late rows are always applied.
 from __future__ import annotations
 
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from pyspark.sql import types as T
 from mirrorsync.operators import changes as ch
 from mirrorsync.plans import sync as sy
 from mirrorsync.session import checkpoint_dir
+from mirrorsync.sources.tables import write_by_site
 
 NEWEST_FIELDS = ["ts", "rcid", "revid", "namespace", "is_minor", "is_anon", "is_bot", "is_redirect"]
 
@@ -140,22 +140,15 @@ def committed_batches(spark: SparkSession, parent: str) -> dict[int, str]:
     return found
 
 
-def read_batches(
-    spark: SparkSession, parent: str, before_batch: int | None = None
-) -> DataFrame | None:
+def read_batches(spark: SparkSession, parent: str) -> DataFrame | None:
     """The committed rows of every batch under ``parent`` with a ``batch_id`` column.
 
-    With ``before_batch``, only earlier batches are read.  Returns None when
-    there is nothing committed yet.
+    Returns None when there is nothing committed yet.
     """
     chosen = committed_batches(spark, parent)
-    paths = [
-        path
-        for batch_id, path in sorted(chosen.items())
-        if before_batch is None or batch_id < before_batch
-    ]
-    if not paths:
+    if not chosen:
         return None
+    paths = [path for _, path in sorted(chosen.items())]
     rows = spark.read.option("basePath", parent).parquet(*paths)
     return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
 
@@ -220,20 +213,25 @@ def pending_refresh(
 # Streaming sync --------------------------------------------------------------
 
 
-def current_corpus(
-    spark: SparkSession, base: DataFrame, folder: str, before_batch: int | None = None
-) -> DataFrame:
-    """The stored corpus: ``base`` overlaid with the article deltas in ``folder``.
+def _latest(spark: SparkSession, parent: str) -> DataFrame | None:
+    """The rows of the newest committed output under ``parent``, if any."""
+    chosen = committed_batches(spark, parent)
+    return spark.read.parquet(chosen[max(chosen)]) if chosen else None
+
+
+def current_corpus(spark: SparkSession, base: DataFrame, folder: str) -> DataFrame:
+    """The corpus as the feed read so far leaves it: ``base`` with the changed articles in ``folder``."""
+    delta = _latest(spark, f"{folder}/deltas")
+    return base if delta is None else sy.overlay_delta(base, delta)
+
 
-    With ``before_batch``, only the deltas of earlier batches count.  A batch
-    that is replayed after writing its delta must see the corpus as it was
-    before its first attempt; otherwise it would take its own changes for
-    stored ones and record outcomes that say nothing changed.
+def write_current_corpus(spark: SparkSession, base: DataFrame, folder: str, out: str) -> None:
+    """Write :func:`current_corpus` to the new folder ``out``, to be the ``base`` of later runs.
+
+    Every run syncs all pages that the feed has nominated since ``base``, so doing
+    this now and then keeps runs short.
     """
-    deltas = read_batches(spark, f"{folder}/deltas", before_batch)
-    if deltas is None:
-        return base
-    return sy.overlay_deltas(base, deltas)
+    write_by_site(current_corpus(spark, base, folder), out)
 
 
 def run_change_stream_sync(
@@ -244,47 +242,32 @@ def run_change_stream_sync(
     namespace: int = 0,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Apply the feed to the corpus micro-batch by micro-batch.
+    """Bring the corpus up to date with all of the feed that has landed.
 
-    Each batch nominates the titles whose newest qualifying change is not
-    stored yet, syncs them against the corpus as the previous batches left
-    it, and writes the changed articles under ``folder/deltas/batch_id=N``
-    before its outcomes under ``folder/outcomes/batch_id=N``.  A replayed
-    batch skips whatever it already committed.
-    """
-    stream = feed_stream(spark, feed_path, max_files_per_trigger)
-    # The listing and the renders are fixed for the run, so redirects are
-    # walked and responses parsed once here, and every batch joins its requests to the results.
-    inputs = sy.with_renders(sy.with_closure(inputs))
-
-    def sync_batch(batch: DataFrame, batch_id: int) -> None:
-        if _committed_attempt(spark, _batch_dir(f"{folder}/outcomes", batch_id)):
-            return
-        corpus = current_corpus(spark, inputs.articles, folder, before_batch=batch_id)
-        requests = ch.nominated_titles(batch, corpus, namespace).select("site", "title")
-        step = replace(inputs, articles=corpus)
-        result = sy.settled(sy.plan_sync(requests, step))
-        write_batch_output(spark, sy.changed_articles(result), f"{folder}/deltas", batch_id)
-        write_batch_output(spark, sy.outcomes_of(result), f"{folder}/outcomes", batch_id)
+    Micro-batches only record the newest change of each page they touch.  What to
+    refresh is then decided from the newest changes of all batches so far, against
+    ``inputs.articles``: a page that an earlier batch nominated is withdrawn if its
+    newest change turned out to be a minor one, and results never depend on how the
+    feed was cut.  Only keys and revids are read to decide.
 
-    query = (
-        stream.writeStream.foreachBatch(sync_batch)
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    The changed articles are written under ``folder/deltas``, then the outcomes under
+    ``folder/outcomes``, both named by the last batch they cover.  A run that failed
+    in between goes on where it stopped, and one without new changes does nothing.
+    """
+    run_pending_refresh(spark, feed_path, folder, max_files_per_trigger)
+    last = max(committed_batches(spark, f"{folder}/updates"), default=None)
+    if last is None or _committed_attempt(spark, _batch_dir(f"{folder}/outcomes", last)):
+        return
+    requests = pending_from_updates(spark, folder, inputs.articles, namespace)
+    result = sy.settled(sy.plan_sync(requests.select("site", "title"), sy.with_renders(inputs)))
+    write_batch_output(spark, sy.changed_articles(result), f"{folder}/deltas", last)
+    write_batch_output(spark, sy.outcomes_of(result), f"{folder}/outcomes", last)
 
 
 def stream_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcomes of a streaming sync: per (site, title), those of its latest batch."""
-    rows = read_batches(spark, f"{folder}/outcomes")
-    if rows is None:
-        return spark.createDataFrame([], sy.OUTCOME_SCHEMA)
-    latest = rows.groupBy("site", "title").agg(
-        F.max_by(F.struct(*sy.OUTCOME_COLUMNS), "batch_id").alias("o")
-    )
-    return latest.select(*[F.col("o")[c].alias(c) for c in sy.OUTCOME_COLUMNS])
+    """Outcomes of a streaming sync: one row for each page that the feed asks to refresh."""
+    rows = _latest(spark, f"{folder}/outcomes")
+    return spark.createDataFrame([], sy.OUTCOME_SCHEMA) if rows is None else rows
 
 
 def change_stream_sync(

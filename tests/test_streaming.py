@@ -11,6 +11,7 @@ import datetime as dt
 import os
 import tempfile
 from collections import Counter
+from dataclasses import replace
 
 import duckdb
 import pyarrow.compute as pc
@@ -84,45 +85,77 @@ def test_pending_refresh_does_not_depend_on_batch_sizes(spark, sf001):
     )
 
 
-def _snapshot(spark, folder: str) -> tuple[Counter, Counter]:
-    outcomes = sc.read_batches(spark, f"{folder}/outcomes")
-    deltas = sc.read_batches(spark, f"{folder}/deltas").drop("stored_at")
-    deltas = deltas.withColumn("payload", F.to_json("payload")).withColumn(
-        "aliases", F.to_json("aliases")
-    )
-    return Counter(map(tuple, outcomes.collect())), Counter(map(tuple, deltas.collect()))
+def _inputs(spark, base: str) -> sy.SyncInputs:
+    t = Tables(spark, base)
+    return sy.SyncInputs(t.source_pages, t.redirect_edges, t.articles, t.render_log)
 
 
-def test_replayed_sync_batch_leaves_corpus_and_outcomes_unchanged(spark, sf001):
-    feed_folder = tempfile.mkdtemp(prefix="feed-")
-    for i, part in enumerate(_feed_parts(sf001, 2)):
-        _land(feed_folder, part, i)
-    t = Tables(spark, sf001)
-    inputs = sy.SyncInputs(t.source_pages, t.redirect_edges, t.articles, t.render_log)
-    folder = sc.new_stream_folder(spark, "change-stream-test")
-    sc.run_change_stream_sync(spark, feed_folder, inputs, folder, max_files_per_trigger=1)
-    before = _snapshot(spark, folder)
-    assert sum(before[1].values()) > 0
-
-    # Simulate a failure of the last batch after its corpus delta was
-    # committed but before its outcomes and the query's commit were: the
-    # outcome files lack their success marker and the commit log lacks the
-    # batch (with the checksum the local file system keeps beside it).
-    local = folder.removeprefix("file:")
-    committed = sc.committed_batches(spark, f"{folder}/outcomes")
-    last = max(committed)
-    os.remove(committed[last].removeprefix("file:") + "/_SUCCESS")
-    os.remove(f"{local}/_checkpoint/commits/{last}")
-    crc = f"{local}/_checkpoint/commits/.{last}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
-    assert last not in sc.committed_batches(spark, f"{folder}/outcomes")
-
-    sc.run_change_stream_sync(spark, feed_folder, inputs, folder, max_files_per_trigger=1)
-    assert os.path.exists(f"{local}/_checkpoint/commits/{last}")
-    attempts = os.listdir(f"{local}/outcomes/batch_id={last}")
-    assert len([a for a in attempts if a.startswith("attempt=")]) == 2
-    assert _snapshot(spark, folder) == before
+def _result(spark, base: str, folder: str) -> tuple[Counter, Counter]:
+    """The outcomes and the corpus that a streaming sync left."""
+    corpus = sc.current_corpus(spark, _inputs(spark, base).articles, folder).select(
+        "site", "title", "revid", F.md5("html"), F.to_json("aliases"), F.to_json("payload")
+    )
+    return tuple(Counter(map(tuple, df.collect())) for df in (sc.stream_outcomes(spark, folder), corpus))
+
+
+def test_sync_does_not_depend_on_how_the_feed_is_cut(spark, sf001):
+    """One file, many files in one run, and files that arrive between runs, latest first."""
+    inputs, found = _inputs(spark, sf001), []
+    for parts, runs in ((1, 1), (6, 1), (3, 3)):
+        feed_folder, folder = tempfile.mkdtemp(prefix="feed-"), sc.new_stream_folder(spark, "cut")
+        for i, part in enumerate(_feed_parts(sf001, parts)):
+            _land(feed_folder, part, i)
+            if runs > 1 or i == parts - 1:
+                sc.run_change_stream_sync(spark, feed_folder, inputs, folder, max_files_per_trigger=1)
+        assert len(sc.committed_batches(spark, f"{folder}/outcomes")) == runs
+        found.append(_result(spark, sf001, folder))
+    assert found[0] == found[1] == found[2] and found[0][0]
+
+
+def test_a_page_is_withdrawn_when_a_later_batch_brings_a_minor_edit(spark, sf001, scratch):
+    feed = pq.read_table(os.path.join(sf001, "recent_changes.parquet"))
+    _land(scratch, feed, 0)
+    inputs, folder = _inputs(spark, sf001), sc.new_stream_folder(spark, "withdrawn")
+    sc.run_change_stream_sync(spark, scratch, inputs, folder)
+    before = {(r.site, r.title): r for r in sc.stream_outcomes(spark, folder).collect()}
+    site, title = next(k for k, r in sorted(before.items()) if r.outcome == "updated" and r.target == r.title)
+    # A made-up minor edit of this page, newer than all others.
+    last = feed.sort_by([("ts", "descending")]).slice(0, 1).to_pylist()[0]
+    edit = last | {
+        "rcid": 10**9, "site": site, "title": title, "change_type": "edit", "is_minor": True, "ts": last["ts"] + dt.timedelta(days=1)
+    }
+    _land(scratch, type(feed).from_pylist([edit], feed.schema), 1)
+    sc.run_change_stream_sync(spark, scratch, inputs, folder)
+    after = {(r.site, r.title) for r in sc.stream_outcomes(spark, folder).collect()}
+    assert after == before.keys() - {(site, title)}
+    one = (F.col("site") == site) & (F.col("title") == title)
+    corpus = sc.current_corpus(spark, inputs.articles, folder)
+    assert corpus.where(one).first().revid == inputs.articles.where(one).first().revid
+
+
+def test_a_run_that_failed_before_its_outcomes_is_finished_by_the_next(spark, sf001, scratch):
+    _land(scratch, _feed_parts(sf001, 1)[0], 0)
+    inputs, folder = _inputs(spark, sf001), sc.new_stream_folder(spark, "failed")
+    sc.run_change_stream_sync(spark, scratch, inputs, folder)
+    before = _result(spark, sf001, folder)
+    # As if it had stopped after the corpus delta: the outcomes lack their success marker.
+    (path,) = sc.committed_batches(spark, f"{folder}/outcomes").values()
+    os.remove(path.removeprefix("file:") + "/_SUCCESS")
+    assert sc.stream_outcomes(spark, folder).count() == 0
+    for _ in range(2):
+        sc.run_change_stream_sync(spark, scratch, inputs, folder)
+        assert len([a for a in os.listdir(os.path.dirname(path.removeprefix("file:"))) if a.startswith("attempt=")]) == 2
+    assert _result(spark, sf001, folder) == before
+
+
+def test_a_written_corpus_is_the_base_of_later_runs(spark, sf001, scratch):
+    _land(scratch, _feed_parts(sf001, 1)[0], 0)
+    inputs, folder = _inputs(spark, sf001), sc.new_stream_folder(spark, "folded")
+    sc.run_change_stream_sync(spark, scratch, inputs, folder)
+    sc.write_current_corpus(spark, inputs.articles, folder, f"{scratch}-corpus")
+    base = replace(inputs, articles=spark.read.parquet(f"{scratch}-corpus"))
+    again = sc.change_stream_sync(spark, scratch, base)
+    assert again.where("outcome IN ('new', 'updated')").count() == 0
 
 
 def test_a_job_goes_on_from_its_folder(spark, sf001):
