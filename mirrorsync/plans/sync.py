@@ -50,7 +50,7 @@ from mirrorsync.operators.redirects import (
 )
 from mirrorsync.operators.sessions import session_counters as _session_counters
 from mirrorsync.session import broadcast_if_small, checkpoint_dir
-from mirrorsync.sources.renders import latest_renders, parse_renders
+from mirrorsync.sources.renders import parse_renders
 from mirrorsync.sources.tables import write_by_site
 
 KEY = ["site", "title"]
@@ -179,15 +179,47 @@ def _routes(requests: DataFrame, nodes: DataFrame, max_hops: int) -> DataFrame:
     )
 
 
-def renders_for(renders: DataFrame, wanted: DataFrame) -> DataFrame:
+#: Render ids sent to every task at once; an id takes a few dozen bytes there.
+FETCH_LIMIT = 1_000_000
+
+
+def renders_for(inputs: SyncInputs, wanted: DataFrame) -> DataFrame:
     """The chosen render of each wanted page revision (site, title, revid).
 
-    Render rows are narrowed to the wanted revisions before the latest one is
-    chosen.  If ``wanted`` is marked for broadcast, other renders' HTML
-    stays in the tasks that read it; otherwise the join shuffles it, on the
-    aggregation's own keys.
+    Which render that is, is settled on keys alone.  Its content is then fetched by
+    ``fetch_id``: each task keeps the rows that it reads and was told to keep, so the HTML of other
+    renders is never shuffled.  Many ids are told in ranges of ``FETCH_LIMIT`` at most, and
+    each range scans only the row groups that hold it, as renders land in the order of their ids.
     """
-    return latest_renders(renders.join(wanted, REVISION, "left_semi"))
+    checkpoint_dir(wanted.sparkSession)
+    keys = inputs.typed_renders().select(*REVISION, "fetched_at", "fetch_id")
+    newest = F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"]
+    ids = keys.join(wanted, REVISION, "left_semi").groupBy(*REVISION).agg(newest.alias("fetch_id"))
+    ids = ids.select("fetch_id").checkpoint()
+    landed = inputs.renders if inputs.renders is not None else inputs.render_log
+    found = None
+    for low, high in _id_ranges(ids):
+        inside = F.lit(True)
+        if low is not None:
+            inside = inside & (F.col("fetch_id") > low)
+        if high is not None:
+            inside = inside & (F.col("fetch_id") <= high)
+        part = landed.where(inside).join(F.broadcast(ids.where(inside)), "fetch_id", "left_semi")
+        found = part if found is None else found.unionByName(part)
+    if inputs.renders is None:
+        found = parse_renders(found, with_payload=True)
+    return found.dropDuplicates(["fetch_id"])  # landed rows may repeat
+
+
+def _id_ranges(ids: DataFrame) -> list[tuple[int | None, int | None]]:
+    """Ranges (above, up to) that together hold all ``ids``, and each at most about half of ``FETCH_LIMIT``."""
+    count = ids.count()
+    if count <= FETCH_LIMIT:
+        return [(None, None)]
+    parts = -(-2 * count // FETCH_LIMIT)
+    shares = [i / parts for i in range(1, parts)]
+    cuts = sorted({int(c) for c in ids.approxQuantile("fetch_id", shares, 0.25 / parts)})
+    return list(zip([None, *cuts], [*cuts, None], strict=True))
 
 
 def plan_sync(
@@ -278,10 +310,12 @@ def outcomes_of(result: SyncResult) -> DataFrame:
 
 def attach_renders(result: SyncResult) -> DataFrame:
     """Manifest rows with the chosen render's HTML, or has_render false."""
-    chosen = renders_for(result.inputs.typed_renders(), result.manifest).select(
+    checkpoint_dir(result.targets.sparkSession)
+    manifest = result.manifest.checkpoint()
+    chosen = renders_for(result.inputs, manifest).select(
         *KEY, "revid", F.lit(True).alias("_found"), "html"
     )
-    joined = result.manifest.join(chosen, ["site", "title", "revid"], "left")
+    joined = manifest.join(chosen, REVISION, "left")
     return joined.select(
         *KEY,
         "revid",
@@ -318,7 +352,7 @@ def _content_changes(result: SyncResult) -> DataFrame:
         written.select(*KEY, F.col("source_revid").alias("revid")), BROADCAST_KEY_LIMIT
     )
     content = written.join(
-        renders_for(result.inputs.typed_renders(), wanted).select(
+        renders_for(result.inputs, wanted).select(
             *KEY,
             F.col("revid").alias("source_revid"),
             F.col("html").alias("_html"),

@@ -14,8 +14,10 @@ from dataclasses import replace
 import pytest
 
 from mirrorsync import jobs
+from mirrorsync.operators.redirects import requested_nodes, resolve_all
 from mirrorsync.plans import sync as sy
 from mirrorsync.plans.writers import write_render_ingest
+from mirrorsync.sources.renders import latest_renders, parse_renders
 from mirrorsync.sources.tables import Tables
 
 JOBS = sorted(
@@ -92,3 +94,29 @@ def test_corpus_rewrite_keeps_untouched_html_in_place(spark, smallest):
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan, plan
     anti = [line for line in plan.splitlines() if "LeftAnti" in line]
     assert all("BroadcastHashJoin" in line for line in anti), anti
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_render_content_is_fetched_by_id_in_ranges(spark, sf001, scratch, monkeypatch, stored):
+    """However many revisions change, only the chosen renders' HTML leaves the task that reads it."""
+    t = Tables(spark, sf001)
+    inputs = sy.SyncInputs(t.source_pages, t.redirect_edges, t.articles, t.render_log)
+    if stored:
+        inputs = replace(inputs, renders=spark.read.parquet(write_render_ingest(t.render_log, scratch + "/in")["renders"]))
+    want = latest_renders(parse_renders(t.render_log)).select("site", "title", "revid", "fetch_id", "html")
+    monkeypatch.setattr(sy, "FETCH_LIMIT", 100)
+    found = sy.renders_for(inputs, want.select("site", "title", "revid")).select(want.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+    plan = _plan(found)
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert len(semi) > 3 and all("BroadcastHashJoin" in line for line in semi), plan
+    assert "SortMergeJoin" not in plan, plan
+
+
+def test_a_sync_looks_up_only_what_its_requests_lead_to(spark, sf001):
+    t = Tables(spark, sf001)
+    walked = resolve_all(t.source_pages, t.redirect_edges).where("status = 'resolved' AND hops > 1").orderBy("title").limit(5).collect()
+    requests = spark.createDataFrame([(r.site, r.title) for r in walked], "site string, title string")
+    nodes = requested_nodes(requests, t.source_pages, t.redirect_edges).collect()
+    passed = {(r.site, a.title) for r in walked for a in r.path} | {(r.site, r.target) for r in walked}
+    assert sorted((n.site, n.title) for n in nodes) == sorted(passed)
