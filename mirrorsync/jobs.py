@@ -23,6 +23,7 @@ from mirrorsync.operators import conflicts as cf
 from mirrorsync.operators import corpus as co
 from mirrorsync.operators import links as ln
 from mirrorsync.operators import pages as pg
+from mirrorsync.operators import rank as rk
 from mirrorsync.operators import redirects as rd
 from mirrorsync.operators import sessions as ss
 from mirrorsync.plans import renders as rr
@@ -350,6 +351,11 @@ def siteinfo_rejects(spark: SparkSession, base: str) -> DataFrame:
     return si.siteinfo_rejects(_t(spark, base).siteinfo_log)
 
 
+def merge_siteinfo(spark: SparkSession, base: str) -> DataFrame:
+    """Each site's merged site info, and what its newest response changed."""
+    return si.merge_siteinfo(_t(spark, base).siteinfo_log)
+
+
 def siteinfo_history(spark: SparkSession, base: str) -> DataFrame:
     """Per site and section: fetches holding it, value changes and last fetch."""
     return si.siteinfo_history(_t(spark, base).siteinfo_log)
@@ -414,6 +420,12 @@ def reconcile_replicas(spark: SparkSession, base: str) -> DataFrame:
     return cf.reconcile_replicas(_t(spark, base).article_versions)
 
 
+def reconcile_from_start(spark: SparkSession, base: str) -> DataFrame:
+    """An interrupted reconciliation continued from the routine start title; earlier titles stay as they are."""
+    clean = cf.reconcile_from_start(_t(spark, base).article_versions, SCAN_START)
+    return clean.select("site", "title", "version_id", "revid", "html", "aliases")
+
+
 # Sessions ----------------------------------------------------------------------
 
 
@@ -449,6 +461,20 @@ def dedupe_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return ss.dedupe_outcomes(_t(spark, base).sync_outcomes)
 
 
+# Publishing --------------------------------------------------------------------
+
+
+def export_dump(spark: SparkSession, base: str) -> DataFrame:
+    """The stored corpus as JSON lines that another mirror can import."""
+    return dm.export_dump(_t(spark, base).articles)
+
+
+def article_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored article's rank by the links among the articles of its site."""
+    t = _t(spark, base)
+    return rk.article_rank(t.articles, t.source_pages, t.redirect_edges)
+
+
 # Syncs -------------------------------------------------------------------------
 
 

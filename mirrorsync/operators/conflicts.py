@@ -167,9 +167,12 @@ def reconcile(
     Returns (clean, discarded, report): one clean row per title with the
     winner's content and the union of all versions' aliases; the versions that
     lost; and the per-title conflict report.  Unconflicted titles pass through
-    with ``discarded`` 0.
+    with ``discarded`` 0.  So do titles before ``start``, with one row for each of
+    their versions; they are left for another run.
     """
+    earlier = None
     if start is not None:
+        earlier = versions.where(F.col("title") < start)
         versions = versions.where(F.col("title") >= start)
     distinct = distinct_versions(versions)
     summary = title_summary(distinct)
@@ -190,6 +193,16 @@ def reconcile(
         "t.n_versions",
         (F.col("t.n_versions") - 1).alias("discarded"),
     )
+    if earlier is not None:
+        left = union_replicas(earlier).select(
+            *VERSION_KEY,
+            "revid",
+            "html",
+            normalize_aliases(F.col("aliases")).alias("aliases"),
+            F.lit(1).cast("long").alias("n_versions"),
+            F.lit(0).cast("long").alias("discarded"),
+        )
+        clean = clean.unionByName(left)
     losers = distinct.select(*VERSION_KEY).join(winners, VERSION_KEY, "left_anti")
     lost = union_replicas(versions.join(losers, VERSION_KEY, "left_semi"))
     return clean, lost, _report(summary)
@@ -200,10 +213,16 @@ def reconcile_replicas(versions: DataFrame) -> DataFrame:
     return reconcile(versions)[0]
 
 
+def reconcile_from_start(versions: DataFrame, start: str) -> DataFrame:
+    """The clean corpus from ``start`` on, and the versions of earlier titles as they are."""
+    return reconcile(versions, start)[0]
+
+
 def write_reconciled(versions: DataFrame, out: str, start: str | None = None) -> dict[str, str]:
     """Write the clean corpus, the discarded versions and the report under ``out``.
 
-    ``start`` is the first title to reconcile, to go on after an earlier run.
+    ``start`` is the first title to reconcile, to go on after an earlier run; the versions
+    of earlier titles are in the clean corpus too.
     """
     clean, lost, report = reconcile(versions, start)
     paths = {

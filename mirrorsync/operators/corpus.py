@@ -23,9 +23,19 @@ from mirrorsync.operators.redirects import (
 KEY = ["site", "title"]
 
 
-def scan_articles(articles: DataFrame, requests: DataFrame) -> DataFrame:
-    """Stored articles whose (site, title) is requested; each appears once."""
-    return articles.join(requests.select(*KEY), KEY, "left_semi")
+def scan_articles(
+    articles: DataFrame, requests: DataFrame | None = None, start: str | None = None
+) -> DataFrame:
+    """Stored articles: all, those requested by (site, title), or those from ``start`` on.
+
+    Titles compare in binary order.  In a corpus sorted by title the start is found from
+    the files' statistics, without reading what comes before it.
+    """
+    if start is not None:
+        articles = articles.where(F.col("title") >= start)
+    if requests is not None:
+        articles = articles.join(requests.select(*KEY), KEY, "left_semi")
+    return articles
 
 
 def doomed_titles(requests: DataFrame, source_pages: DataFrame) -> DataFrame:

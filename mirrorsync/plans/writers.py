@@ -56,6 +56,14 @@ def write_import_dump(doc_dump: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
+def write_export_dump(articles: DataFrame, out: str) -> str:
+    """Write the corpus as UTF-8 JSON lines to ``out/dump``, one folder per site."""
+    path = f"{out}/dump"
+    lines = dm.export_dump(articles).select("site", F.col("line").alias("value"))
+    lines.write.mode("errorifexists").partitionBy("site").text(path)
+    return path
+
+
 def write_siteinfo(
     siteinfo_log: DataFrame, out: str, stored: DataFrame | None = None
 ) -> dict[str, object]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mirrorsync.functions.aliases import alias, normalize_aliases
 from mirrorsync.functions.json import is_string, with_parsed
+from mirrorsync.sources.renders import PROMOTED_KEYS
 
 DESIGN_PREFIX = "_design/"
 
@@ -63,6 +64,60 @@ def import_dump(doc_dump: DataFrame) -> DataFrame:
     )
 
 
+def _text(value: Column) -> Column:
+    """A string as JSON text."""
+    return F.regexp_extract(F.to_json(F.array(value)), r"(?s)^\[(.*)\]$", 1)
+
+
+def _object(members: list[Column]) -> Column:
+    """A JSON object of ``"key":value`` members; null ones are left out."""
+    return F.concat(F.lit("{"), F.array_join(F.array(*members), ","), F.lit("}"))
+
+
+def _member(key: str, value: Column) -> Column:
+    return F.concat(F.lit(f'"{key}":'), value)
+
+
+def export_dump(articles: DataFrame) -> DataFrame:
+    """(site, title, line): each stored article as a dump line that :func:`import_dump` reads.
+
+    Payload entries go back into ``parse`` as the JSON text they were stored as, so no number or
+    key order changes; only line breaks between values become spaces.  An entry
+    that is not JSON is exported as a string.  A null revid is left out, and so are payload
+    entries that the columns replace.
+    """
+    entries = F.map_entries(F.map_filter("payload", lambda k, v: ~k.isin(PROMOTED_KEYS)))
+
+    def json(v: Column) -> Column:
+        return F.when(F.try_parse_json(v).isNotNull(), F.translate(v, "\r\n", "  ")).otherwise(_text(v))
+
+    payload = F.transform(
+        entries, lambda e: F.concat(_text(e["key"]), F.lit(":"), F.coalesce(json(e["value"]), F.lit("null")))
+    )
+    aliases = F.transform(
+        normalize_aliases(F.col("aliases")),
+        lambda a: F.when(a["fragment"].isNull(), _text(a["title"])).otherwise(
+            F.to_json(F.array(a["title"], a["fragment"]))
+        ),
+    )
+    parse = _object(
+        [
+            _member("title", _text(F.col("title"))),
+            _member("revid", F.col("revid").cast("string")),
+            _member("text", _object([_member("*", _text(F.col("html")))])),
+            F.when(F.size("payload") > 0, F.nullif(F.array_join(payload, ","), F.lit(""))),
+        ]
+    )
+    line = _object(
+        [
+            _member("_id", _text(F.col("title"))),
+            _member("parse", parse),
+            _member("aliases", F.concat(F.lit("["), F.array_join(aliases, ","), F.lit("]"))),
+        ]
+    )
+    return articles.select("site", "title", line.alias("line"))
+
+
 def dump_rejects(doc_dump: DataFrame) -> DataFrame:
     """Lines that cannot be imported, carried unchanged with reason 'malformed'."""
     return _parsed(doc_dump).where(~F.col("_valid")).select(

@@ -121,6 +121,34 @@ def siteinfo_refresh(siteinfo_log: DataFrame) -> DataFrame:
     )
 
 
+def merge_siteinfo(siteinfo_log: DataFrame) -> DataFrame:
+    """What each site's newest usable response changes in the record that the older ones left.
+
+    One row for each (site, section) of the merged record, with its ``content`` and
+    ``change``: 'added' (only in the newest response), 'replaced', 'same' (equal as JSON, whatever
+    the order of keys) or 'kept' (only in the record).
+    """
+    parsed = read_siteinfo(siteinfo_log)
+    order = F.struct("fetched_at", "fetch_id")
+    newest = parsed.groupBy("site").agg(F.max(order).alias("newest"))
+    entries = parsed.select(
+        "site", "fetched_at", "fetch_id", F.explode("sections").alias("section", "value")
+    ).join(newest, "site")
+    is_new = order == F.col("newest")
+    held = entries.groupBy("site", "section").agg(
+        F.max(F.when(is_new, F.struct(order.alias("at"), "value"))).alias("new"),
+        F.max(F.when(~is_new, F.struct(order.alias("at"), "value"))).alias("old"),
+    )
+    change = (
+        F.when(F.col("new").isNull(), "kept")
+        .when(F.col("old").isNull(), "added")
+        .when(F.col("new.value").eqNullSafe(F.col("old.value")), "same")
+        .otherwise("replaced")
+    )
+    content = F.when(F.col("new").isNull(), F.col("old.value")).otherwise(F.col("new.value"))
+    return held.select("site", "section", content.alias("content"), change.alias("change"))
+
+
 def siteinfo_history(siteinfo_log: DataFrame) -> DataFrame:
     """Per site and section: fetches holding it, value changes and last fetch time."""
     parsed = read_siteinfo(siteinfo_log)

@@ -12,9 +12,12 @@ def read_titles(title_requests: DataFrame) -> DataFrame:
     """One row per non-blank line: request_id, site, list_name, line_no, title.
 
     The title is the line without leading and trailing white space; case,
-    inner spaces and Unicode are kept.  Repeated titles stay separate rows.
+    inner spaces and Unicode are kept.  Titles given one by one (``list_name`` is
+    null) are taken as they are.  Repeated titles stay separate rows.
     """
-    stripped = title_requests.withColumn("title", strip_white_space(F.col("line")))
+    given = F.col("list_name").isNull()
+    title = F.when(given, F.col("line")).otherwise(strip_white_space(F.col("line")))
+    stripped = title_requests.withColumn("title", title)
     return stripped.where(F.length("title") > 0).select(
         "request_id", "site", "list_name", "line_no", "title"
     )
@@ -26,7 +29,7 @@ def read_title_items(spark: SparkSession, site: str, items: list[str]) -> DataFr
     A file holds one title per line; Spark's text source always decodes UTF-8,
     whatever the machine's locale.  Gives the columns of the ``title_requests``
     table so the rest of the pipeline is shared; :func:`read_titles` then
-    strips and drops blank lines.  ``request_id`` is unique but not consecutive,
+    strips the files' lines and drops blank ones.  ``request_id`` is unique but not consecutive,
     and ``line_no`` is left null: numbering lines would need one task per file.
     ``list_name`` is null for titles given one by one.
     """

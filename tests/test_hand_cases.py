@@ -336,7 +336,7 @@ def test_a_version_held_by_two_replicas_counts_once(spark):
 
 def test_reconciling_writes_winners_losers_and_a_report_from_the_start_title(spark, scratch):
     versions = spark.createDataFrame(
-        [(SITE, "A", "v0", 0, 1, "early", []),
+        [(SITE, "A", "v0", 0, 1, "early", []), (SITE, "A", "v9", 1, 4, "later", []),
          (SITE, "M", "v1", 0, None, "default", [("B", "")]), (SITE, "M", "v2", 1, 3, "newer", [("A", "x")]),
          (SITE, "M", "v2", 2, 3, "newer", [("A", "x")]), (SITE, "Z", "v3", 2, None, "alone", [])],
         VERSIONS,
@@ -344,7 +344,7 @@ def test_reconciling_writes_winners_losers_and_a_report_from_the_start_title(spa
     paths = cf.write_reconciled(versions, f"{scratch}/reconciled", start="M")
     clean, lost, report = (spark.read.parquet(paths[p]) for p in ("clean", "discarded", "report"))
     assert sorted((r.title, r.version_id, r.revid, r.html, r.n_versions, r.discarded) for r in clean.collect()) == [
-        ("M", "v2", 3, "newer", 2, 1), ("Z", "v3", None, "alone", 1, 0)
+        ("A", "v0", 1, "early", 1, 0), ("A", "v9", 4, "later", 1, 0), ("M", "v2", 3, "newer", 2, 1), ("Z", "v3", None, "alone", 1, 0)
     ]
     assert alias_set(clean.where("title = 'M'").first().aliases) == {("A", "x"), ("B", None)}
     assert [(r.version_id, r.html, r.n_replicas) for r in lost.collect()] == [("v1", "default", 1)]
