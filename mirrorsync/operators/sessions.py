@@ -50,6 +50,28 @@ def session_counters(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def updated_counters(
+    counters: DataFrame | None, outcomes: DataFrame, sessions: str | DataFrame
+) -> DataFrame:
+    """Stored ``counters`` with those of ``sessions`` counted anew from the outcome log.
+
+    ``sessions`` is one session id, or a table of them.  The log's other sessions are
+    not read where files' statistics tell them apart, as each run adds its own files.  Counting a
+    session whole, and not adding to its old numbers, keeps replayed outcomes from counting
+    twice.  Without stored counters every session is counted.
+    """
+    if counters is None:
+        return session_counters(outcomes)
+    if isinstance(sessions, str):
+        own = outcomes.where(F.col("session_id") == sessions)
+        kept = counters.where(F.col("session_id") != sessions)
+    else:
+        ids = broadcast_if_small(sessions.select("session_id").distinct(), MAX_BROADCAST_POINTS)
+        own = outcomes.join(ids, "session_id", "left_semi")
+        kept = counters.join(ids, "session_id", "left_anti")
+    return kept.unionByName(session_counters(own))
+
+
 def sync_throughput(outcomes: DataFrame) -> DataFrame:
     """Per session: pages processed, time span, pace and error share.
 

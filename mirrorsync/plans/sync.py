@@ -48,10 +48,10 @@ from mirrorsync.operators.redirects import (
     redirect_nodes,
     requested_nodes,
 )
-from mirrorsync.operators.sessions import session_counters as _session_counters
+from mirrorsync.operators.sessions import updated_counters
 from mirrorsync.session import broadcast_if_small, checkpoint_dir
 from mirrorsync.sources.renders import parse_renders
-from mirrorsync.sources.tables import write_by_site
+from mirrorsync.sources.tables import save_bucketed, write_by_site
 
 KEY = ["site", "title"]
 REVISION = [*KEY, "revid"]
@@ -467,6 +467,8 @@ def write_sync(
     processed_at: datetime,
     outcomes_path: str | None = None,
     delete_not_found: bool = False,
+    counters: DataFrame | None = None,
+    corpus_table: str | None = None,
 ) -> dict[str, str]:
     """Write one sync run: next corpus, fetch manifest, outcomes and counters.
 
@@ -474,10 +476,13 @@ def write_sync(
     next corpus goes to ``out/corpus`` (one folder per site).  Outcomes are appended to
     ``outcomes_path`` (default ``out/outcomes``) under ``session``: one
     session id for the run, or a table (site, title, session_id) giving each
-    request's session.  Per-session counters are then recomputed from all
-    outcomes there.  The corpus is written before the outcomes, so committed
+    request's session.  Then the per-session counters are written: with ``counters``, those of an
+    earlier run, only this run's sessions are counted, else all in the log.  The corpus is written before the outcomes, so committed
     progress never runs ahead of the data.
 
+    With ``corpus_table``, the next corpus becomes a new table of this name instead, stored so that
+    later syncs need not shuffle it (see :func:`~mirrorsync.sources.tables.save_bucketed`).
+
     With ``delete_not_found``, stored articles that were requested but are gone
     from the listing leave the corpus, and their keys go to ``out/deleted``.
     """
@@ -495,7 +500,11 @@ def write_sync(
         corpus = keyed_filter(corpus, gone, "left_anti")
         deleted = keyed_filter(result.inputs.articles.select(*KEY, "revid"), gone, "left_semi")
         deleted.write.mode("errorifexists").parquet(paths["deleted"])
-    write_by_site(corpus, paths["corpus"])
+    if corpus_table:
+        paths["corpus"] = corpus_table
+        save_bucketed(corpus, corpus_table)
+    else:
+        write_by_site(corpus, paths["corpus"])
     result.manifest.write.mode("errorifexists").parquet(paths["manifest"])
     outcomes = outcomes_of(result)
     if isinstance(session, str):
@@ -507,7 +516,8 @@ def write_sync(
     ).write.mode("append").parquet(paths["outcomes"])
     spark = result.outcomes.sparkSession
     all_outcomes = spark.read.parquet(paths["outcomes"])
-    _session_counters(all_outcomes).write.mode("errorifexists").parquet(paths["counters"])
+    counted = updated_counters(counters, all_outcomes, session)
+    counted.write.mode("errorifexists").parquet(paths["counters"])
     return paths
 
 

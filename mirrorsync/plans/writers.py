@@ -107,12 +107,13 @@ def write_listing_sync(
     namespace: int = 0,
     start: str | None = None,
     descending: bool = False,
+    counters: DataFrame | None = None,
 ) -> dict[str, str]:
     """Sync one site's listing in a new session that :func:`write_resumed_sync` can resume.
 
     ``start`` is the first title to sync, in the given direction.  Outcomes are
-    appended to the log at ``outcomes_path``, and the sessions table is
-    written to ``out/sessions`` with the new session in it.
+    appended to the log at ``outcomes_path`` (for ``counters``, see
+    :func:`~mirrorsync.plans.sync.write_sync`), and the sessions table is written to ``out/sessions`` with the new session in it.
     """
     spark = sessions.sparkSession
     session = {
@@ -128,7 +129,7 @@ def write_listing_sync(
     pages = inputs.source_pages.where(F.col("site") == site)
     requests = sy.listing_requests(pages, namespace, start, descending)
     result = sy.plan_sync(requests, inputs, whole_listing=True)
-    paths = sy.write_sync(result, out, session["session_id"], processed_at, outcomes_path)
+    paths = sy.write_sync(result, out, session["session_id"], processed_at, outcomes_path, counters=counters)
     paths["sessions"] = f"{out}/sessions"
     added = spark.createDataFrame([session], sessions.schema)
     sessions.unionByName(added).write.mode("errorifexists").parquet(paths["sessions"])
@@ -144,6 +145,7 @@ def write_resumed_sync(
     session_id: str | None = None,
     start: str | None = None,
     descending: bool | None = None,
+    counters: DataFrame | None = None,
 ) -> dict[str, str]:
     """Resume each site's latest listing session, or the named one, and write its results.
 
@@ -154,13 +156,14 @@ def write_resumed_sync(
     fetch manifest are written, and the sessions table is rewritten to
     ``out/sessions`` with ``resumed_at`` set for the resumed sessions.
     ``start`` and ``descending`` override where and in which direction they go on.
+    ``counters`` are those that an earlier run wrote; other sessions are then not counted again.
     """
     outcomes = sessions.sparkSession.read.parquet(outcomes_path)
     requests = ss.resume_requests(
         sessions, outcomes, inputs.source_pages, session_id, start, descending
     )
     result = sy.plan_sync(requests.select("site", "title"), inputs, whole_listing=True)
-    paths = sy.write_sync(result, out, requests, processed_at, outcomes_path)
+    paths = sy.write_sync(result, out, requests, processed_at, outcomes_path, counters=counters)
     resumed = ss.resumed_sessions(sessions, session_id).select(
         "session_id", F.lit(True).alias("_resumed")
     )

@@ -67,3 +67,18 @@ def write_by_site(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     for a title range skips the row groups outside it.
     """
     df.sortWithinPartitions("site", "title").write.mode(mode).partitionBy("site").parquet(path)
+
+
+#: About 256 MB a bucket for a corpus of one terabyte.
+BUCKETS = 4096
+
+
+def save_bucketed(df: DataFrame, table: str, buckets: int | None = None) -> None:
+    """Save a keyed table as the new catalog table ``table``, bucketed by site and title.
+
+    Joins on these columns then read it bucket by bucket, without a shuffle, if there are at least as many
+    buckets as shuffle partitions.  That pays where every sync looks up its pages in the same corpus.
+    """
+    key, buckets = ["site", "title"], buckets or BUCKETS
+    rows = df.repartition(buckets, *key)  # one file for each bucket
+    rows.write.bucketBy(buckets, *key).sortBy(*key).saveAsTable(table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import uuid
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from mirrorsync.operators import sessions as ss
 from mirrorsync.plans import sync as sy
 from mirrorsync.plans import writers as wr
+from mirrorsync.sources import tables
 from mirrorsync.sources.tables import Tables
 from mirrorsync.sources.titles import read_title_items, read_titles, requested_titles
 
@@ -231,3 +233,54 @@ def test_a_sync_never_replaces_an_existing_output(spark, sf001, scratch):
     with pytest.raises(Exception, match="already exists"):
         sy.write_sync(result, f"{scratch}/once", "s2", WHEN)
     assert spark.read.parquet(paths["corpus"]).count() == before
+
+
+def test_only_the_sessions_of_a_run_are_counted_again(spark, sf001):
+    log = Tables(spark, sf001).sync_outcomes
+    whole = {r["session_id"]: r for r in ss.session_counters(log).collect()}
+    first, second, *others = sorted(whole)
+    # Made-up old numbers: they stay for sessions that the run does not touch.
+    old = ss.session_counters(log).withColumn("n_new", F.lit(-1).cast("long")).where(F.col("session_id") != second)
+    replayed = log.unionByName(log.where(F.col("session_id") == first))
+    for sessions in (first, spark.createDataFrame([(first,), (second,), (first,)], "session_id string")):
+        found = {r["session_id"]: r for r in ss.updated_counters(old, replayed, sessions).collect()}
+        assert found[first] == whole[first]
+        assert all(found[s]["n_new"] == -1 for s in others)
+        assert found.get(second) == (None if isinstance(sessions, str) else whole[second])
+    assert ss.updated_counters(None, log, first).count() == len(whole)
+
+
+def _above_scan(plan: str, table: str) -> list[str]:
+    """The nodes between the scan of a table and the join that reads it."""
+    lines = plan.splitlines()
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and table in line)
+    found, limit = [], depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < limit:
+            found.append(line.strip(" :+-"))
+            limit = depth(line)
+            if "Join" in line:
+                break
+    return found
+
+
+def test_a_bucketed_corpus_is_not_shuffled_by_the_next_sync(spark, sf001, scratch, monkeypatch):
+    t, table = Tables(spark, sf001), f"corpus_{uuid.uuid4().hex}"
+    monkeypatch.setattr(tables, "BUCKETS", 16)
+    requests = t.articles.select("site", "title").limit(200)
+    result = sy.plan_sync(requests, _inputs(t))
+    paths = sy.write_sync(result, f"{scratch}/run", "s1", WHEN, corpus_table=table)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        corpus = spark.table(paths["corpus"])
+        again = sy.outcomes_of(sy.plan_sync(requests, _inputs(t, corpus)))
+        above = _above_scan(again._jdf.queryExecution().executedPlan().toString(), table)
+        assert "SortMergeJoin" in above[-1] and not any("Exchange" in node for node in above), above
+        assert again.where("outcome IN ('new', 'updated')").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql(f"DROP TABLE {table}")
