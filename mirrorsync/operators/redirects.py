@@ -78,6 +78,9 @@ def redirect_nodes(source_pages: DataFrame, redirect_edges: DataFrame) -> DataFr
 FRONTIER_LIMIT = 100_000
 
 
+HOPS_AT_ONCE = 4
+
+
 def requested_nodes(
     requests: DataFrame,
     source_pages: DataFrame,
@@ -86,27 +89,30 @@ def requested_nodes(
 ) -> DataFrame:
     """The rows of :func:`redirect_nodes` that ``requests`` (site, title) lead to, and no others.
 
-    Chains are followed from the requested titles.  Each round looks up the titles
-    that the last one's redirects point to, so it costs a scan of the listing's key
-    columns, and a shuffle only of rows that were asked for while those are few.
-    Rounds end with the longest chain, after ``max_hops`` at the latest.
+    Edges are followed from the requested titles, ``HOPS_AT_ONCE`` in one job, until no new
+    title turns up.  The titles are sent to the tasks that read the edges and the
+    listing while they are few, so neither is shuffled.
     """
     checkpoint_dir(source_pages.sparkSession)
     key = ["site", "title"]
     edges = redirect_edges.withColumnRenamed("from_title", "title")
-    frontier, found = requests.select(*key).distinct().checkpoint(), None
-    for _ in range(max_hops + 1):
-        asked = broadcast_if_small(frontier, FRONTIER_LIMIT)
-        nodes = redirect_nodes(
-            source_pages.join(asked, key, "left_semi"),
-            edges.join(asked, key, "left_semi").withColumnRenamed("title", "from_title"),
-        ).checkpoint()
-        found = nodes if found is None else found.unionByName(nodes)
-        ahead = nodes.where("to_title IS NOT NULL").select("site", F.col("to_title").alias("title"))
-        frontier = ahead.distinct().join(found.select(*key), key, "left_anti").checkpoint()
+    reached = frontier = requests.select(*key).distinct().checkpoint()
+    for _ in range(0, max_hops, HOPS_AT_ONCE):
+        few = frontier.count() <= FRONTIER_LIMIT
+        hop, found = frontier, None
+        for _ in range(HOPS_AT_ONCE):
+            hop = edges.join(F.broadcast(hop) if few else hop, key)
+            hop = hop.select("site", F.col("to_title").alias("title"))
+            found = hop if found is None else found.unionByName(hop)
+        frontier = found.distinct().join(reached, key, "left_anti").checkpoint()
         if frontier.isEmpty():
             break
-    return found
+        reached = reached.unionByName(frontier)
+    asked = broadcast_if_small(reached, FRONTIER_LIMIT)
+    return redirect_nodes(
+        source_pages.join(asked, key, "left_semi"),
+        edges.join(asked, key, "left_semi").withColumnRenamed("title", "from_title"),
+    ).checkpoint()
 
 
 def redirect_targets(source_pages: DataFrame, redirect_edges: DataFrame) -> DataFrame:
