@@ -109,7 +109,7 @@ class Remembered:
     forgotten.  A word that is still in use moves along, so common words are computed once.
     """
 
-    def __init__(self, compute: Callable[[list], list[bytes]], most: int = 96 << 20):
+    def __init__(self, compute: Callable[[list], list[bytes]], most: int = 192 << 20):
         self.compute, self.most = compute, most
         self.now, self.before, self.size = {}, {}, 0
 
