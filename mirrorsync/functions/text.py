@@ -66,3 +66,14 @@ def rewrite_links(html: Column) -> Column:
         "",
     )
     return F.when(html.isNull(), F.lit(None).cast("string")).otherwise(joined)
+
+
+def replace_links(html: Column, addresses: Column) -> Column:
+    """Lead the document's wiki links, in order, to ``addresses``; a null one leaves its link as it is."""
+    links = F.zip_with(
+        F.regexp_extract_all(html, F.lit(LINK_PATTERN), 0),
+        addresses,
+        lambda link, address: F.coalesce(F.concat(F.lit('href="'), address, F.lit('"')), link),
+    )
+    pieces = F.split(html, LINK_PATTERN, -1)  # one more than there are links
+    return F.array_join(F.zip_with(pieces, links, lambda p, link: F.concat(p, F.coalesce(link, F.lit("")))), "")

@@ -21,13 +21,18 @@ from pyspark.sql import functions as F
 from mirrorsync.operators import changes as ch
 from mirrorsync.operators import conflicts as cf
 from mirrorsync.operators import corpus as co
+from mirrorsync.operators import edition as ed
 from mirrorsync.operators import links as ln
 from mirrorsync.operators import pages as pg
 from mirrorsync.operators import rank as rk
 from mirrorsync.operators import redirects as rd
+from mirrorsync.operators import search as se
 from mirrorsync.operators import sessions as ss
+from mirrorsync.operators import topics as tp
 from mirrorsync.plans import renders as rr
+from mirrorsync.plans import sessions as sn
 from mirrorsync.plans import sync as sy
+from mirrorsync.plans import upkeep as up
 from mirrorsync.sources import dump as dm
 from mirrorsync.sources import renders as rn
 from mirrorsync.sources import siteinfo as si
@@ -35,6 +40,7 @@ from mirrorsync.sources import sites as st
 from mirrorsync.sources import titles as tt
 from mirrorsync.sources.tables import Tables
 from mirrorsync.streaming import changes as sc
+from mirrorsync.streaming import renders as sr
 
 # Parameters of the routine runs.
 SCAN_START = "M"
@@ -475,6 +481,56 @@ def article_rank(spark: SparkSession, base: str) -> DataFrame:
     return rk.article_rank(t.articles, t.source_pages, t.redirect_edges)
 
 
+def offline_edition(spark: SparkSession, base: str) -> DataFrame:
+    """Every article's HTML with links to stored articles, or else to the source wiki."""
+    t = _t(spark, base)
+    return ed.offline_edition(t.articles, si.siteinfo_refresh(t.siteinfo_log))
+
+
+def search_index(spark: SparkSession, base: str) -> DataFrame:
+    """Which stored articles hold each word in their text, title or aliases."""
+    return se.search_index(_t(spark, base).articles)
+
+
+def topic_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """The pages that links lead to from the listed titles, how far away, and which to fetch."""
+    t = _t(spark, base)
+    return tp.topic_manifest(tt.requested_titles(t.title_requests), t.articles, t.source_pages, t.redirect_edges)
+
+
+# Upkeep ------------------------------------------------------------------------
+
+
+def repair_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """The articles that the source still has, with their aliases brought up to date."""
+    t = _t(spark, base)
+    repaired = up.repair_corpus(t.articles, t.source_pages, t.redirect_edges)
+    return repaired.select("site", "title", "revid", "aliases", "n_added", "n_removed")
+
+
+def rebuild_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """A lost corpus, made again from the landed renders and the redirects."""
+    rebuilt = up.rebuild_corpus(_inputs(_t(spark, base)))
+    return rebuilt.select("site", "title", "revid", "html", "aliases", "is_current")
+
+
+def merge_mirror_dump(spark: SparkSession, base: str) -> DataFrame:
+    """The stored corpus combined with another mirror's dump."""
+    t = _t(spark, base)
+    merged = up.merge_mirror_dump(t.articles, t.doc_dump)
+    return merged.select("site", "title", "revid", "html", "aliases", "origin", "n_versions")
+
+
+def apply_landed_renders(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The corpus completed by renders as they land.
+
+    With the ``folder`` of an earlier run, only new responses are read.
+    """
+    t = _t(spark, base)
+    corpus = sr.apply_landed_renders(spark, t.path("render_log"), _inputs(t), folder)
+    return corpus.select("site", "title", "revid", "html", "applied")
+
+
 # Syncs -------------------------------------------------------------------------
 
 
@@ -548,3 +604,43 @@ def change_stream_sync(spark: SparkSession, base: str, folder: str | None = None
     """
     t = _t(spark, base)
     return sc.change_stream_sync(spark, t.path("recent_changes"), _inputs(t), folder)
+
+
+def delete_missing_sync(spark: SparkSession, base: str) -> DataFrame:
+    """The corpus after syncing the listed titles and deleting those that the source no longer has."""
+    t = _t(spark, base)
+    result = sy.settled(sy.plan_sync(tt.requested_titles(t.title_requests), _inputs(t)))
+    return sy.without_missing(sy.next_corpus(result), result).select("site", "title", "revid", "html", "aliases")
+
+
+def descending_sync(spark: SparkSession, base: str) -> DataFrame:
+    """One outcome per listed page from the routine start title downwards."""
+    t = _t(spark, base)
+    requests = sy.listing_requests(t.source_pages, start=SCAN_START, descending=True)
+    return sy.outcomes_of(sy.plan_sync(requests, _inputs(t), whole_listing=True, descending=True))
+
+
+def retry_failed_sync(spark: SparkSession, base: str) -> DataFrame:
+    """Outcomes for the titles that failed last time, and for those of the title lists."""
+    t = _t(spark, base)
+    requests = ss.with_retries(tt.requested_titles(t.title_requests), t.sync_outcomes)
+    outcomes = sy.outcomes_of(sy.plan_sync(requests, _inputs(t))).join(requests, ["site", "title"])
+    return outcomes.select("site", "title", "is_retry", *sy.OUTCOME_COLUMNS[2:])
+
+
+def start_sync_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """The records of new sessions that sync the whole listing of every configured wiki."""
+    t = _t(spark, base)
+    sessions = sn.new_sessions(t.wikis, datetime.now(timezone.utc))
+    requests = sn.session_requests(sessions, t.source_pages)
+    result = sy.plan_sync(requests.select("site", "title"), _inputs(t), whole_listing=True)
+    return sn.started_sessions(sessions, requests, result.outcomes)
+
+
+def resume_named_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """The records of each site's first session after going on from the routine start title downwards."""
+    t = _t(spark, base)
+    sessions = sn.first_sessions(t.sync_sessions)
+    requests = ss.resume_requests(sessions, t.sync_outcomes, t.source_pages, start=SCAN_START, descending=True)
+    result = sy.plan_sync(requests.select("site", "title"), _inputs(t), whole_listing=True, descending=True)
+    return sn.continued_sessions(sessions, t.sync_outcomes, requests, result.outcomes)

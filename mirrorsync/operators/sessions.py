@@ -240,3 +240,15 @@ def resume_requests(
         points = points.withColumn("descending", F.lit(descending))
     rows = pages_from(source_pages, broadcast_if_small(points, MAX_BROADCAST_POINTS))
     return rows.select("site", "title", "session_id").distinct()
+
+
+def with_retries(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``requests`` (site, title) and every title whose latest outcome in any session is a failure.
+
+    ``is_retry`` marks the failed ones, which are taken as they are, also where they were requested.
+    """
+    failed = F.col("outcome").isin("error", "failed_redirect")
+    latest = outcomes.groupBy("site", "title").agg(F.max(F.struct("processed_at", failed.alias("failed"))).alias("last"))
+    again = latest.where("last.failed").select("site", "title", F.lit(True).alias("is_retry"))
+    both = again.unionByName(requests.select("site", "title", F.lit(False).alias("is_retry")))
+    return both.groupBy("site", "title").agg(F.bool_or("is_retry").alias("is_retry"))

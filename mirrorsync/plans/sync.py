@@ -10,7 +10,7 @@ The first rule that matches wins:
    or one leading to a missing page ('dangling redirect');
 4. ``up_to_date``      - the final page's stored revid equals the listed one;
 5. ``error``           - no landed render of that page revision ('missing render');
-6. ``up_to_date``      - a lower requested title reached the same page first;
+6. ``up_to_date``      - an earlier requested title (a lower one, unless the sync goes down) reached the same page;
 7. ``new``             - the page is not stored;
 8. ``updated``         - otherwise.
 
@@ -227,12 +227,14 @@ def plan_sync(
     inputs: SyncInputs,
     max_hops: int = MAX_HOPS,
     whole_listing: bool = False,
+    descending: bool = False,
 ) -> SyncResult:
     """Outcomes and derived tables for syncing ``requests`` (site, title).
 
     Redirects are followed from the requests, so the cost follows their number.
     ``whole_listing`` says that they are most of the listing: all redirects are then
-    resolved at once.  The results are the same.
+    resolved at once.  The results are the same.  ``descending`` says that titles are taken from
+    the highest down, so of several that reach one page the highest counts as the first.
     """
     # One de-duplicated set of pages serves the request lookup, the redirect walk
     # and the revision lookup.
@@ -263,7 +265,7 @@ def plan_sync(
     targets = (
         routes.where(F.col("target").isNotNull())
         .groupBy("site", "target")
-        .agg(F.min("title").alias("first_title"))
+        .agg((F.max if descending else F.min)("title").alias("first_title"))
         .join(pages, ["site", "target"], "left")
         .join(stored, ["site", "target"], "left")
         .join(have_render, ["site", "target", "source_revid"], "left")
@@ -329,7 +331,7 @@ def sync_totals(result: SyncResult) -> DataFrame:
     return result.outcomes.groupBy("site", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _overlay(old: Column, new: Column) -> Column:
+def overlay(old: Column, new: Column) -> Column:
     """Map overlay: keys of ``new`` replace those of ``old``; others stay."""
     base = F.coalesce(old, F.create_map().cast("map<string,string>"))
     add = F.coalesce(new, F.create_map().cast("map<string,string>"))
@@ -395,7 +397,7 @@ def _merged_rows(touched: DataFrame, now: Column) -> DataFrame:
         F.when(gets_aliases, merge_alias_lists(stored_aliases, incoming))
         .otherwise(F.col("aliases"))
         .alias("aliases"),
-        F.when(replaced, _overlay(F.col("payload"), F.col("_payload")))
+        F.when(replaced, overlay(F.col("payload"), F.col("_payload")))
         .otherwise(F.col("payload"))
         .alias("payload"),
         F.when(replaced | gets_aliases, now).otherwise(F.col("stored_at")).alias("stored_at"),
@@ -460,6 +462,11 @@ def upsert_articles(result: SyncResult) -> DataFrame:
     return next_corpus(settled(result)).select(*KEY, "revid", "html", "aliases")
 
 
+def without_missing(corpus: DataFrame, result: SyncResult) -> DataFrame:
+    """``corpus`` without the articles that were requested but are gone from the listing."""
+    return keyed_filter(corpus, key_side(result.outcomes.where("outcome = 'not_found'")), "left_anti")
+
+
 def write_sync(
     result: SyncResult,
     out: str,

@@ -128,7 +128,7 @@ def write_listing_sync(
     }
     pages = inputs.source_pages.where(F.col("site") == site)
     requests = sy.listing_requests(pages, namespace, start, descending)
-    result = sy.plan_sync(requests, inputs, whole_listing=True)
+    result = sy.plan_sync(requests, inputs, whole_listing=True, descending=descending)
     paths = sy.write_sync(result, out, session["session_id"], processed_at, outcomes_path, counters=counters)
     paths["sessions"] = f"{out}/sessions"
     added = spark.createDataFrame([session], sessions.schema)

@@ -47,8 +47,8 @@ def decode_aliases(v: Column) -> Column:
     return normalize_aliases(F.transform(items, _decode_alias))
 
 
-def import_dump(doc_dump: DataFrame) -> DataFrame:
-    """Typed versions: site, title, version_id, revid, html, aliases.
+def import_dump(doc_dump: DataFrame, with_line: bool = False) -> DataFrame:
+    """Typed versions: site, title, version_id, revid, html, aliases (and the line when asked for).
 
     Repeated lines give repeated rows.  ``html`` is null when the document has
     no ``parse``.
@@ -61,6 +61,7 @@ def import_dump(doc_dump: DataFrame) -> DataFrame:
         F.try_variant_get("_v", "$.parse.revid", "bigint").alias("revid"),
         F.try_variant_get("_v", "$.parse.text['*']", "string").alias("html"),
         decode_aliases(F.col("_v")).alias("aliases"),
+        *(["line"] if with_line else []),
     )
 
 
