@@ -33,7 +33,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The sources at their target weights; a document may come up to three times."""
-    return mixing.mix(docs).drop("shard")
+    return mixing.mix(docs, shard_col=None)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

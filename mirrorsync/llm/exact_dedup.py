@@ -88,5 +88,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     left = without(docs, keys.join(gone, same, "left_semi").select("_id", "_hash"))
     if once:
         return left
-    digest = F.sha2(normalised(), 256)
-    return left.withColumn("_text", digest).dropDuplicates(["_text"]).drop("_text")
+    rows = left.select(F.struct("*").alias("row"), F.sha2(normalised(), 256).alias("text"))
+    return rows.dropDuplicates(["text"]).select("row.*")

@@ -1,6 +1,7 @@
 """Document fingerprints that add up: a homomorphic hash of a text's paragraphs.
 
-A text is cut into paragraphs, and long ones into runs of ``WORDS`` words.  Every
+A text is cut into paragraphs, and long ones into runs of about eight words.  A run ends at a
+word that ends in one of a few letters, so after an insertion the next runs are the old ones again.  Every
 piece is hashed to a wide vector of +1 and -1, and a fingerprint is the sum of the
 vectors, each component modulo 2^24.  So it does not depend on the order of the pieces, and a piece is
 inserted or deleted by adding or subtracting its vector: ``combined`` does it
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from mirrorsync.llm.common import BROADCAST_ROWS, text_of
 from mirrorsync.session import broadcast_if_small
 
-WORDS = 8
-PIECE = r"(?s)(?:[^\S\n]*+\S++){1,%d}+\s?|\s++" % WORDS
+WORD = r"[^\S\n]*+\S++"
+#: Four words, more up to one that ends in a letter that a sixth or so of all words end in, but 20 at most.
+PIECE = rf"(?s)(?:{WORD}){{1,4}}+(?:{WORD}(?<![dltдмь])){{0,15}}+(?:{WORD})?+\s?|\s++"
 WIDTH = 64
 DIGITS = 6  # hexadecimal digits of a component
 MODULUS = 16**DIGITS

@@ -254,7 +254,7 @@ def identify_pages(pages: DataFrame) -> DataFrame:
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``identify_documents`` does not accept, all columns unchanged."""
-    marked = docs.select("*", F.struct("doc_id", F.xxhash64(text_of())).alias("_row"))
+    marked = docs.select("text", "lang", "source", F.struct("doc_id", F.xxhash64(text_of())).alias("_row"))
     model = fit(docs, text_of(), F.col("lang"))
     found = identify(marked, model, "_row", declared=F.col("lang"), host=F.col("source"))
     gone = found.where("not accepted").select("_row.*").toDF("_id", "_hash").distinct()

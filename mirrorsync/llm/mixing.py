@@ -30,12 +30,12 @@ SHARDS_LOG2 = 4
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_source`` (never null; sorts by code point, null last), ``_size``, ``_hash``, ``_block``."""
+def _keyed(docs: DataFrame, kept: Column | str) -> DataFrame:
+    """``kept`` with ``_source`` (never null; sorts by code point, null last), ``_size``, ``_hash``, ``_block``."""
     source = F.when(F.col("source").isNull(), "b").otherwise(F.concat(F.lit("a"), "source"))
     mark = F.xxhash64("doc_id", text_of())
     return docs.select(
-        "*",
+        kept,
         source.alias("_source"),
         F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("_size"),
         mark.alias("_hash"),
@@ -197,7 +197,7 @@ def _copies() -> Column:
 
 
 def _plan(docs: DataFrame, levels: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    sized = stored(_keyed(docs).select("doc_id", "_source", "_size", "_hash", "_block"))
+    sized = stored(_keyed(docs, "doc_id"))
     sizes = sized.groupBy("_source").agg(F.sum("_size").alias("source_size"))
     aims = stored(targets(sizes))
     draws = broadcast_if_small(stored(_draws(sized, aims, levels)), BROADCAST_ROWS)
@@ -217,12 +217,17 @@ def mix_report(docs: DataFrame, levels: int = SHARDS_LOG2) -> DataFrame:
     return found.select("doc_id", F.col("_size").alias("size"), "source_size", "target", taken)
 
 
-def mix(docs: DataFrame, levels: int = SHARDS_LOG2) -> DataFrame:
-    """The mixed documents with all their columns, and ``shard``; a document may come up to ``MOST`` times.
+def mix(docs: DataFrame, levels: int = SHARDS_LOG2, shard_col: str | None = "shard") -> DataFrame:
+    """The mixed documents with all their columns, and their shard; a document may come up to ``MOST`` times.
+
+    ``shard_col`` names the shard's column and takes the place of one of that name; None leaves it out.
 
     Partitions hold pieces of one shard each or of a few, and their rows are in random order.
     """
     _, _, draws = _plan(docs, levels)
-    copies = _keyed(docs).join(draws, ["_source", "_block"]).withColumn("shard", F.explode(_copies()))
+    keyed = _keyed(docs, F.struct("*").alias("doc"))  # so that no column can have the name of one used here
+    copies = keyed.join(draws, ["_source", "_block"]).select("doc", "_hash", F.explode(_copies()).alias("shard"))
     spread = copies.repartition(F.col("shard"), F.pmod("_hash", F.lit(64)))
-    return spread.sortWithinPartitions("shard", F.xxhash64("_hash", "shard")).select(*docs.columns, "shard")
+    mixed = spread.sortWithinPartitions("shard", F.xxhash64("_hash", "shard"))
+    own = [F.col("doc")[c].alias(c) for c in docs.columns if c != shard_col]
+    return mixed.select(*own, *([F.col("shard").alias(shard_col)] if shard_col else []))

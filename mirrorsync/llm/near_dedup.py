@@ -205,6 +205,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     texts have no shingles and are linked with nothing.  Rows that repeat an id
     with its text are in one group, and null ids are ignored for ``component_id``.
     """
+    docs = docs.select("doc_id", "text")
     base = stored(_hashed(docs, SKETCH))
     classes = stored(
         base.where("n > 0")

@@ -169,7 +169,8 @@ def fit(
     """Train on at most ``sample_rows`` labelled documents of at most ``longest`` characters.
 
     ``usable`` says which rows of ``labels`` may be learned from.  The sample is
-    the same on every run: the rows with the smallest hashed ids.  Both bounds
+    the same on every run: the rows with the smallest hashed ids, and of texts that
+    share an id the first in order.  Both bounds
     hold for training only, and keep what reaches Spark's driver under 150 MB.
     """
     chosen = labels.where(usable & F.col(label_col).isin(0, 1) & F.col("doc_id").isNotNull())
@@ -178,8 +179,11 @@ def fit(
     )
     found = (
         docs.select("doc_id", text_of().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
         .where(F.length("text") <= longest)
+        .join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
         .toPandas()
         .sort_values(["doc_id", "label", "text"])
     )

@@ -355,3 +355,60 @@ def test_normalising_with_a_compiled_map_matches_the_library():
         done, origin = normalise(text.encode())
         assert done.decode() == library.Normalize(text)
         assert len(origin) == len(done) + 1 and origin[-1] == len(text.encode())
+
+
+def test_one_inserted_word_leaves_a_long_paragraph_alike(spark):
+    rng = np.random.default_rng(4)
+    text = " ".join("".join(rng.choice(list("abcdefghijklmnopqrst"), 6)) for _ in range(4000))
+    row = spark.createDataFrame([(text, "new " + text, text[: len(text) // 2])], "text string, longer string, half string")
+    whole, longer, half = (fingerprints.fingerprint(F.col(c)) for c in row.columns)
+    joined = F.array_join(fingerprints.pieces(F.col("text")), "") == F.col("text")
+    found = row.select(fingerprints.likeness(whole, longer), fingerprints.likeness(whole, half), joined).first()
+    assert found[0] > 0.95 and 0.3 < found[1] < 0.95 and found[2]
+
+
+CLASHING = (
+    "draws _source _size _hash _block _row _id _copy _text wanted shard doc row salt digest keep_id value hub hashes "
+    "n id next language host suffix limit only target size taken label score accepted"
+).split()
+
+
+def test_columns_may_have_any_name(docs, spark):
+    """Every column that an operator makes for itself also exists in the documents."""
+    named = docs.select("doc_id", "text", "lang", "source", "n_chars", *[F.lit(i).alias(c) for i, c in enumerate(CLASHING)])
+    for operator in (exact_dedup.drop_copies, near_dedup.drop_near_copies, language_id.in_known_language):
+        found, plain = operator(named), operator(docs)
+        assert found.columns == named.columns
+        assert sorted(map(repr, found.select("doc_id", "text").collect())) == sorted(map(repr, plain.select("doc_id", "text").collect()))
+        assert found.select(CLASHING).distinct().count() == 1
+    mixed = mixing.mix(named, shard_col=None)
+    assert mixed.columns == named.columns and mixed.select(CLASHING).distinct().count() == 1
+    assert mixing.mix(named).columns == [c for c in named.columns if c != "shard"] + ["shard"]
+    report = [sorted(map(repr, mixing.mix_report(d).collect())) for d in (named, docs)]
+    assert report[0] == report[1]
+    for query in (exact_dedup.group_copies, near_dedup.group_near_copies, fingerprints.compare_edits, language_id.identify_documents):
+        assert query(named).count() == docs.count()
+
+
+def test_a_repeated_id_gives_one_text_to_learn_from(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(60)] + [(2, "other")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "train", lambda texts, marks: (texts, marks))
+    assert quality.fit(docs, labels, F.lit(True)) == ([b"text 0", b"other"], [1, 0])
+
+
+def test_the_pipeline_keeps_one_copy_of_clean_documents_and_encodes_them(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [prose(seed, 80) for seed in range(20, 40)]
+    texts += [texts[0], texts[1].replace(" ", "  "), texts[2] + " end", None, "", "12345 67890 !!"]
+    rows = [(i, t, "en", f"s{i % 3}", 0) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        found = stage(spark, found, str(tmp_path))
+        assert found.columns == docs.columns
+    assert sorted(r.doc_id for r in found.collect()) == list(range(20))
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in tokens} <= set(range(20)) and len(tokens) >= 15 and all(len(r.ids) for r in tokens)
