@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from mirrorsync.operators import corpus as co
 from mirrorsync.operators import links as ln
+from mirrorsync.operators import pages as pg
 from mirrorsync.operators import sessions as ss
+from mirrorsync.plans import sessions as sn
 from mirrorsync.plans import sync as sy
+from mirrorsync.plans import upkeep as up
 from mirrorsync.sources import dump as dm
 from mirrorsync.sources import renders as rn
 from mirrorsync.sources import siteinfo as si
@@ -96,6 +99,62 @@ def write_html_export(articles: DataFrame, out: str) -> str:
     return path
 
 
+def write_repaired_corpus(
+    articles: DataFrame, source_pages: DataFrame, redirect_edges: DataFrame, out: str
+) -> dict[str, str]:
+    """Write the repaired corpus to ``out/corpus`` and the keys of dropped articles, with the reason, to ``out/dropped``."""
+    paths = {"corpus": f"{out}/corpus", "dropped": f"{out}/dropped"}
+    repaired = up.repair_corpus(articles, source_pages, redirect_edges)
+    write_by_site(repaired.drop("n_added", "n_removed"), paths["corpus"])
+    dropped = pg.orphan_articles(articles, source_pages).withColumnRenamed("state", "reason")
+    dropped.write.mode("errorifexists").parquet(paths["dropped"])
+    return paths
+
+
+def write_rebuilt_corpus(inputs: sy.SyncInputs, out: str) -> str:
+    """Write a corpus made from the landed renders to ``out/corpus``; syncs can go on from it."""
+    write_by_site(up.rebuild_corpus(inputs).drop("is_current"), f"{out}/corpus")
+    return f"{out}/corpus"
+
+
+def write_merged_dump(
+    articles: DataFrame, doc_dump: DataFrame, out: str, stored_at: datetime | None = None
+) -> dict[str, str]:
+    """Write the corpus combined with a dump to ``out/corpus``.
+
+    The versions that lost go to ``out/discarded`` and the lines that cannot be read to ``out/rejects``.
+    """
+    paths = {name: f"{out}/{name}" for name in ("corpus", "discarded", "rejects")}
+    merged = up.merge_mirror_dump(articles, doc_dump, stored_at)
+    write_by_site(merged.drop("origin", "n_versions", "line"), paths["corpus"])
+    up.discarded_in_merge(merged, articles, doc_dump).write.mode("errorifexists").parquet(paths["discarded"])
+    dm.dump_rejects(doc_dump).write.mode("errorifexists").parquet(paths["rejects"])
+    return paths
+
+
+def write_first_syncs(
+    wikis: DataFrame,
+    sessions: DataFrame,
+    inputs: sy.SyncInputs,
+    out: str,
+    outcomes_path: str,
+    processed_at: datetime,
+    counters: DataFrame | None = None,
+) -> dict[str, str]:
+    """Sync the whole listing of every configured wiki, each in a new session that can be resumed.
+
+    Outcomes are appended to the log at ``outcomes_path``, and the sessions table is written to
+    ``out/sessions`` with the new sessions in it.
+    """
+    added = sn.new_sessions(wikis, processed_at)
+    requests = sn.session_requests(added, inputs.source_pages)
+    result = sy.plan_sync(requests.select("site", "title"), inputs, whole_listing=True)
+    paths = sy.write_sync(result, out, requests, processed_at, outcomes_path, counters=counters)
+    paths["sessions"] = f"{out}/sessions"
+    sessions.unionByName(added).write.mode("errorifexists").parquet(paths["sessions"])
+    return paths
+
+
 def write_listing_sync(
     sessions: DataFrame,
     site: str,

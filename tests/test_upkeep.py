@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mirrorsync import jobs
 from mirrorsync.operators.sessions import with_retries
 from mirrorsync.plans import sync as sy
+from mirrorsync.plans import writers
 from mirrorsync.plans.upkeep import apply_renders, discarded_in_merge, merge_mirror_dump, repair_corpus
 from mirrorsync.sources.tables import Tables
 from mirrorsync.streaming.renders import apply_landed_renders
@@ -224,3 +225,33 @@ def test_session_records_count_every_outcome_once(spark, sf001):
         namespace = t.sync_sessions.where(F.col("session_id") == r.session_id).first().namespace
         if not namespace:
             assert r.n_requested == len(down[r.site]) and (not down[r.site] or r.last_title == min(down[r.site]))
+
+
+def test_upkeep_is_written_so_that_syncs_can_go_on(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    inputs = sy.SyncInputs(t.source_pages, t.redirect_edges, t.articles, t.render_log)
+    read = spark.read.parquet
+    columns = set(t.articles.columns)
+
+    repaired = writers.write_repaired_corpus(t.articles, t.source_pages, t.redirect_edges, f"{scratch}/repair")
+    kept, dropped = read(repaired["corpus"]), read(repaired["dropped"])
+    assert set(kept.columns) == columns and kept.count() + dropped.count() == t.articles.count()
+    assert {r.reason for r in dropped.collect()} == {"missing", "redirect"}
+
+    merged = writers.write_merged_dump(t.articles, t.doc_dump, f"{scratch}/merge", NOW)
+    assert set(read(merged["corpus"]).columns) == columns
+    assert read(merged["rejects"]).count() == jobs.dump_rejects(spark, sf001).count()
+    assert read(merged["discarded"]).count() > 0
+
+    rebuilt = read(writers.write_rebuilt_corpus(inputs, f"{scratch}/rebuild"))
+    assert set(rebuilt.columns) == columns
+    after = sy.plan_sync(sy.listing_requests(t.source_pages), sy.SyncInputs(t.source_pages, t.redirect_edges, rebuilt, t.render_log), whole_listing=True)
+    assert after.outcomes.where("outcome IN ('new', 'updated')").count() == 0
+
+    log = f"{scratch}/outcomes"
+    first = writers.write_first_syncs(t.wikis, t.sync_sessions, inputs, f"{scratch}/first", log, NOW)
+    sessions = read(first["sessions"])
+    added = sessions.join(t.sync_sessions, "session_id", "left_anti")
+    assert sessions.schema.names == t.sync_sessions.columns and added.count() == jobs.start_sync_sessions(spark, sf001).count()
+    assert read(log).join(added, "session_id", "left_anti").count() == 0
+    assert read(log).count() == read(log).select("site", "title").distinct().count() > 0
