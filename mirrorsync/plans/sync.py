@@ -190,9 +190,12 @@ def renders_for(inputs: SyncInputs, wanted: DataFrame) -> DataFrame:
     ``fetch_id``: each task keeps the rows that it reads and was told to keep, so the HTML of other
     renders is never shuffled.  Many ids are told in ranges of ``FETCH_LIMIT`` at most, and
     each range scans only the row groups that hold it, as renders land in the order of their ids.
+
+    Joins with the result are merged: Spark takes fields of parsed JSON for far smaller than they are, and
+    would else send the content of all renders to the driver and to every task.
     """
     checkpoint_dir(wanted.sparkSession)
-    keys = inputs.typed_renders().select(*REVISION, "fetched_at", "fetch_id")
+    keys = inputs.typed_renders().select(*REVISION, "fetched_at", "fetch_id").hint("merge")
     newest = F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"]
     ids = keys.join(wanted, REVISION, "left_semi").groupBy(*REVISION).agg(newest.alias("fetch_id"))
     ids = ids.select("fetch_id").checkpoint()
@@ -204,11 +207,21 @@ def renders_for(inputs: SyncInputs, wanted: DataFrame) -> DataFrame:
             inside = inside & (F.col("fetch_id") > low)
         if high is not None:
             inside = inside & (F.col("fetch_id") <= high)
-        part = landed.where(inside).join(F.broadcast(ids.where(inside)), "fetch_id", "left_semi")
+        part = _with_ids(landed.where(inside), ids.where(inside))
         found = part if found is None else found.unionByName(part)
     if inputs.renders is None:
         found = parse_renders(found, with_payload=True)
-    return found.dropDuplicates(["fetch_id"])  # landed rows may repeat
+    return found.dropDuplicates(["fetch_id"]).hint("merge")  # landed rows may repeat
+
+
+def _with_ids(landed: DataFrame, ids: DataFrame) -> DataFrame:
+    """The landed rows with these ids, which are sent out as blocks of 64 neighbours, a bit for each."""
+    bit = "CAST(fetch_id & 63 AS INT)"
+    blocks = ids.groupBy(F.shiftright("fetch_id", 6).alias("_block")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("_bits")
+    )
+    inside = F.expr(f"shiftright(fetch_id, 6) = _block AND getbit(_bits, {bit}) = 1")
+    return landed.join(F.broadcast(blocks), inside, "left_semi")
 
 
 def _id_ranges(ids: DataFrame) -> list[tuple[int | None, int | None]]:

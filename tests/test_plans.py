@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 from dataclasses import replace
 
 import pytest
@@ -113,6 +114,14 @@ def test_render_content_is_fetched_by_id_in_ranges(spark, sf001, scratch, monkey
     assert "SortMergeJoin" not in plan, plan
 
 
+@pytest.mark.parametrize("name", ["rebuild_corpus", "attach_renders"])
+def test_render_content_is_never_broadcast(spark, smallest, capsys, name):
+    """However small Spark takes the content to be, it does not pass through the driver."""
+    getattr(jobs, name)(spark, smallest).explain("formatted")
+    sent = re.findall(r"^\(\d+\) BroadcastExchange\n.*", capsys.readouterr().out, re.M)
+    assert sent and all("html" not in part for part in sent), sent
+
+
 def test_a_sync_looks_up_only_what_its_requests_lead_to(spark, sf001):
     t = Tables(spark, sf001)
     walked = resolve_all(t.source_pages, t.redirect_edges).where("status = 'resolved' AND hops > 1").orderBy("title").limit(5).collect()
