@@ -267,12 +267,13 @@ def plan_sync(
         F.lit(True).alias("is_stored"),
     )
     # Only keys: with typed renders no JSON is parsed and no HTML is read here.
+    # Merged, as Spark takes parsed keys for far smaller than they are and would broadcast them.
     have_render = inputs.typed_renders().select(
         "site",
         F.col("title").alias("target"),
         F.col("revid").alias("source_revid"),
         F.lit(True).alias("has_render"),
-    ).distinct()
+    ).distinct().hint("merge")
     # One row per final page: lookups happen once per page, however many
     # requests (e.g. redirects to a hot page) lead to it.
     targets = (

@@ -122,6 +122,17 @@ def test_render_content_is_never_broadcast(spark, smallest, capsys, name):
     assert sent and all("html" not in part for part in sent), sent
 
 
+def test_keys_of_landed_renders_are_not_broadcast(spark, smallest):
+    """There is one for each render, and Spark takes what it parses from JSON for far smaller than it is."""
+    lines = _plan(jobs.fetch_manifest(spark, smallest)).splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    sent = [i for i, line in enumerate(lines) if "BroadcastExchange" in line]
+    assert sent
+    for i in sent:
+        end = next((k for k in range(i + 1, len(lines)) if depths[k] <= depths[i]), len(lines))
+        assert "parseJson" not in "".join(lines[i:end]), lines[i:end]
+
+
 def test_a_sync_looks_up_only_what_its_requests_lead_to(spark, sf001):
     t = Tables(spark, sf001)
     walked = resolve_all(t.source_pages, t.redirect_edges).where("status = 'resolved' AND hops > 1").orderBy("title").limit(5).collect()
