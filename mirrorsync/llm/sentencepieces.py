@@ -25,6 +25,9 @@ from mirrorsync.llm.common import Remembered, map_batches, slices, text_of
 
 SPACE = "▁"  # stands for a space in pieces
 
+#: Bytes of words and ids that a worker remembers, beside the model and the offsets of whole texts.
+WORD_MEMORY = 64 << 20
+
 
 def character_map(blob: bytes) -> dict[bytes, bytes]:
     """The entries of a compiled character map.
@@ -130,7 +133,9 @@ class Encoder:
         crossing = re.compile(f"[^{SPACE}]{SPACE}")
         plain = self.normalise.prefix and not self.normalise.squeeze and not self.normalise.entries
         self.by_word = plain and not any(crossing.search(p.piece) for p in proto.pieces)
-        self.known = Remembered(lambda words: [array("i", ids).tobytes() for ids in self.model.encode(words, num_threads=1)])
+        self.known = Remembered(
+            lambda words: [array("i", ids).tobytes() for ids in self.model.encode(words, num_threads=1)], WORD_MEMORY
+        )
 
     def ids(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The library's ids of each text."""
