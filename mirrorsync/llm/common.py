@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -115,12 +115,20 @@ class Remembered:
 
     def __call__(self, texts: Sequence[list]) -> Iterator[bytes]:
         """For each text, a list of words, its words' bytes joined."""
+        self._learn(set().union(*texts))
+        return (b"".join(map(self.now.__getitem__, words)) for words in texts)
+
+    def each(self, words: list) -> list[bytes]:
+        """The bytes of each of these distinct words."""
+        self._learn(words)
+        return list(map(self.now.__getitem__, words))
+
+    def _learn(self, words: Iterable) -> None:
         if self.size > self.most // 2:
             self.now, self.before, self.size = {}, self.now, 0
-        missing = set().union(*texts).difference(self.now)
+        missing = [w for w in words if w not in self.now]
         found = {w: self.before[w] for w in missing if w in self.before}
         new = [w for w in missing if w not in found]
         found.update(zip(new, self.compute(new), strict=True))
         self.now.update(found)
         self.size += sum(map(len, found)) + sum(map(len, found.values())) + 180 * len(found)  # 180: the objects
-        return (b"".join(map(self.now.__getitem__, words)) for words in texts)

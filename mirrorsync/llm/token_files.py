@@ -26,30 +26,34 @@ from pyspark.sql import functions as F
 from mirrorsync.llm.common import map_batches, slices, stored, text_of
 from mirrorsync.llm.words import id_limit, word_tokens
 
-#: Byte lengths of the four numbers that a control byte describes.
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
+#: Bytes of text that a worker encodes at a time: it looks up each of their distinct words once.
+TEXT_BYTES = 8 << 20
+
+#: Which of the 16 bytes of four numbers are stored, for each control byte.
+STORED = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[..., None]
+STORED = STORED.reshape(256, 16)
+
+
+def _stored_bytes(control: np.ndarray, count: int) -> np.ndarray:
+    return STORED.take(control, axis=0).ravel()[: 4 * count]
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit numbers."""
     numbers = np.ascontiguousarray(numbers, "<u4")
-    lengths = 1 + sum((numbers >= 1 << bits).astype(np.uint8) for bits in (8, 16, 24))
     codes = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
-    codes[: len(numbers)] = lengths - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    used = np.arange(4) < lengths[:, None]
-    return control.tobytes(), numbers.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    for bits in (8, 16, 24):
+        codes[: len(numbers)] += numbers >= 1 << bits
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    data = numbers.view(np.uint8).compress(_stored_bytes(control, len(numbers)))
+    return control.tobytes(), data.tobytes()
 
 
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` numbers that ``pack`` stored."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
-    ends = np.cumsum(lengths, dtype=np.int64)
-    padded = np.frombuffer(bytes(data) + b"\0\0\0", np.uint8)
-    numbers = np.zeros(count, np.uint32)
-    for i in range(int(lengths.max(initial=0))):
-        part = padded[ends - lengths + i].astype(np.uint32) << np.uint32(8 * i)
-        numbers |= np.where(lengths > i, part, np.uint32(0))
+    numbers = np.zeros(count, "<u4")
+    places = np.flatnonzero(_stored_bytes(np.frombuffer(control, np.uint8), count))
+    numbers.view(np.uint8)[places] = np.frombuffer(data, np.uint8)
     return numbers
 
 
@@ -67,7 +71,7 @@ def encode_once(docs: DataFrame, tokenizer_file: str, end_token: int, width: str
         id_type = None
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for doc_ids, texts in slices(batch):
+            for doc_ids, texts in slices(batch, TEXT_BYTES):
                 rows = [np.r_[t, end] for t in word_tokens(tokenizer_file).encode(texts)]
                 met += np.bincount(np.concatenate(rows), minlength=len(met))
                 ids = pa.array([r.astype(width).tobytes() for r in rows], pa.binary())

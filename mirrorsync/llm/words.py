@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -24,6 +25,16 @@ from mirrorsync.llm.common import Remembered, map_batches, text_of
 LETTER_END = r"(?<=[A-Za-z])(?=[.,;:!?$%&*#])"
 _LETTER_END = re.compile(LETTER_END.encode())
 
+#: Words that the library encodes in one call; what it returns for a word takes far more memory than the ids.
+AT_ONCE = 1 << 13
+
+#: What each byte is to these boundaries.
+SPACE, LETTER, MARK = 1, 2, 3
+KINDS = np.zeros(256, np.uint8)
+KINDS[list(b" \t\n\v\f\r")] = SPACE
+KINDS[list(string.ascii_letters.encode())] = LETTER
+KINDS[list(b".,;:!?$%&*#")] = MARK
+
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str):
@@ -48,6 +59,22 @@ def split_words(text: bytes) -> list[bytes]:
     return _LETTER_END.sub(b" ", text).split()
 
 
+def word_array(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The same words of all texts as one array, and how many of them come before each text's end."""
+    data = np.frombuffer(b" ".join([b"", *texts]), np.uint8)
+    kinds = KINDS[data]
+    before, kinds = kinds[:-1], kinds[1:]
+    inside = kinds != SPACE
+    first = inside & (before == SPACE) | (before == LETTER) & (kinds == MARK)
+    letters = data[1:][inside]
+    offsets = np.append(np.flatnonzero(first[inside]), len(letters)).astype(np.int32)
+    words = pa.Array.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+    )
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return words, np.searchsorted(np.flatnonzero(first), ends)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """Every distinct word of all texts and how often it occurs: ``word``, ``n``."""
     return docs.select(F.explode(words()).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
@@ -66,14 +93,26 @@ class WordTokens:
         library = tokenizer(path)
 
         def ids(words: list[bytes]) -> list[bytes]:
-            found = library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            return [array("I", e.ids).tobytes() for e in found]
+            found = []
+            for i in range(0, len(words), AT_ONCE):
+                part = [w.decode() for w in words[i : i + AT_ONCE]]
+                encoded = library.encode_batch_fast(part, add_special_tokens=False)
+                found += [array("I", e.ids).tobytes() for e in encoded]
+            return found
 
         self.known = Remembered(ids)
 
-    def encode(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        for ids in self.known([split_words(t) for t in texts]):
-            yield np.frombuffer(ids, np.uint32)
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """Every text's token ids.
+
+        Each distinct word of ``texts`` is looked up once, so many texts at a time take less work.
+        """
+        words, before = word_array(texts)
+        coded = words.dictionary_encode()
+        ids = pa.array(self.known.each(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        _, offsets, data = ids.take(coded.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[before] // 4
+        return np.split(np.frombuffer(data, np.uint32), ends)[:-1]
 
 
 @lru_cache(maxsize=2)

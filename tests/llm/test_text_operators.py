@@ -31,6 +31,7 @@ from mirrorsync.llm import (
 )
 from mirrorsync.llm.common import Remembered
 from mirrorsync.llm.components import components
+from mirrorsync.llm.words import WordTokens, split_words, word_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, id string"
 WORDS = "the a of river stone walks under bright old tree and sings to every quiet morning bird".split()
@@ -214,6 +215,32 @@ def test_common_words_are_computed_once_within_a_bound_of_memory():
     assert seen.count("the") == 1 and len(known.now) + len(known.before) < 120
 
 
+def test_a_word_is_looked_up_once_however_often_it_occurs():
+    class Counted(dict):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    encoder = WordTokens(tokenizer("word_bpe_49k.json"))
+    encoder.known.now = known = Counted()
+    short, none, long = encoder.encode([b"the cat, the dog", b"", b"the cat " * 1000])
+    assert (len(short), len(none), len(long)) == (5, 0, 2000)
+    assert long.tolist() == short[:2].tolist() * 1000
+    assert known.looked_up == len({"the", "cat", ",", "dog"})
+
+
+def test_words_are_the_same_as_an_array():
+    rng = np.random.default_rng(7)
+    letters = [*"abZé漢9.,;#'-_ \t\n\v\f\r\x1c\x85\xa0"]  # random texts, made up for the test
+    texts = ["".join(rng.choice(letters, n)).encode() for n in rng.integers(0, 30, 500)]
+    split = [split_words(t) for t in texts]
+    words, before = word_array(texts)
+    assert words.to_pylist() == sum(split, [])
+    assert before.tolist() == np.cumsum([len(s) for s in split]).tolist()
+
+
 def test_packed_numbers_come_back():
     for numbers in ([], [0], [255, 256, 65535, 65536, 2**24, 2**32 - 1, 7], list(range(1000))):
         packed = token_files.pack(np.array(numbers, np.uint32))
