search_index: count words within each article instead of grouping all words

Symptom: search_index spilled to disk, because each task grouped the words of all its articles in memory before shuffling them.
Evidence: on a hundredfold copy of the sf0.1 articles (0.5 GB, 3 GB heap, six cores) it spilled 1,576 MB, shuffled 2,596 MB and held up to 419 MB in a task. Nearly no rows were combined by this: 87.0 of 86.7 million were left.
Fix: sort an article's words and count equal ones where the article is read. Only titles that are stored more than once are still grouped, and a pass over the keys finds them.
Effect: at 1 GB of input CPU 1160 -> 651 s, shuffle 2.83 -> 0.04 GB, spill 2.11 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 79 -> 53 s, peak JVM execution memory of a task 919 -> 38 MB; at 6 GB of input CPU 5730 -> 2913 s, shuffle 16.63 -> 0.21 GB, spill 13.40 -> 0.00 GB, read 2.20 -> 2.18 GB, longest task 159 -> 101 s, peak JVM execution memory of a task 705 -> 101 MB; with hot keys, at 1 GB of input CPU 1126 -> 584 s, shuffle 2.83 -> 0.04 GB, spill 2.11 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 86 -> 44 s, peak JVM execution memory of a task 671 -> 38 MB.

@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirrorsync.session import broadcast_if_small
+
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
+BETWEEN_WORDS = r"[^\p{L}\p{M}\p{Nd}]+"
+#: One word as often as it stands in a sorted list, each time with its mark: " " in the text, "+" in a name.
+SAME_WORD = r"([^ +]+)[ +](?:\1[ +])*+"
+#: Repeated titles that are sent to every task instead of shuffling the articles against them.
+REPEATED_LIMIT = 100_000
 #: What a reader never sees: comments, scripts and styles.
 HIDDEN = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>"
 TAG = r"<[^>]*>"
@@ -37,20 +44,43 @@ def shown_text(html: Column) -> Column:
     return F.when(text.contains("&#"), decoded).otherwise(text)
 
 
+def _words(articles: DataFrame) -> DataFrame:
+    """(site, term, title, n_text, in_name): a row for each word of each row of ``articles``.
+
+    An article's words are sorted, which puts equal ones side by side, so a task holds one article at a time.
+    """
+    names = F.array_join(F.concat(F.array("title"), F.coalesce("aliases.title", F.array().cast("array<string>"))), " ")
+    in_names = F.concat(F.array_join(F.regexp_extract_all(names, F.lit(WORD), 0), "+ "), F.lit("+"))
+    in_text = F.regexp_replace(shown_text(F.col("html")), BETWEEN_WORDS, " ")
+    in_order = F.array_join(F.sort_array(F.split(F.lower(F.concat_ws(" ", in_text, in_names)), " ")), " ")
+    marked = F.replace(F.concat(in_order, F.lit(" ")), F.lit("+ "), F.lit("+"))
+    found = articles.select("site", "title", F.explode(F.regexp_extract_all(marked, F.lit(SAME_WORD), 0)).alias("same"))
+    return found.select(
+        "site",
+        F.regexp_extract("same", "^[^ +]+", 0).alias("term"),
+        "title",
+        (F.length("same") - F.length(F.translate("same", " ", ""))).cast("long").alias("n_text"),
+        F.endswith("same", F.lit("+")).alias("in_name"),
+    )
+
+
 def search_index(articles: DataFrame) -> DataFrame:
     """(site, term, title, n_text, in_name): a row for each word of each article.
 
     ``n_text`` counts the word in the article's text, ``in_name`` says whether its title or an alias
-    has it.  Counts are combined before they are shuffled, and a common word is spread by title.
+    has it.  Words are counted where their article is read.  Only those of titles that are stored more than
+    once are shuffled, to add them up.
     """
-    key = ["site", "title"]
-    names = F.array_join(F.concat(F.array("title"), F.coalesce("aliases.title", F.array().cast("array<string>"))), " ")
-    read = articles.select(*key, shown_text(F.col("html")).alias("text"), F.lit(False).alias("in_name"))
-    named = articles.select(*key, names.alias("text"), F.lit(True).alias("in_name"))
-    words = read.unionByName(named).select(*key, "in_name", F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
-    return words.groupBy("site", F.lower("word").alias("term"), "title").agg(
-        F.count_if(~F.col("in_name")).alias("n_text"), F.bool_or("in_name").alias("in_name")
+    titles = articles.groupBy(F.col("site").alias("_site"), F.col("title").alias("_title"))
+    repeated = titles.agg(F.count("*").alias("_rows")).where("_rows > 1")
+    if repeated.isEmpty():
+        return _words(articles)
+    repeated = broadcast_if_small(repeated, REPEATED_LIMIT)
+    same = F.col("site").eqNullSafe(F.col("_site")) & F.col("title").eqNullSafe(F.col("_title"))
+    added_up = _words(articles.join(repeated, same, "left_semi")).groupBy("site", "term", "title").agg(
+        F.sum("n_text").alias("n_text"), F.bool_or("in_name").alias("in_name")
     )
+    return _words(articles.join(repeated, same, "left_anti")).unionByName(added_up)
 
 
 def write_index(index: DataFrame, path: str) -> None:

@@ -132,6 +132,24 @@ def test_markup_and_character_references_in_the_index(spark, scratch):
     assert articles_with(stored, "s", ["bar", "text"]).count() == 0
 
 
+def test_words_are_counted_within_each_article_and_added_up_for_repeated_titles(spark):
+    tide = ("s", "Tide", 1, "<p>Tide tidal TIDAL tides</p>", [("Tidal", None)])
+    rows = [tide, ("s", "Sea+side", 1, "a " * 20_000 + "+ a+b", None), ("t", "Tide", 1, "tide", None)]
+    index = search_index(spark.createDataFrame(rows, ARTICLES))
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan  # no task holds the words of all its articles
+    once = {(r.site, r.term, r.title): (r.n_text, r.in_name) for r in index.collect()}
+    assert once["s", "tidal", "Tide"] == (2, True) and once["s", "a", "Sea+side"] == (20_001, False)
+    assert once["s", "side", "Sea+side"] == (0, True) and once["s", "tides", "Tide"] == (1, False)
+
+    again = [tide, ("s", "Tide", 2, "tidal sea", None), ("s", None, 1, "sea", [("Bay", "")]), ("s", None, 1, "sea", None)]
+    found = search_index(spark.createDataFrame(rows + again, ARTICLES)).collect()
+    want = once | {("s", "tide", "Tide"): (2, True), ("s", "tidal", "Tide"): (5, True), ("s", "tides", "Tide"): (2, False)}
+    want |= {("s", "sea", "Tide"): (1, False), ("s", "sea", None): (2, False), ("s", "bay", None): (0, True)}
+    assert len(found) == len(want)
+    assert {(r.site, r.term, r.title): (r.n_text, r.in_name) for r in found} == want
+
+
 def walked(start: set, links: dict) -> dict:
     clicks, found, step = {}, start, 0
     while found:
