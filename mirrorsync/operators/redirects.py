repair_corpus: redirect rounds shuffle only redirects that others lead to

Symptom: repair_corpus shuffled far more than it read. Its first redirect round worked out the redirect targets three times, and every round shuffled all redirects with their paths.
Evidence: on a hundredfold copy of the sf0.1 tables the listing (62 MB) was shuffled four times and the redirects once more in each round: 615 MB written, 850 MB read.
Fix: store the first step once and keep redirects that are settled and that no other redirect leads to out of the rounds. The two look-ups in the listing share a shuffle.
Effect: at 1 GB of input CPU 486 -> 426 s, shuffle 0.65 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 152 -> 180 MB; at 6 GB of input CPU 1302 -> 1022 s, shuffle 3.84 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.76 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 445 -> 338 MB; with hot keys, at 1 GB of input CPU 495 -> 508 s, shuffle 0.65 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 152 -> 180 MB.

@@ -136,6 +136,10 @@ def redirect_closure(nodes: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     Four rounds cover 16 hops, enough to tell a chain of ``max_hops`` edges
     from a longer one; each round is one equi-join over the chains still
     open, checkpointed to the cluster's checkpoint folder.
+
+    A chain only ever stops at a redirect that another one leads to.  No
+    other redirect is looked up, and one that is neither looked up nor open
+    takes no part in the rounds.
     """
     rounds = max(1, max_hops.bit_length())  # 2**rounds >= max_hops + 1
     spark = nodes.sparkSession
@@ -147,7 +151,11 @@ def redirect_closure(nodes: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
         F.lit(True).alias("_listed"),
         F.col("is_redirect").alias("_redirect"),
     )
-    first = reds.join(nxt, ["site", "to_title"], "left")
+    # Only titles have edges.  Naming that filter, which the lookup of targets has too, lets Spark
+    # shuffle the listing once for both.
+    led_to = reds.where("title is not null").select("site", F.col("to_title").alias("title")).distinct()
+    led_to = led_to.withColumn("_led_to", F.lit(True))
+    first = reds.join(led_to, ["site", "title"], "left").join(nxt, ["site", "to_title"], "left")
     state = (
         F.when(F.col("to_title").isNull(), F.lit("no_edge"))
         .when(F.col("_listed").isNull(), F.lit("dangling"))
@@ -164,10 +172,13 @@ def redirect_closure(nodes: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
         F.when(no_edge, F.array().cast(ALIASES_TYPE))
         .otherwise(F.array(alias(F.col("title"), F.col("fragment"))))
         .alias("path"),
-    )
+        F.col("_led_to").isNotNull().alias("led_to"),
+    ).checkpoint(eager=True)
+    settled = walk.where("state != 'open' and not led_to")
+    walk = walk.where("state = 'open' or led_to")
     for _ in range(rounds):
         done = walk.where(F.col("state") != "open")
-        ahead = walk.select(
+        ahead = walk.where("led_to").select(
             "site",
             F.col("title").alias("node"),
             F.col("state").alias("_state"),
@@ -186,6 +197,7 @@ def redirect_closure(nodes: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
             F.col("_node").alias("node"),
             total.alias("hops"),
             F.concat("path", "_path").alias("path"),
+            "led_to",
         )
         walk = done.unionByName(moved).checkpoint(eager=True)
     hops = F.col("hops")
@@ -195,7 +207,7 @@ def redirect_closure(nodes: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
         .when((F.col("state") == "no_edge") & (hops < max_hops), F.lit("no_edge"))
         .otherwise(F.lit("failed"))
     )
-    out = walk.withColumn("status", status)
+    out = settled.unionByName(walk).withColumn("status", status)
     resolved = F.col("status") == "resolved"
     return out.select(
         "site",

@@ -15,7 +15,7 @@ from dataclasses import replace
 import pytest
 
 from mirrorsync import jobs
-from mirrorsync.operators.redirects import requested_nodes, resolve_all
+from mirrorsync.operators.redirects import redirect_closure, redirect_nodes, requested_nodes, resolve_all
 from mirrorsync.plans import sync as sy
 from mirrorsync.plans.writers import write_render_ingest
 from mirrorsync.sources.renders import latest_renders, parse_renders
@@ -140,3 +140,48 @@ def test_a_sync_looks_up_only_what_its_requests_lead_to(spark, sf001):
     nodes = requested_nodes(requests, t.source_pages, t.redirect_edges).collect()
     passed = {(r.site, a.title) for r in walked for a in r.path} | {(r.site, r.target) for r in walked}
     assert sorted((n.site, n.title) for n in nodes) == sorted(passed)
+
+
+def _kept(monkeypatch, frame) -> list:
+    """The plan and the number of rows of each checkpoint made from now on."""
+    kept, checkpoint = [], frame.checkpoint
+
+    def noted(df, eager=True):
+        out = checkpoint(df, eager)
+        kept.append((_plan(df), out.count()))
+        return out
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return kept
+
+
+def test_redirect_rounds_leave_out_what_no_redirect_leads_to(spark, monkeypatch):
+    rows = [("s", "Page", False, None, None), ("s", "A", True, "B", None), ("s", "B", True, "C", "x"), ("s", "C", True, "Page", None)]
+    rows += [("s", f"Direct {i}", True, "Page", None) for i in range(20)] + [("s", "Lost", True, "Gone", None), ("s", "Loop", True, "Loop", None)]
+    rows += [("s", None, True, None, None), (None, "A", True, "B", None), (None, "B", False, None, None)]
+    nodes = spark.createDataFrame(rows, "site string, title string, is_redirect boolean, to_title string, fragment string")
+    kept = _kept(monkeypatch, type(nodes))
+    found = {(r.site, r.title): (r.status, r.target, r.hops, r.path and [tuple(a) for a in r.path]) for r in redirect_closure(nodes).collect()}
+    assert [n for _, n in kept] == [27, 4, 4, 4, 4]  # A, B, C and Loop go on
+    assert len(found) == 27
+    assert found["s", "A"] == ("resolved", "Page", 3, [("A", None), ("B", "x"), ("C", None)])
+    assert found["s", "Direct 7"] == ("resolved", "Page", 1, [("Direct 7", None)])
+    assert found["s", "Lost"][0] == "dangling" and found["s", "Loop"][0] == "failed"
+    assert found["s", None][0] == "no_edge" and found[None, "A"][0] == "dangling"
+
+
+def test_redirects_are_resolved_with_two_shuffles_of_the_listing(spark, smallest, monkeypatch):
+    t = Tables(spark, smallest)
+    nodes = redirect_nodes(t.source_pages, t.redirect_edges)
+    kept = _kept(monkeypatch, type(nodes))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        redirect_closure(nodes)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    reads = [line for plan, _ in kept for line in plan.splitlines() if "FileScan" in line and "source_pages.parquet" in line]
+    assert len(reads) == 2
