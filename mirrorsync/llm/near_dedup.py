@@ -105,11 +105,19 @@ def _full_sets(digests: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of digests ``a``, ``b`` whose full shingle sets are alike."""
-    a = sets.select(F.col("digest").alias("a"), F.col("hashes").alias("of_a"))
-    b = sets.select(F.col("digest").alias("b"), F.col("hashes").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    alike = 100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)
-    return stored(pairs.join(a, "a").join(b, "b").where(alike).select("a", "b"))
+    both = F.size(F.array_intersect("one.hashes", "other.hashes"))
+    alike = 100 * both >= PERCENT * (F.size("one.hashes") + F.size("other.hashes") - both)
+    return stored(_with_both(pairs, sets).where(alike).select("a", "b"))
+
+
+def _with_both(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Pairs of digests ``a``, ``b`` with their rows of ``hashed`` (digest, hashes) as ``one`` and ``other``.
+
+    No column of ``hashed`` is renamed before the joins, so Spark shuffles it once for both.
+    """
+    one, other = hashed.alias("one"), hashed.alias("other")
+    found = pairs.join(one, F.col("a") == F.col("one.digest"))
+    return found.join(other, F.col("b") == F.col("other.digest"))
 
 
 def _unconnected(stars: DataFrame, roots: DataFrame) -> DataFrame:
@@ -217,13 +225,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     hubs = hubs.where("size > 1").select("value", F.col("top.digest").alias("hub"))
     stars = stored(lists.join(hubs, "value").where("digest != hub").select("hub", "digest").distinct())
 
-    sketches = classes.select("digest", "hashes")
-    pairs = (
-        stars.join(sketches, "digest")
-        .join(sketches.select(F.col("digest").alias("hub"), F.col("hashes").alias("of_hub")), "hub")
-        .where(_estimate(F.col("hashes"), F.col("of_hub")) >= NEAR)
-    )
-    pairs = stored(pairs.select(F.col("digest").alias("a"), F.col("hub").alias("b")))
+    pairs = stars.select(F.col("digest").alias("a"), F.col("hub").alias("b"))
+    near = _estimate(F.col("one.hashes"), F.col("other.hashes")) >= NEAR
+    pairs = stored(_with_both(pairs, classes.select("digest", "hashes")).where(near).select("a", "b"))
     links = _linked(pairs, _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("digest")), classes, docs))
     members = stored(_unconnected(stars, components(links)))
     more = stored(_linked_in_blocks(members, _full_sets(members.select("digest"), classes, docs)))

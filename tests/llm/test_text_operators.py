@@ -439,3 +439,21 @@ def test_the_pipeline_keeps_one_copy_of_clean_documents_and_encodes_them(spark,
     assert sorted(r.doc_id for r in found.collect()) == list(range(20))
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in tokens} <= set(range(20)) and len(tokens) >= 15 and all(len(r.ids) for r in tokens)
+
+
+def test_sketches_are_shuffled_once_for_both_documents_of_a_pair(spark, scratch):
+    spark.createDataFrame([(b"x", [1, 2]), (b"y", [2, 3]), (b"z", [4])], "digest binary, hashes array<long>").write.parquet(f"{scratch}/sets")
+    spark.createDataFrame([(b"x", b"y"), (b"z", b"x"), (b"z", b"gone")], "a binary, b binary").write.parquet(f"{scratch}/pairs")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = near_dedup._with_both(spark.read.parquet(f"{scratch}/pairs"), spark.read.parquet(f"{scratch}/sets"))
+        found = found.select("a", "b", "one.hashes", "other.hashes")
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+        rows = {(bytes(r[0]), bytes(r[1])): (r[2], r[3]) for r in found.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert rows == {(b"x", b"y"): ([1, 2], [2, 3]), (b"z", b"x"): ([4], [1, 2])}
